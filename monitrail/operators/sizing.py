@@ -1,0 +1,28 @@
+"""Size-checked broadcast of dimension tables.
+
+Subject maps, admissions, cursors and metadata bands grow with the number of patients and signals,
+not with the sample tables, but they are not bounded by a constant either. A table is broadcast
+only after a row count shows it lies under the limit; otherwise the join stays a shuffle join and
+adaptive execution handles skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows broadcast to every executor unless the session sets another limit.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+MAX_ROWS_CONF = "monitrail.broadcast.maxRows"
+
+
+def max_broadcast_rows(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get(MAX_ROWS_CONF, None)
+    return int(conf) if conf else DEFAULT_MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    limit = max_rows if max_rows is not None else max_broadcast_rows(df)
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
