@@ -8,8 +8,6 @@ Spark application unless a caller builds the operators with its own.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -255,3 +253,340 @@ def wave_hex_render(spark: SparkSession, root: str) -> DataFrame:
     return load_tables(spark, root).wave_sample.select(
         "wave_id", "sequence_number", hexed.alias("hex"), F.length(hexed).alias("length")
     )
+
+
+# ----- incremental passes ---------------------------------------------------------------------
+
+
+def cursor_window_end(spark: SparkSession, root: str) -> DataFrame:
+    """Next query window end of each saved cursor: four wall-clock hours later in site time."""
+    cursors = load_tables(spark, root).cursors.where(F.col("ts").isNotNull())
+    end = local_window_end("ts", DEFAULT.window_hours, DEFAULT.tz)
+    return cursors.select(
+        "subject_no", "extract", "ts", end.alias("window_end"), hours_between(end, "ts").alias("elapsed_hours")
+    )
+
+
+def cursor_resolve(spark: SparkSession, root: str) -> DataFrame:
+    """Resume point of every registry subject and extract."""
+    run = _run(spark, root)
+    subjects = run.old_registry().select("subject_no", "id_key")
+    return run.resolve_cursors(subjects).drop("id_key")
+
+
+def rows_after_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric samples each registered subject has not extracted yet, up to as_of."""
+    run = _run(spark, root)
+    return run.pending(NUMERIC, run.registered_subjects()).select(
+        "subject_no", "ts", "sequence_number", "numeric_id", "value"
+    )
+
+
+def window_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Pending samples placed on the fixed 4-hour grid with their metadata band."""
+    run = _run(spark, root)
+    h, s = DEFAULT.window_hours, DEFAULT.slack_hours
+    w = grid_start("ts", h)
+    from monitrail.functions.timefn import add_hours
+
+    return run.pending(NUMERIC, run.registered_subjects()).select(
+        "subject_no",
+        "ts",
+        "sequence_number",
+        "numeric_id",
+        w.alias("window_start"),
+        add_hours(w, h).alias("window_end"),
+        add_hours(w, -s).alias("band_start"),
+        add_hours(w, h + s).alias("band_end"),
+    )
+
+
+def _numeric_pass(spark: SparkSession, root: str) -> tuple[Extraction, DataFrame]:
+    run = _run(spark, root)
+    return run, run.increment_rows(NUMERIC)
+
+
+def numeric_increment(spark: SparkSession, root: str) -> DataFrame:
+    """One numeric extraction pass: rows after each subject's cursor, labelled and paged."""
+    _, rows = _numeric_pass(spark, root)
+    return rows.select(
+        "subject_no", "page_no", "ts", "sequence_number", "value", "id", "base_physio_id", "physio_id",
+        "sub_physio_id", "label", "sub_label", "unit_label", "bed_label", "clinical_unit",
+    )
+
+
+def wave_increment(spark: SparkSession, root: str) -> DataFrame:
+    """One waveform extraction pass: blocks after each subject's cursor, labelled and paged."""
+    rows = _run(spark, root).increment_rows(WAVE)
+    return rows.select(
+        "subject_no", "page_no", "ts", "sequence_number", "wave_samples", "wave_id", "label", "unit_label",
+        "sample_period", "bed_label", "clinical_unit",
+    )
+
+
+def page_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Positions and page numbers of the numeric pass rows, per subject."""
+    _, rows = _numeric_pass(spark, root)
+    return rows.select(
+        "subject_no", "page_no", "position", F.col("real_ts").alias("ts"), "sequence_number", "id"
+    )
+
+
+def page_stats_report(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts, time range and last sample key of each numeric page."""
+    _, rows = _numeric_pass(spark, root)
+    return page_stats(rows)
+
+
+def page_naming(spark: SparkSession, root: str) -> DataFrame:
+    """Unique file names of the numeric pages of registered subjects."""
+    run, rows = _numeric_pass(spark, root)
+    return page_names(registered_only(rows, run.old_registry()), NUMERIC, DEFAULT.numeric_page_size)
+
+
+def cursor_advance(spark: SparkSession, root: str) -> DataFrame:
+    """The cursor table after one numeric and one waveform pass."""
+    run = _run(spark, root)
+    reads = {"numeric": run.increment_rows(NUMERIC), "wave": run.increment_rows(WAVE)}
+    return advance_cursors(run.tables.cursors, reads)
+
+
+def completion_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per registry subject and extract: rows read in this pass and why the pass stopped."""
+    run = _run(spark, root)
+    resolved = run.resolve_cursors(run.old_registry().select("subject_no", "id_key"))
+    counts = None
+    for kind in (NUMERIC, WAVE):
+        c = (
+            run.increment_rows(kind)
+            .groupBy("subject_no")
+            .agg(F.count(F.lit(1)).alias("rows_read"))
+            .withColumn("extract", F.lit(kind.extract))
+        )
+        counts = c if counts is None else counts.unionByName(c)
+    joined = resolved.join(counts, ["subject_no", "extract"], "left")
+    rows_read = F.coalesce(F.col("rows_read"), F.lit(0)).cast("long")
+    reason = (
+        F.when(F.col("start_ts").isNull(), F.lit("no_start"))
+        .when(rows_read == 0, F.lit("empty"))
+        .otherwise(F.lit("caught_up"))
+    )
+    return joined.select(
+        "subject_no", "extract", rows_read.alias("rows_read"), reason.alias("stop_reason"), (rows_read == 0).alias("done")
+    )
+
+
+def run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What one numeric pass did per subject, with measured throughput."""
+    from monitrail.plans.increment import AUDIT, IncrementRun
+    from monitrail.session import scratch_dir
+
+    inc = IncrementRun(_run(spark, root), scratch_dir(spark, "numeric-pass"))
+    inc.numeric_pages()
+    return inc.state.appended("audit", AUDIT).drop("run_id")
+
+
+def late_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Samples behind a subject's saved cursor that will never be extracted."""
+    run = _run(spark, root)
+    behind = run.behind_cursor(NUMERIC, run.registered_subjects())
+    return behind.groupBy("subject_no").agg(
+        F.count(F.lit(1)).alias("behind"), F.min("ts").alias("oldest_ts")
+    )
+
+
+def pointer_file_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Cursor rows imported from legacy pointer files in the extraction tree."""
+    from monitrail.sources.files import with_rel_path
+    from monitrail.sources.textfiles import parse_pointer_files
+
+    return parse_pointer_files(with_rel_path(load_tables(spark, root).source_files))
+
+
+# ----- delivery -------------------------------------------------------------------------------
+
+
+def _routed(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
+    from monitrail.operators.delivery import route_files
+
+    t = load_tables(spark, root)
+    return t, route_files(t.source_files)
+
+
+def file_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Per extracted file: encrypted (data) or clear route and destination path."""
+    _, routed = _routed(spark, root)
+    return routed.select("rel_path", "is_data", "route", "dest_path")
+
+
+def file_hash_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Clear files to copy (missing or changed at the destination) or skip."""
+    from monitrail.operators.delivery import hash_diff
+
+    t, routed = _routed(spark, root)
+    return hash_diff(routed, t.manifest)
+
+
+def data_file_growth_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Data files to send, skip, or flag as changed but not grown enough."""
+    from monitrail.operators.delivery import growth_diff
+
+    t, routed = _routed(spark, root)
+    return growth_diff(routed, t.manifest).select("rel_path", "growth", "action")
+
+
+def removable_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Data files whose exact content the destination already holds."""
+    from monitrail.operators.delivery import removable_sources as removable
+
+    t, routed = _routed(spark, root)
+    return removable(routed, t.manifest)
+
+
+def payload_encryption(spark: SparkSession, root: str) -> DataFrame:
+    """Encrypted payloads of the data files to send, each verified by decryption."""
+    from monitrail.operators.delivery import encrypt_payloads, growth_diff
+    from monitrail.secrets import session_secret as key_for
+
+    t, routed = _routed(spark, root)
+    chosen = growth_diff(routed, t.manifest).where(F.col("action") == "send")
+    enc = encrypt_payloads(chosen, key_for(spark, "delivery-key").column())
+    return enc.select("rel_path", "plain_sha256", "round_trip")
+
+
+def manifest_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The destination manifest after one delivery pass."""
+    from monitrail.operators.delivery import refresh_manifest, sync_plan
+
+    t, routed = _routed(spark, root)
+    return refresh_manifest(sync_plan(routed, t.manifest), "run-next")
+
+
+def encrypted_sync(spark: SparkSession, root: str) -> DataFrame:
+    """One delivery pass: decisions per file, encrypted payloads and manifest written."""
+    from monitrail.plans.delivery import sync_encrypted
+    from monitrail.secrets import session_secret as key_for
+    from monitrail.session import scratch_dir
+
+    t, _ = _routed(spark, root)
+    dest = scratch_dir(spark, "delivery")
+    plan = sync_encrypted(t.source_files, t.manifest, t.registry, dest, key_for(spark, "delivery-key"), "run-next")
+    return plan
+
+
+def registry_encrypted_export(spark: SparkSession, root: str) -> DataFrame:
+    """The registry as encrypted UTF-8 text: row count and hash of the plain text."""
+    from monitrail.operators.delivery import encrypt_registry
+    from monitrail.secrets import session_secret as key_for
+
+    reg = load_tables(spark, root).registry
+    return encrypt_registry(reg, key_for(spark, "delivery-key").column()).select("rows", "plain_sha256")
+
+
+def identifier_leak_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted files whose path or content holds a real identifier."""
+    from monitrail.operators.delivery import leak_scan, leak_terms
+
+    t, routed = _routed(spark, root)
+    return leak_scan(routed, leak_terms(t.registry, t.patient_list))
+
+
+# ----- identity and data-quality reports ------------------------------------------------------
+
+
+def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Patient ids linked through shared lifetime ids, as connected components."""
+    from monitrail.operators.identity import connected_patients, identity_edges
+
+    t = load_tables(spark, root)
+    ids = coh.identifier_rows(t.patient_attribute)
+    edges = identity_edges(ids, t.patient_list, DEFAULT.denylist)
+    nodes = ids.select("patient_id").unionByName(t.patient_list.select("patient_id"))
+    return connected_patients(nodes.where(F.col("patient_id").isNotNull()), edges)
+
+
+def identifier_value_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime ids typed in several spellings."""
+    from monitrail.operators.reports import identifier_variants
+
+    t = load_tables(spark, root)
+    return identifier_variants(coh.identifier_rows(t.patient_attribute), t.patient_list)
+
+
+def source_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Validated snapshot copies of the views with row counts per table."""
+    from monitrail.plans.snapshot import ingest_snapshots
+    from monitrail.session import scratch_dir
+
+    return ingest_snapshots(load_tables(spark, root), scratch_dir(spark, "snapshot"))
+
+
+def signal_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered subject and label: readings and their time range."""
+    from monitrail.operators.reports import signal_coverage as coverage
+
+    run = _run(spark, root)
+    return coverage(run.tables.numeric_value, run.tables.numeric_def, run.registered_subjects())
+
+
+def sample_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Recording gaps longer than 30 minutes per patient and signal."""
+    from monitrail.operators.reports import sample_gaps
+
+    return sample_gaps(load_tables(spark, root).numeric_value, "numeric_id", DEFAULT.gap_minutes)
+
+
+def duplicate_sample_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Sample keys found more than once in the numeric or waveform table."""
+    from monitrail.operators.reports import duplicate_keys
+
+    t = load_tables(spark, root)
+    return duplicate_keys(t.numeric_value, "numeric_id", "value", "numeric").unionByName(
+        duplicate_keys(t.wave_sample, "wave_id", "wave_samples", "wave")
+    )
+
+
+def metadata_version_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Signals with several metadata versions in the export band."""
+    from monitrail.operators.reports import metadata_overlap
+
+    return metadata_overlap(load_tables(spark, root).numeric_def, DEFAULT.start, DEFAULT.end, DEFAULT.slack_hours)
+
+
+def out_of_limit_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Per signal: readings outside the alarm limits of the version in force."""
+    from monitrail.operators.reports import out_of_limit
+
+    t = load_tables(spark, root)
+    return out_of_limit(t.numeric_value, t.numeric_def)
+
+
+def wave_block_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Waveform block sizes per label, with blocks a text cell limit would have cut."""
+    from monitrail.operators.reports import wave_block_profile as profile
+
+    t = load_tables(spark, root)
+    return profile(t.wave_sample, t.wave_def, DEFAULT.text_cell_limit)
+
+
+def ward_census_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Admitted patients per ward and day, from the state history."""
+    from monitrail.operators.reports import ward_census
+
+    return ward_census(load_tables(spark, root).patient_state, DEFAULT.census_first_day, DEFAULT.census_last_day)
+
+
+def distinct_patients_per_ward_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct patients with readings per ward and day."""
+    from monitrail.operators.reports import distinct_patients_per_ward
+
+    t = load_tables(spark, root)
+    return distinct_patients_per_ward(t.numeric_value, t.patient_state)
+
+
+def numeric_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 1st, 50th and 99th percentiles of readings per label."""
+    from monitrail.operators.reports import value_quantiles
+
+    t = load_tables(spark, root)
+    return value_quantiles(t.numeric_value, t.numeric_def)
