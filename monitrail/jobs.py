@@ -590,3 +590,34 @@ def numeric_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
     t = load_tables(spark, root)
     return value_quantiles(t.numeric_value, t.numeric_def)
+
+
+# ----- streaming ------------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, root: str, kind) -> DataFrame:
+    from monitrail.session import scratch_dir
+    from monitrail.streaming.extract_stream import StreamExtraction, run_until_caught_up
+
+    ext = StreamExtraction(load_tables(spark, root), kind, scratch_dir(spark, f"{kind.extract}-stream"),
+                           session_secret(spark, "pseudonyms"), DEFAULT)
+    out = run_until_caught_up(ext, root, glob=f"{kind.samples}.parquet")
+    return out
+
+
+def numeric_extract_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric readings extracted by a stream over the sample table, read to the end."""
+    rows = _stream(spark, root, NUMERIC)
+    return rows.select(
+        "subject_no", "ts", "sequence_number", "value", "id", "label", "sub_label", "unit_label",
+        "bed_label", "clinical_unit",
+    )
+
+
+def wave_extract_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Waveform blocks extracted by a stream over the block table, read to the end."""
+    rows = _stream(spark, root, WAVE)
+    return rows.select(
+        "subject_no", "ts", "sequence_number", "wave_samples", "wave_id", "label", "sample_period",
+        "bed_label", "clinical_unit",
+    )

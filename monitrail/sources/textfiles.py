@@ -40,10 +40,11 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(~F.col("value").startswith("#")).select(unwrap_id("value").alias("lifetime_id"))
 
 
-def read_registry_text(spark: SparkSession, path: str, encoding: str = "UTF-16") -> DataFrame:
+def read_registry_text(spark: SparkSession, path: str, encoding: str = "UTF-16LE") -> DataFrame:
     """Import a legacy registry file into the registry table.
 
-    The file is ``;``-delimited with a header line and ``number;id;offset;hash;`` rows, so each
+    Legacy files are little-endian UTF-16 (a leading byte-order mark only renames the first
+    header column, which is read by position). The file is ``;``-delimited with a header line and ``number;id;offset;hash;`` rows, so each
     data line ends with an empty extra field. The hash and that field are dropped and ``id_key``
     is recomputed from the identifier.
     """
