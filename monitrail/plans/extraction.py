@@ -8,7 +8,7 @@ bands, each behind a size check) and, for paging, shuffled by ``(subject, time w
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -32,8 +32,9 @@ from monitrail.operators.signals import (
     page_order,
 )
 from monitrail.operators.sizing import broadcast_if_small
-from monitrail.schemas import NUMERIC_VALUE, WAVE_SAMPLE
+from monitrail.schemas import NUMERIC_VALUE, REGISTRY, WAVE_SAMPLE
 from monitrail.secrets import Secret
+from monitrail.session import checkpoint_dir
 from monitrail.sources.tables import Tables
 
 EXTRACTS = ("numeric", "wave")
@@ -66,6 +67,18 @@ class Extraction:
     secret: Secret
     params: Params = DEFAULT
     registry: DataFrame | None = None  # registry before the run; defaults to the tables'
+    _memo: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def _small(self, name: str, build) -> DataFrame:
+        """Build a small dimension table once per run and checkpoint it to the shared folder.
+
+        The cohort, registry, admissions and subject tables are read by several later steps
+        (size checks, literal bounds, joins); a checkpoint computes them once and cuts lineage.
+        """
+        if name not in self._memo:
+            checkpoint_dir(self.tables.spark)
+            self._memo[name] = build().checkpoint(eager=True)
+        return self._memo[name]
 
     # ----- cohort and pseudonyms -------------------------------------------------------------
 
@@ -76,7 +89,9 @@ class Extraction:
         return coh.identifier_rows(self.tables.patient_attribute, self.params.id_attribute)
 
     def cohort(self) -> DataFrame:
-        return coh.build_cohort(self.tables.patient_attribute, self.tables.patient_state, self.params)
+        return self._small(
+            "cohort", lambda: coh.build_cohort(self.tables.patient_attribute, self.tables.patient_state, self.params)
+        )
 
     def valid_cohort(self) -> DataFrame:
         return coh.split_valid_ids(self.cohort(), self.params.id_pattern)
@@ -89,13 +104,19 @@ class Extraction:
 
     def registry_update(self) -> tuple[DataFrame, DataFrame]:
         """``(new_rows, whole_registry)`` after adding this run's unseen identifiers."""
-        return ps.extend_registry(self.old_registry(), self.candidates(), self.secret.column(), self.params)
+        new_rows = self._small(
+            "new_registry_rows",
+            lambda: ps.extend_registry(self.old_registry(), self.candidates(), self.secret.column(), self.params)[0],
+        )
+        return new_rows, self.old_registry().select(*REGISTRY.fieldNames()).unionByName(new_rows)
 
     def first_seen(self) -> DataFrame:
-        return coh.first_seen(self.identifier_rows())
+        return self._small("first_seen", lambda: coh.first_seen(self.identifier_rows()))
 
     def admission_per_id(self) -> DataFrame:
-        return adm.admission_per_id(self.tables.patient_list, self.tables.patient_state)
+        return self._small(
+            "admission_per_id", lambda: adm.admission_per_id(self.tables.patient_list, self.tables.patient_state)
+        )
 
     def subjects(self, registry: DataFrame | None = None) -> DataFrame:
         """Subjects of this run: valid cohort keys with number, offset, admission and status.
@@ -103,6 +124,8 @@ class Extraction:
         Columns: ``id_key, subject_no, day_offset, is_new, patient_id, bed_label, clinical_unit``.
         A key without an admitted patient-list row has no subject row.
         """
+        if registry is None and "subjects" in self._memo:
+            return self._memo["subjects"]
         reg = registry if registry is not None else self.registry_update()[1]
         old_keys = self.old_registry().select("id_key").withColumn("_known", F.lit(True))
         keyed = (
@@ -114,12 +137,19 @@ class Extraction:
             .drop("_known")
         )
         chosen = self.admission_per_id().select("id_key", "patient_id", "bed_label", "clinical_unit")
-        return keyed.join(chosen, "id_key", "inner")
+        checkpoint_dir(self.tables.spark)
+        out = keyed.join(chosen, "id_key", "inner").checkpoint(eager=True)
+        if registry is None:
+            self._memo["subjects"] = out
+        return out
 
     def registered_subjects(self) -> DataFrame:
         """Every subject of the registry (before the run) with its chosen admission."""
         chosen = self.admission_per_id().select("id_key", "patient_id", "bed_label", "clinical_unit")
-        return self.old_registry().select("id_key", "subject_no", "day_offset").join(chosen, "id_key", "inner")
+        return self._small(
+            "registered_subjects",
+            lambda: self.old_registry().select("id_key", "subject_no", "day_offset").join(chosen, "id_key", "inner"),
+        )
 
     # ----- one-window exports -----------------------------------------------------------------
 
@@ -210,7 +240,8 @@ class Extraction:
             subjects.select("subject_no", "id_key", "patient_id", "day_offset", "bed_label", "clinical_unit"),
             ["subject_no", "id_key"],
         )
-        starts = starts.where(F.col("start_ts").isNotNull())
+        checkpoint_dir(self.tables.spark)
+        starts = starts.where(F.col("start_ts").isNotNull()).checkpoint(eager=True)
         lower = starts.agg(F.min("start_ts")).first()[0]
         samples = getattr(self.tables, kind.samples).where(F.col("ts") < ts_lit(as_of))
         if lower is not None:
@@ -261,7 +292,9 @@ class Extraction:
         )
 
     def _with_samples(self, kind: SignalKind, samples: DataFrame) -> "Extraction":
-        return Extraction(self.tables.with_(**{kind.samples: samples}), self.secret, self.params, self.registry)
+        other = Extraction(self.tables.with_(**{kind.samples: samples}), self.secret, self.params, self.registry)
+        other._memo.update(self._memo)
+        return other
 
     def unmatched_pending(self, kind: SignalKind, subjects: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """Per subject: pending samples with no metadata version in their grid window's band."""
