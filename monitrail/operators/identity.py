@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from monitrail.config import DEFAULT
 from monitrail.functions.text import fold, folded_literals
-from monitrail.session import checkpoint_dir
+from monitrail.session import materialize
 
 
 def identity_edges(ids: DataFrame, patient_list: DataFrame, denylist: Iterable[str] = DEFAULT.denylist) -> DataFrame:
@@ -35,16 +35,17 @@ def connected_patients(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
 
     ``nodes`` has one ``patient_id`` column; ``edges`` has ``patient_id`` and ``id_key``.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    labels = nodes.select("patient_id", F.col("patient_id").alias("label")).distinct().checkpoint()
+    labels = materialize(nodes.select("patient_id", F.col("patient_id").alias("label")).distinct(), "labels")
     for _ in range(max_rounds):
         key_label = edges.join(labels, "patient_id").groupBy("id_key").agg(F.min("label").alias("klabel"))
         offered = edges.join(key_label, "id_key").groupBy("patient_id").agg(F.min("klabel").alias("offer"))
-        new = (
-            labels.join(offered, "patient_id", "left")
-            .select("patient_id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved"))
-            .checkpoint()
+        new = materialize(
+            labels.join(offered, "patient_id", "left").select(
+                "patient_id",
+                F.least("label", F.coalesce("offer", "label")).alias("label"),
+                (F.col("offer") < F.col("label")).alias("_moved"),
+            ),
+            "labels",
         )
         moved = new.where(F.col("_moved")).limit(1).count()
         labels = new.drop("_moved")

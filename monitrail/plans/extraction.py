@@ -34,7 +34,7 @@ from monitrail.operators.signals import (
 from monitrail.operators.sizing import broadcast_if_small
 from monitrail.schemas import NUMERIC_VALUE, REGISTRY, WAVE_SAMPLE
 from monitrail.secrets import Secret
-from monitrail.session import checkpoint_dir
+from monitrail.session import materialize
 from monitrail.sources.tables import Tables
 
 EXTRACTS = ("numeric", "wave")
@@ -76,8 +76,7 @@ class Extraction:
         (size checks, literal bounds, joins); a checkpoint computes them once and cuts lineage.
         """
         if name not in self._memo:
-            checkpoint_dir(self.tables.spark)
-            self._memo[name] = build().checkpoint(eager=True)
+            self._memo[name] = materialize(build(), name)
         return self._memo[name]
 
     # ----- cohort and pseudonyms -------------------------------------------------------------
@@ -137,8 +136,7 @@ class Extraction:
             .drop("_known")
         )
         chosen = self.admission_per_id().select("id_key", "patient_id", "bed_label", "clinical_unit")
-        checkpoint_dir(self.tables.spark)
-        out = keyed.join(chosen, "id_key", "inner").checkpoint(eager=True)
+        out = materialize(keyed.join(chosen, "id_key", "inner"), "subjects")
         if registry is None:
             self._memo["subjects"] = out
         return out
@@ -240,8 +238,7 @@ class Extraction:
             subjects.select("subject_no", "id_key", "patient_id", "day_offset", "bed_label", "clinical_unit"),
             ["subject_no", "id_key"],
         )
-        checkpoint_dir(self.tables.spark)
-        starts = starts.where(F.col("start_ts").isNotNull()).checkpoint(eager=True)
+        starts = materialize(starts.where(F.col("start_ts").isNotNull()), "starts")
         lower = starts.agg(F.min("start_ts")).first()[0]
         samples = getattr(self.tables, kind.samples).where(F.col("ts") < ts_lit(as_of))
         if lower is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for: UTC rendering, adaptive execution with skew
 # splitting, and a per-key top-k limit high enough for a whole numeric page.
@@ -52,3 +52,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint folder for the outputs of one run."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the input in one job (an eager
+    checkpoint computes it twice: once to count, once to write), and the table read back carries
+    its file size, which the optimizer uses for its own broadcast decisions.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
