@@ -204,15 +204,18 @@ def leak_terms(registry: DataFrame, patient_list: DataFrame, min_length: int = 6
     )
 
 
-def _aho_corasick_matches(terms: list[str]):
-    """A ``mapInPandas`` function that reports which terms occur in each file's path and text."""
+def _aho_corasick_matches(terms):
+    """A ``mapInPandas`` function that reports which terms occur in each file's path and text.
+
+    ``terms`` is a broadcast variable holding the term list, so it reaches each executor once.
+    """
 
     def scan(batches):
         import ahocorasick
         import pandas as pd
 
         automaton = ahocorasick.Automaton()
-        for t in terms:
+        for t in terms.value:
             automaton.add_word(t, t)
         automaton.make_automaton()
         for pdf in batches:
@@ -231,9 +234,10 @@ def _aho_corasick_matches(terms: list[str]):
 def leak_scan(routed: DataFrame, terms: DataFrame, max_terms: int = 1_000_000) -> DataFrame:
     """Files whose path or content contains a real identifier, ignoring case.
 
-    With a term list of bounded size (checked) every task scans its files in one pass with an
-    Aho-Corasick automaton. Beyond that size the exact fallback is an equi-join of every text
-    position's 6-character prefix with the terms' prefixes, verified on the full term.
+    With a term list of bounded size (checked, like any broadcast side) the list is broadcast
+    once and every task scans its files in one pass with an Aho-Corasick automaton, linear in the
+    bytes scanned. Beyond that size the exact fallback is an equi-join of every text position's
+    6-character prefix with the terms' prefixes, verified on the full term.
     """
     files = routed.select(
         "path",
@@ -245,7 +249,8 @@ def leak_scan(routed: DataFrame, terms: DataFrame, max_terms: int = 1_000_000) -
         term_list = [r["term"] for r in terms.collect()]
         if not term_list:
             return files.sparkSession.createDataFrame([], "path string, kind string, terms bigint")
-        return files.mapInPandas(_aho_corasick_matches(term_list), "path string, kind string, terms bigint")
+        shared = files.sparkSession.sparkContext.broadcast(term_list)
+        return files.mapInPandas(_aho_corasick_matches(shared), "path string, kind string, terms bigint")
     return _prefix_join_scan(files, terms)
 
 
