@@ -57,3 +57,9 @@ def squeeze_key(col: Column | str) -> Column:
     """Spelling key that ignores all white space and case, for finding typing variants."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.regexp_replace(c, r"\s+", ""))
+
+
+def utf8_text(col: Column | str) -> Column:
+    """File bytes as UTF-8 text, each invalid byte sequence replaced by U+FFFD (never an error)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_valid_utf8(c.cast("string"))

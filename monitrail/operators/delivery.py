@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monitrail.functions.text import utf8_text
+
 from monitrail.config import DEFAULT
 from monitrail.sources.files import DEFAULT_ROOT_MARKER, with_rel_path
 
@@ -242,7 +244,7 @@ def leak_scan(routed: DataFrame, terms: DataFrame, max_terms: int = 1_000_000) -
     files = routed.select(
         "path",
         F.lower("path").alias("_path"),
-        F.lower(F.decode("content", "UTF-8")).alias("_text"),
+        F.lower(utf8_text("content")).alias("_text"),
     )
     n = terms.limit(max_terms + 1).count()
     if n <= max_terms:

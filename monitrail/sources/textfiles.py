@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monitrail.functions.text import fold, unwrap_id, wrap_id
+from monitrail.functions.text import fold, unwrap_id, utf8_text, wrap_id
 from monitrail.functions.timefn import parse_ts
 from monitrail.schemas import REGISTRY
 
@@ -79,7 +79,7 @@ def parse_pointer_files(files: DataFrame) -> DataFrame:
     ``files`` has ``rel_path`` and ``content``.
     """
     hits = files.where(F.col("rel_path").rlike(POINTER_PATTERN))
-    text = F.decode(F.col("content"), "UTF-8")
+    text = utf8_text("content")
     parts = F.split(F.regexp_replace(text, r"[\r\n]+$", ""), ";")
     return hits.select(
         F.regexp_extract("rel_path", POINTER_PATTERN, 1).cast("long").alias("subject_no"),
