@@ -279,7 +279,12 @@ class Extraction:
         subjects = self.subjects() if subjects is None else subjects
         ext = self if samples is None else self._with_samples(kind, samples)
         pend = ext.pending(kind, subjects, as_of)
-        labelled = label_grid(pend, getattr(self.tables, kind.defs), kind, p.window_hours, p.slack_hours)
+        # Staged once: numbering reads the rows twice (bucket counts, then positions), and the
+        # sample scan and band join should run only once per pass.
+        labelled = materialize(
+            label_grid(pend, getattr(self.tables, kind.defs), kind, p.window_hours, p.slack_hours),
+            f"{kind.extract}-labelled",
+        )
         size = kind.page_size(p)
         paged = number_rows(labelled, by=["subject_no"], order=page_order(kind), bucket=F.col("window_idx"))
         return (
