@@ -8,12 +8,15 @@ writer at a time this gives atomic, replayable state on any shared file system.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 VERSION = "version"
+_VERSION_DIR = re.compile(r"/version=([0-9]+)/")
 
 
 class StateStore:
@@ -34,10 +37,19 @@ class StateStore:
             return None
 
     def versions(self, name: str, schema: T.StructType) -> list[int]:
+        """Committed versions of a table, from the file listing (no Spark job).
+
+        A version folder appears only when its write commits, so a crashed write is invisible.
+        """
         df = self._read(name, schema)
         if df is None:
             return []
-        return sorted(r[0] for r in df.select(VERSION).distinct().collect())
+        found = set()
+        for f in df.inputFiles():
+            m = _VERSION_DIR.search(f)
+            if m:
+                found.add(int(m.group(1)))
+        return sorted(found)
 
     def latest_version(self, name: str, schema: T.StructType) -> int | None:
         vs = self.versions(name, schema)
