@@ -11,8 +11,9 @@ incremental pass on the new rows only (``foreachBatch``). Restart safety:
   start (saved in the state folder), so a late row that is after the stored cursor is delivered
   whichever batch it arrives in.
 * Exact repeated input rows are delivered once: each batch drops rows whose identity (a SHA-256
-  of all sample columns) was seen in an earlier batch. The seen-identity table is partitioned
-  by sample day, and a batch reads only the days it touches.
+  of all sample columns) was seen in an earlier batch. The seen-identity table has one folder
+  per batch with rows sorted by sample day, so a batch reads only row groups of the days it
+  touches.
 * After each batch a new cursor version (max of the previous one and the batch's rows) and the
   registry rows of newly enrolled subjects are written as state.
 """
@@ -103,20 +104,20 @@ class StreamExtraction:
         """Extract one micro-batch; safe to run again for the same ``batch_id``."""
         spark = self.spark
         ident = sample_identity(batch, self.kind).dropDuplicates(["_ident"]).withColumn("_day", utc_day("ts"))
-        bounds = ident.agg(F.min("_day"), F.max("_day")).first()
+        # Stage the batch's distinct rows so later steps read a table, not the stream's lineage.
+        stage = f"{self.root}/state/batches/batch_id={batch_id}"
+        ident.write.mode("overwrite").parquet(stage)
+        staged = spark.read.schema(ident.schema).parquet(stage)
+        bounds = staged.agg(F.min("_day"), F.max("_day")).first()
         if bounds[0] is None:
             return
-        fresh = ident
+        fresh = staged
         seen = self._read_or_none(self.seen_path, SEEN_SCHEMA)
         if seen is not None:
             earlier = seen.where(
                 (F.col("batch_id") < F.lit(batch_id)) & F.col("day").between(F.lit(bounds[0]), F.lit(bounds[1]))
             )
-            fresh = ident.join(earlier.select("_ident"), "_ident", "left_anti")
-        # Stage the batch's new rows so later steps read a table, not the stream's lineage.
-        stage = f"{self.root}/state/batches/batch_id={batch_id}"
-        fresh.write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage)
+            fresh = staged.join(earlier.select("_ident"), "_ident", "left_anti")
 
         old_registry = self.registry(batch_id - 1)
         tables = self.tables.with_(cursors=self.base_cursors(), registry=old_registry)
@@ -127,7 +128,7 @@ class StreamExtraction:
             ["subject_no"]
         )
         subjects = run.subjects(registry)
-        samples = staged.drop("_ident", "_day")
+        samples = fresh.drop("_ident", "_day")
         rows = run.increment_rows(self.kind, subjects, as_of=OPEN_END, samples=samples)
         out = rows.drop("page_no", "position", "window_idx").withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
@@ -136,11 +137,14 @@ class StreamExtraction:
             .partitionBy("batch_id")
             .parquet(self.rows_path)
         )
+        # One folder per batch, rows sorted by day: a later batch's day filter skips row groups by
+        # their statistics, without a folder (and a small file per task) for every day.
         (
             staged.select("_ident", F.col("_day").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
+            .sortWithinPartitions("day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch_id")
+            .partitionBy("batch_id")
             .parquet(self.seen_path)
         )
         written = spark.read.schema(out.schema).parquet(self.rows_path)

@@ -76,10 +76,13 @@ def test_restart_from_saved_progress_loses_and_doubles_nothing(spark, data_dir,
     # Replaying the last batch overwrites that batch's output instead of adding to it.
     batches = spark.read.parquet(restarted.rows_path).select("batch_id").distinct().collect()
     last = max(r.batch_id for r in batches)
-    staged = spark.read.parquet(f"{root}/state/batches/batch_id={last}").drop("_ident", "_day")
-    before = restarted.output().select(*COLS)
-    before_count = before.count()
-    restarted.process_batch(staged, last)
+    replay_input = os.path.join(tmp_out, "replay")
+    spark.read.parquet(f"{root}/state/batches/batch_id={last}").drop("_ident", "_day").write.parquet(replay_input)
+    last_rows = spark.read.parquet(restarted.rows_path).where(F.col("batch_id") == last).count()
+    assert last_rows > 0
+    before_count = restarted.output().count()
+    restarted.process_batch(spark.read.parquet(replay_input), last)
     after = restarted.output().select(*COLS)
+    assert spark.read.parquet(restarted.rows_path).where(F.col("batch_id") == last).count() == last_rows
     assert after.count() == before_count
     assert same_rows(after, expected(spark, t, secret))
