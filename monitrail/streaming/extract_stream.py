@@ -45,6 +45,19 @@ SEEN_SCHEMA = T.StructType(
 OPEN_END = datetime(9999, 1, 1)
 
 
+def distinct_samples(df: DataFrame, kind: SignalKind) -> DataFrame:
+    """Exact repeats removed: rows equal in every column, the reading compared by its text.
+
+    Numeric readings are compared as text so that ``-0.0`` and ``0.0`` stay distinct rows, as
+    they are for the identity hash; waveform blocks are compared byte for byte.
+    """
+    payload = kind.payload[0]
+    key = "_payload_key"
+    pk = F.col(payload).cast("string") if kind.extract == "numeric" else F.col(payload)
+    others = [c for c in df.columns if c != payload]
+    return df.withColumn(key, pk).dropDuplicates([*others, key]).drop(key)
+
+
 def sample_identity(df: DataFrame, kind: SignalKind) -> DataFrame:
     """Add ``_ident``: SHA-256 over every column of a sample row (NULLs distinguished)."""
     payload = kind.payload[0]
@@ -103,7 +116,8 @@ class StreamExtraction:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Extract one micro-batch; safe to run again for the same ``batch_id``."""
         spark = self.spark
-        ident = sample_identity(batch, self.kind).dropDuplicates(["_ident"]).withColumn("_day", utc_day("ts"))
+        # Repeats are dropped on the columns first, so the hash runs after the shuffle, in parallel.
+        ident = sample_identity(distinct_samples(batch, self.kind), self.kind).withColumn("_day", utc_day("ts"))
         # Stage the batch's distinct rows so later steps read a table, not the stream's lineage.
         stage = f"{self.root}/state/batches/batch_id={batch_id}"
         ident.write.mode("overwrite").parquet(stage)
