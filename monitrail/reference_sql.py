@@ -302,13 +302,44 @@ CURSOR_RESOLVE = f"""
 WITH {_RESOLVED}
 SELECT subject_no, extract, start_ts, start_seq, start_signal, from_cursor FROM resolved"""
 
+_PENDING = f"""
+pending AS (
+  SELECT r.subject_no, n.ts, n.sequence_number, n.numeric_id, n.value
+  FROM resolved r JOIN pick p ON p.id_key = r.id_key JOIN numeric_value n ON n.patient_id = p.patient_id
+  WHERE r.extract = 'numeric' AND n.ts < {_AS_OF}
+    AND CASE WHEN r.from_cursor THEN (n.ts, n.sequence_number, n.numeric_id) > (r.start_ts, r.start_seq, r.start_signal)
+             ELSE n.ts >= r.start_ts END
+)"""
+
 ROWS_AFTER_CURSOR = f"""
-WITH {_RESOLVED}, {_ADMITTED.strip()}
-SELECT r.subject_no, n.ts, n.sequence_number, n.numeric_id, n.value
-FROM resolved r JOIN pick p ON p.id_key = r.id_key JOIN numeric_value n ON n.patient_id = p.patient_id
-WHERE r.extract = 'numeric' AND n.ts < {_AS_OF}
-  AND CASE WHEN r.from_cursor THEN (n.ts, n.sequence_number, n.numeric_id) > (r.start_ts, r.start_seq, r.start_signal)
-           ELSE n.ts >= r.start_ts END"""
+WITH {_RESOLVED}, {_ADMITTED.strip()}, {_PENDING.strip()}
+SELECT * FROM pending"""
+
+# Pending samples on the fixed 4-hour grid (multiples of 4 h since 1970-01-01 UTC), band +-2 h.
+WINDOW_ASSIGNMENT = f"""
+WITH {_RESOLVED}, {_ADMITTED.strip()}, {_PENDING.strip()},
+w AS (SELECT *, make_timestamp((epoch_us(ts) // 14400000000) * 14400000000) AS ws FROM pending)
+SELECT subject_no, ts, sequence_number, numeric_id,
+       ws AS window_start, ws + INTERVAL 4 HOUR AS window_end,
+       ws - INTERVAL 2 HOUR AS band_start, ws + INTERVAL 6 HOUR AS band_end
+FROM w"""
+
+# Label in force at each reading: the latest version at or before it, else the earliest one;
+# versions stamped at the same instant count with their least label.
+SIGNAL_COVERAGE = f"""
+WITH {_ADMITTED.strip()},
+subj AS (SELECT r.subject_no, p.patient_id FROM registry r JOIN pick p ON p.id_key = r.id_key),
+ver AS (SELECT id, ts, min(label) AS label FROM numeric_def GROUP BY id, ts),
+lab AS (
+  SELECT s.subject_no, n.ts, n.value, n.numeric_id,
+         coalesce((SELECT max(v.ts) FROM ver v WHERE v.id = n.numeric_id AND v.ts <= n.ts),
+                  (SELECT min(v.ts) FROM ver v WHERE v.id = n.numeric_id)) AS def_ts
+  FROM numeric_value n JOIN subj s ON s.patient_id = n.patient_id
+)
+SELECT l.subject_no, v.label, count(*) AS samples, count(l.value) AS non_null,
+       min(l.ts) AS first_ts, max(l.ts) AS last_ts
+FROM lab l LEFT JOIN ver v ON v.id = l.numeric_id AND v.ts = l.def_ts
+GROUP BY l.subject_no, v.label"""
 
 LATE_ROW_REPORT = f"""
 WITH {_RESOLVED}, {_ADMITTED.strip()}
@@ -349,6 +380,8 @@ WHERE s.admit_state = 1 AND s.clinical_unit IS NOT NULL
 GROUP BY 1, 2"""
 
 BY_QUERY = {
+    "window_assignment": WINDOW_ASSIGNMENT,
+    "signal_coverage": SIGNAL_COVERAGE,
     "identifier_rows": IDENTIFIER_ROWS,
     "denylisted_identifiers": DENYLISTED_IDENTIFIERS,
     "identity_collapse": IDENTITY_COLLAPSE,
