@@ -379,7 +379,25 @@ FROM latest l JOIN patient_state s ON s.patient_id = l.patient_id AND s.ts = l.t
 WHERE s.admit_state = 1 AND s.clinical_unit IS NOT NULL
 GROUP BY 1, 2"""
 
+# Four wall-clock hours later in the site's time zone, as an instant, and the hours elapsed. A
+# wall-clock time that occurs twice takes the earlier instant (the site's changes are one hour).
+CURSOR_WINDOW_END = """
+WITH l AS (
+  SELECT subject_no, extract, ts, timezone('Europe/Warsaw', ts) + INTERVAL 4 HOUR AS local_end
+  FROM cursors WHERE ts IS NOT NULL
+),
+c AS (SELECT *, timezone('Europe/Warsaw', local_end) AS later FROM l),
+e AS (
+  SELECT subject_no, extract, ts,
+         CASE WHEN timezone('Europe/Warsaw', later - INTERVAL 1 HOUR) = local_end
+              THEN later - INTERVAL 1 HOUR ELSE later END AS window_end
+  FROM c
+)
+SELECT subject_no, extract, ts, window_end, (epoch_us(window_end) - epoch_us(ts)) / 3600000000.0 AS elapsed_hours
+FROM e"""
+
 BY_QUERY = {
+    "cursor_window_end": CURSOR_WINDOW_END,
     "window_assignment": WINDOW_ASSIGNMENT,
     "signal_coverage": SIGNAL_COVERAGE,
     "identifier_rows": IDENTIFIER_ROWS,
