@@ -3,8 +3,9 @@
 Readmissions give one person several patient ids, and typing variants give one patient several
 lifetime ids. The bipartite graph patient id - lifetime id key is split into connected components
 by iterative label propagation: each round, every node takes the least label among its
-neighbours. Rounds are joins and group-bys over the edge list; the label table is checkpointed
-every round to keep lineage short, and the loop ends when no label changes.
+neighbours, then the label of the node its label names (pointer jumping). Rounds are joins and
+group-bys over the edge list; the label table is written to the checkpoint folder every round to
+keep lineage short, and the loop ends when no label changes.
 """
 
 from __future__ import annotations
@@ -30,25 +31,33 @@ def identity_edges(ids: DataFrame, patient_list: DataFrame, denylist: Iterable[s
     ).distinct()
 
 
-def connected_patients(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_patients(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per patient node: ``cluster_id`` (least patient id of its component) and ``keys``.
 
     ``nodes`` has one ``patient_id`` column; ``edges`` has ``patient_id`` and ``id_key``.
+    Rounds run until no label changes; labels only ever decrease, so the loop always ends.
     """
     labels = materialize(nodes.select("patient_id", F.col("patient_id").alias("label")).distinct(), "labels")
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "patient_id").groupBy("id_key").agg(F.min("label").alias("klabel"))
         offered = edges.join(key_label, "id_key").groupBy("patient_id").agg(F.min("klabel").alias("offer"))
+        stepped = labels.join(offered, "patient_id", "left").select(
+            "patient_id",
+            F.col("label").alias("_old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+        )
+        # Pointer jumping: a node's label names a node of the same component, whose own label
+        # may be smaller still. Taking it halves path lengths, so long chains need about
+        # log(length) rounds instead of length.
+        hop = labels.select(F.col("patient_id").alias("label"), F.col("label").alias("_hop"))
         new = materialize(
-            labels.join(offered, "patient_id", "left").select(
-                "patient_id",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_moved"),
+            stepped.join(hop, "label", "left").select(
+                "patient_id", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
             ),
             "labels",
         )
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
+        moved = new.where(F.col("label") < F.col("_old")).limit(1).count()
+        labels = new.drop("_old")
         if moved == 0:
             break
     keys = (

@@ -76,7 +76,7 @@ def test_identity_clusters_equal_union_find(spark, root):
 
 def test_identity_clusters_converge_on_a_long_chain(spark):
     # A made-up chain p0 - k0 - p1 - k1 - ... needs many label-propagation rounds.
-    n = 12
+    n = 40
     edges = [(f"p{i:02d}", f"k{i}") for i in range(n)] + [(f"p{i + 1:02d}", f"k{i}") for i in range(n)]
     e = spark.createDataFrame(edges, "patient_id string, id_key string")
     nodes = e.select("patient_id").distinct()
