@@ -123,9 +123,10 @@ class IncrementRun:
         rendered = rows.join(broadcast_if_small(names), ["subject_no", "page_no"]).select(
             F.concat(F.lit("subj"), F.col("subject_no").cast("string")).alias("subject"),
             F.regexp_replace(F.element_at(F.split("file_name", "/"), -1), r"\.csv$", "").alias("page"),
+            "position",
             *[field_text(c, rows.schema[c].dataType).alias(c) for c in cols],
         )
-        write_extract_pages(rendered, f"{self.delivery}/{kind.tag}", cols)
+        write_extract_pages(rendered, f"{self.delivery}/{kind.tag}", cols, order_by=("position",))
 
     def write_cursors(self, reads: dict[str, DataFrame]) -> None:
         old = self.run.tables.cursors

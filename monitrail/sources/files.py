@@ -42,15 +42,18 @@ def write_extract_pages(
     path: str,
     columns: Sequence[str],
     partition_by: Sequence[str] = ("subject", "page"),
+    order_by: Sequence[str] = (),
 ) -> None:
     """Write rendered extract rows as ``;``-separated, fully quoted CSV with a header per file.
 
     ``rendered`` holds text columns (see ``monitrail.functions.render``) plus the partition
-    columns. Dynamic partition overwrite makes a replayed page replace itself.
+    columns and the ``order_by`` columns. Each page is one task's one file, with its rows in
+    ``order_by`` order. Dynamic partition overwrite makes a replayed page replace itself.
     """
     (
-        rendered.select(*partition_by, *columns)
-        .repartition(*partition_by)
+        rendered.repartition(*partition_by)
+        .sortWithinPartitions(*partition_by, *order_by)
+        .select(*partition_by, *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
