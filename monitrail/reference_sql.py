@@ -283,8 +283,7 @@ SELECT patient_id, numeric_id, gap_start, gap_end,
        (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS minutes
 FROM g WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 30 * 60000000"""
 
-_RESOLVED = f"""
-{_IDS},
+_RESOLVED_TAIL = """
 seen AS (SELECT lower(rtrim(value)) AS id_key, min(ts) AS first_ts FROM ids GROUP BY 1),
 cur AS (SELECT DISTINCT * FROM cursors),
 resolved AS (
@@ -298,6 +297,9 @@ resolved AS (
   LEFT JOIN seen s ON s.id_key = r.id_key
 )"""
 
+_RESOLVED = f"""
+{_IDS},{_RESOLVED_TAIL}"""
+
 CURSOR_RESOLVE = f"""
 WITH {_RESOLVED}
 SELECT subject_no, extract, start_ts, start_seq, start_signal, from_cursor FROM resolved"""
@@ -396,7 +398,39 @@ e AS (
 SELECT subject_no, extract, ts, window_end, (epoch_us(window_end) - epoch_us(ts)) / 3600000000.0 AS elapsed_hours
 FROM e"""
 
+# Rows one pass reads per subject and extract: cohort subjects already in the registry, samples
+# after the resume point and before as_of, one row per metadata version in the grid window's band.
+_PASS_COUNT = """
+SELECT s.subject_no, '{extract}' AS extract, count(*) AS n
+FROM subj s JOIN resolved r ON r.subject_no = s.subject_no AND r.extract = '{extract}'
+JOIN {samples} v ON v.patient_id = s.patient_id
+JOIN {defs} d ON d.id = v.{signal}
+ AND epoch_us(d.ts) >= (epoch_us(v.ts) // 14400000000) * 14400000000 - 7200000000
+ AND epoch_us(d.ts) < (epoch_us(v.ts) // 14400000000) * 14400000000 + 21600000000
+WHERE v.ts < {as_of}
+  AND CASE WHEN r.from_cursor THEN (v.ts, v.sequence_number, v.{signal}) > (r.start_ts, r.start_seq, r.start_signal)
+           ELSE v.ts >= r.start_ts END
+GROUP BY s.subject_no"""
+
+COMPLETION_STATUS = f"""
+WITH {_COHORT}, {_ADMITTED.strip()},{_RESOLVED_TAIL},
+subj AS (
+  SELECT r.subject_no, p.patient_id FROM candidates c JOIN registry r ON r.id_key = c.id_key
+  JOIN pick p ON p.id_key = r.id_key
+),
+counts AS (
+  {_PASS_COUNT.format(extract="numeric", samples="numeric_value", defs="numeric_def", signal="numeric_id", as_of=_AS_OF)}
+  UNION ALL
+  {_PASS_COUNT.format(extract="wave", samples="wave_sample", defs="wave_def", signal="wave_id", as_of=_AS_OF)}
+)
+SELECT r.subject_no, r.extract, coalesce(c.n, 0) AS rows_read,
+       CASE WHEN r.start_ts IS NULL THEN 'no_start' WHEN coalesce(c.n, 0) = 0 THEN 'empty' ELSE 'caught_up' END
+         AS stop_reason,
+       coalesce(c.n, 0) = 0 AS done
+FROM resolved r LEFT JOIN counts c ON c.subject_no = r.subject_no AND c.extract = r.extract"""
+
 BY_QUERY = {
+    "completion_status": COMPLETION_STATUS,
     "cursor_window_end": CURSOR_WINDOW_END,
     "window_assignment": WINDOW_ASSIGNMENT,
     "signal_coverage": SIGNAL_COVERAGE,
