@@ -429,7 +429,54 @@ SELECT r.subject_no, r.extract, coalesce(c.n, 0) AS rows_read,
        coalesce(c.n, 0) = 0 AS done
 FROM resolved r LEFT JOIN counts c ON c.subject_no = r.subject_no AND c.extract = r.extract"""
 
+# The numeric pass paged: cohort subjects (registry numbers, new ones numbered after the highest),
+# resume points, grid band labels, rows numbered per subject in export order, 50,000 per page.
+PAGE_STATS = f"""
+WITH {_COHORT}, {_ADMITTED.strip()},
+seen AS (SELECT lower(rtrim(value)) AS id_key, min(ts) AS first_ts FROM ids GROUP BY 1),
+new_ids AS (
+  SELECT c.id_key, (SELECT coalesce(max(subject_no), 0) FROM registry)
+           + row_number() OVER (ORDER BY c.latest_cohort_ts DESC, c.id_key) AS subject_no
+  FROM candidates c WHERE c.id_key NOT IN (SELECT id_key FROM registry)
+),
+keyed AS (
+  SELECT c.id_key, r.subject_no FROM candidates c JOIN registry r ON r.id_key = c.id_key
+  UNION ALL SELECT id_key, subject_no FROM new_ids
+),
+subj AS (SELECT k.subject_no, k.id_key, p.patient_id FROM keyed k JOIN pick p ON p.id_key = k.id_key),
+cur AS (SELECT DISTINCT * FROM cursors WHERE extract = 'numeric'),
+starts AS (
+  SELECT s.subject_no, s.patient_id, c.ts IS NOT NULL AS from_cursor,
+         CASE WHEN c.ts IS NOT NULL THEN c.ts ELSE f.first_ts END AS start_ts,
+         c.sequence_number AS start_seq, c.signal_id AS start_signal
+  FROM subj s LEFT JOIN cur c ON c.subject_no = s.subject_no LEFT JOIN seen f ON f.id_key = s.id_key
+),
+labelled AS (
+  SELECT st.subject_no, v.ts, v.sequence_number, d.id, d.ts AS def_ts, d.label, d.sub_label, d.unit_label
+  FROM starts st JOIN numeric_value v ON v.patient_id = st.patient_id
+  JOIN numeric_def d ON d.id = v.numeric_id
+   AND epoch_us(d.ts) >= (epoch_us(v.ts) // 14400000000) * 14400000000 - 7200000000
+   AND epoch_us(d.ts) < (epoch_us(v.ts) // 14400000000) * 14400000000 + 21600000000
+  WHERE v.ts < {_AS_OF}
+    AND CASE WHEN st.from_cursor THEN (v.ts, v.sequence_number, v.numeric_id) > (st.start_ts, st.start_seq, st.start_signal)
+             ELSE v.ts >= st.start_ts END
+),
+paged AS (
+  SELECT *, (row_number() OVER (PARTITION BY subject_no ORDER BY ts, sequence_number, id, def_ts,
+             label NULLS FIRST, sub_label NULLS FIRST, unit_label NULLS FIRST) - 1) // 50000 AS page_no
+  FROM labelled
+),
+stats AS (
+  SELECT subject_no, page_no, count(*) AS rows, count(ts) AS timed, min(ts) AS first_ts,
+         max({{'t': ts, 's': sequence_number, 'i': id}}) AS last_key
+  FROM paged GROUP BY subject_no, page_no
+)
+SELECT subject_no, CAST(page_no AS INTEGER) AS page_no, rows, timed, first_ts,
+       last_key.t AS last_ts, last_key.s AS last_seq, last_key.i AS last_id, rows = timed AS consistent
+FROM stats"""
+
 BY_QUERY = {
+    "page_stats": PAGE_STATS,
     "completion_status": COMPLETION_STATUS,
     "cursor_window_end": CURSOR_WINDOW_END,
     "window_assignment": WINDOW_ASSIGNMENT,
