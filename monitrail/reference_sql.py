@@ -475,7 +475,23 @@ SELECT subject_no, CAST(page_no AS INTEGER) AS page_no, rows, timed, first_ts,
        last_key.t AS last_ts, last_key.s AS last_seq, last_key.i AS last_id, rows = timed AS consistent
 FROM stats"""
 
+# Legacy pointer files subjN/ptr_export_LF.txt (numeric) and ..._HF.txt (wave) holding
+# 'counter;sequence;yyyy-MM-dd HH:mm:ss.SSS +hh:mm'; a field that does not parse is NULL.
+_POINTER_PATH = r"'^subj([0-9]+)/ptr_export_(LF|HF)\.txt$'"
+POINTER_FILE_PARSE = f"""
+WITH {_ROUTED},
+p AS (
+  SELECT regexp_extract(rel_path, {_POINTER_PATH}, 1) AS n, regexp_extract(rel_path, {_POINTER_PATH}, 2) AS kind,
+         string_split(regexp_replace(decode(content), '[\\r\\n]+$', ''), ';') AS f
+  FROM routed WHERE regexp_matches(rel_path, {_POINTER_PATH})
+)
+SELECT CAST(n AS BIGINT) AS subject_no, CASE WHEN kind = 'LF' THEN 'numeric' ELSE 'wave' END AS extract,
+       TRY_CAST(trim(f[1]) AS BIGINT) AS counter, TRY_CAST(trim(f[2]) AS BIGINT) AS sequence_number,
+       try_strptime(trim(f[3]), '%Y-%m-%d %H:%M:%S.%g %z') AS ts
+FROM p"""
+
 BY_QUERY = {
+    "pointer_file_parse": POINTER_FILE_PARSE,
     "page_stats": PAGE_STATS,
     "completion_status": COMPLETION_STATUS,
     "cursor_window_end": CURSOR_WINDOW_END,
