@@ -429,10 +429,9 @@ SELECT r.subject_no, r.extract, coalesce(c.n, 0) AS rows_read,
        coalesce(c.n, 0) = 0 AS done
 FROM resolved r LEFT JOIN counts c ON c.subject_no = r.subject_no AND c.extract = r.extract"""
 
-# The numeric pass paged: cohort subjects (registry numbers, new ones numbered after the highest),
-# resume points, grid band labels, rows numbered per subject in export order, 50,000 per page.
-PAGE_STATS = f"""
-WITH {_COHORT}, {_ADMITTED.strip()},
+# Subjects of a pass: cohort keys with their registry number, new keys numbered after the
+# highest, each with its chosen admission; and the first time each key was seen.
+_PASS_SUBJECTS = """
 seen AS (SELECT lower(rtrim(value)) AS id_key, min(ts) AS first_ts FROM ids GROUP BY 1),
 new_ids AS (
   SELECT c.id_key, (SELECT coalesce(max(subject_no), 0) FROM registry)
@@ -443,28 +442,45 @@ keyed AS (
   SELECT c.id_key, r.subject_no FROM candidates c JOIN registry r ON r.id_key = c.id_key
   UNION ALL SELECT id_key, subject_no FROM new_ids
 ),
-subj AS (SELECT k.subject_no, k.id_key, p.patient_id FROM keyed k JOIN pick p ON p.id_key = k.id_key),
-cur AS (SELECT DISTINCT * FROM cursors WHERE extract = 'numeric'),
-starts AS (
+subj AS (SELECT k.subject_no, k.id_key, p.patient_id FROM keyed k JOIN pick p ON p.id_key = k.id_key)"""
+
+# One extract's pass rows: samples after the resume point (saved cursor, else first seen) and
+# before as_of, one row per metadata version in the band of the sample's 4-hour grid window.
+_PASS_LABELLED = """
+starts_{extract} AS (
   SELECT s.subject_no, s.patient_id, c.ts IS NOT NULL AS from_cursor,
          CASE WHEN c.ts IS NOT NULL THEN c.ts ELSE f.first_ts END AS start_ts,
          c.sequence_number AS start_seq, c.signal_id AS start_signal
-  FROM subj s LEFT JOIN cur c ON c.subject_no = s.subject_no LEFT JOIN seen f ON f.id_key = s.id_key
+  FROM subj s
+  LEFT JOIN (SELECT DISTINCT * FROM cursors WHERE extract = '{extract}') c ON c.subject_no = s.subject_no
+  LEFT JOIN seen f ON f.id_key = s.id_key
 ),
-labelled AS (
-  SELECT st.subject_no, v.ts, v.sequence_number, d.id, d.ts AS def_ts, d.label, d.sub_label, d.unit_label
-  FROM starts st JOIN numeric_value v ON v.patient_id = st.patient_id
-  JOIN numeric_def d ON d.id = v.numeric_id
+labelled_{extract} AS (
+  SELECT st.subject_no, v.ts, v.sequence_number, d.id, d.ts AS def_ts, {labels}
+  FROM starts_{extract} st JOIN {samples} v ON v.patient_id = st.patient_id
+  JOIN {defs} d ON d.id = v.{signal}
    AND epoch_us(d.ts) >= (epoch_us(v.ts) // 14400000000) * 14400000000 - 7200000000
    AND epoch_us(d.ts) < (epoch_us(v.ts) // 14400000000) * 14400000000 + 21600000000
-  WHERE v.ts < {_AS_OF}
-    AND CASE WHEN st.from_cursor THEN (v.ts, v.sequence_number, v.numeric_id) > (st.start_ts, st.start_seq, st.start_signal)
+  WHERE v.ts < {as_of}
+    AND CASE WHEN st.from_cursor THEN (v.ts, v.sequence_number, v.{signal}) > (st.start_ts, st.start_seq, st.start_signal)
              ELSE v.ts >= st.start_ts END
-),
+)"""
+
+_NUMERIC_PASS = _PASS_LABELLED.format(
+    extract="numeric", samples="numeric_value", defs="numeric_def", signal="numeric_id",
+    labels="d.label, d.sub_label, d.unit_label", as_of=_AS_OF,
+)
+_WAVE_PASS = _PASS_LABELLED.format(
+    extract="wave", samples="wave_sample", defs="wave_def", signal="wave_id", labels="d.label", as_of=_AS_OF
+)
+
+# The numeric pass paged: rows numbered per subject in export order, 50,000 per page.
+PAGE_STATS = f"""
+WITH {_COHORT}, {_ADMITTED.strip()},{_PASS_SUBJECTS},{_NUMERIC_PASS},
 paged AS (
   SELECT *, (row_number() OVER (PARTITION BY subject_no ORDER BY ts, sequence_number, id, def_ts,
              label NULLS FIRST, sub_label NULLS FIRST, unit_label NULLS FIRST) - 1) // 50000 AS page_no
-  FROM labelled
+  FROM labelled_numeric
 ),
 stats AS (
   SELECT subject_no, page_no, count(*) AS rows, count(ts) AS timed, min(ts) AS first_ts,
@@ -475,6 +491,31 @@ SELECT subject_no, CAST(page_no AS INTEGER) AS page_no, rows, timed, first_ts,
        last_key.t AS last_ts, last_key.s AS last_seq, last_key.i AS last_id, rows = timed AS consistent
 FROM stats"""
 
+# Next cursors after one numeric and one waveform pass: the greatest real sample key read per
+# subject and extract; untouched cursors kept, cursors without a time replaced once rows are read.
+CURSOR_ADVANCE = f"""
+WITH {_COHORT}, {_ADMITTED.strip()},{_PASS_SUBJECTS},{_NUMERIC_PASS},{_WAVE_PASS},
+reads AS (
+  SELECT subject_no, 'numeric' AS extract, max({{'t': ts, 's': sequence_number, 'i': id}}) AS k
+  FROM labelled_numeric GROUP BY subject_no
+  UNION ALL
+  SELECT subject_no, 'wave' AS extract, max({{'t': ts, 's': sequence_number, 'i': id}}) AS k
+  FROM labelled_wave GROUP BY subject_no
+),
+old AS (SELECT DISTINCT subject_no, extract, ts, sequence_number, signal_id FROM cursors),
+merged AS (
+  SELECT coalesce(o.subject_no, r.subject_no) AS subject_no, coalesce(o.extract, r.extract) AS extract,
+         r.k IS NOT NULL AND (o.ts IS NULL OR (r.k.t, r.k.s, r.k.i) > (o.ts, o.sequence_number, o.signal_id))
+           AS take_read,
+         o.ts AS o_ts, o.sequence_number AS o_seq, o.signal_id AS o_sig, r.k
+  FROM old o FULL JOIN reads r ON o.subject_no = r.subject_no AND o.extract = r.extract
+)
+SELECT subject_no, extract,
+       CASE WHEN take_read THEN k.t ELSE o_ts END AS ts,
+       CASE WHEN take_read THEN k.s ELSE o_seq END AS sequence_number,
+       CASE WHEN take_read THEN k.i ELSE o_sig END AS signal_id
+FROM merged"""
+
 # Legacy pointer files subjN/ptr_export_LF.txt (numeric) and ..._HF.txt (wave) holding
 # 'counter;sequence;yyyy-MM-dd HH:mm:ss.SSS +hh:mm'; a field that does not parse is NULL.
 _POINTER_PATH = r"'^subj([0-9]+)/ptr_export_(LF|HF)\.txt$'"
@@ -491,6 +532,7 @@ SELECT CAST(n AS BIGINT) AS subject_no, CASE WHEN kind = 'LF' THEN 'numeric' ELS
 FROM p"""
 
 BY_QUERY = {
+    "cursor_advance": CURSOR_ADVANCE,
     "pointer_file_parse": POINTER_FILE_PARSE,
     "page_stats": PAGE_STATS,
     "completion_status": COMPLETION_STATUS,
