@@ -531,7 +531,28 @@ SELECT CAST(n AS BIGINT) AS subject_no, CASE WHEN kind = 'LF' THEN 'numeric' ELS
        try_strptime(trim(f[3]), '%Y-%m-%d %H:%M:%S.%g %z') AS ts
 FROM p"""
 
+# File name of each numeric page of a registered subject: the first row's shifted time as UTC
+# text with space, '.' and ':' turned into '-', then its sequence number and signal id.
+PAGE_NAMING = f"""
+WITH {_COHORT}, {_ADMITTED.strip()},{_PASS_SUBJECTS},{_NUMERIC_PASS},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY subject_no ORDER BY ts, sequence_number, id, def_ts,
+             label NULLS FIRST, sub_label NULLS FIRST, unit_label NULLS FIRST) AS position
+  FROM labelled_numeric
+),
+firsts AS (
+  SELECT n.subject_no, (n.position - 1) // 50000 AS page_no, n.sequence_number, n.id,
+         translate(strftime(n.ts + to_days(r.day_offset), '%Y-%m-%d %H:%M:%S.%g +00:00'), ' .:', '---') AS stamp
+  FROM numbered n JOIN registry r ON r.subject_no = n.subject_no
+  WHERE (n.position - 1) % 50000 = 0
+)
+SELECT subject_no, CAST(page_no AS INTEGER) AS page_no,
+       'subj' || subject_no || '/subj' || subject_no || '_export_LF_start_' || stamp || '_' || sequence_number
+         || '_' || id || '_next_50000.csv' AS file_name
+FROM firsts"""
+
 BY_QUERY = {
+    "page_naming": PAGE_NAMING,
     "cursor_advance": CURSOR_ADVANCE,
     "pointer_file_parse": POINTER_FILE_PARSE,
     "page_stats": PAGE_STATS,
