@@ -551,7 +551,26 @@ SELECT subject_no, CAST(page_no AS INTEGER) AS page_no,
          || '_' || id || '_next_50000.csv' AS file_name
 FROM firsts"""
 
+# Rows each view must have to be accepted: its always-present columns, and for patient_state an
+# admit_state of 0, 1 or 2. Accepted plus rejected rows equal the input rows.
+_ACCEPT_RULES = {
+    "patient_state": "patient_id IS NOT NULL AND ts IS NOT NULL AND coalesce(admit_state IN (0, 1, 2), false)",
+    "patient_attribute": "patient_id IS NOT NULL AND ts IS NOT NULL",
+    "patient_list": "patient_id IS NOT NULL",
+    "numeric_value": "patient_id IS NOT NULL AND ts IS NOT NULL AND numeric_id IS NOT NULL AND sequence_number IS NOT NULL",
+    "numeric_def": "id IS NOT NULL AND ts IS NOT NULL",
+    "wave_sample": "patient_id IS NOT NULL AND ts IS NOT NULL AND wave_id IS NOT NULL AND sequence_number IS NOT NULL",
+    "wave_def": "id IS NOT NULL AND ts IS NOT NULL",
+}
+
+SOURCE_SNAPSHOT_INGEST = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, count(*) AS input_rows, count(*) FILTER (WHERE {rule}) AS accepted_rows, "
+    f"count(*) - count(*) FILTER (WHERE {rule}) AS rejected_rows FROM {table}"
+    for table, rule in _ACCEPT_RULES.items()
+)
+
 BY_QUERY = {
+    "source_snapshot_ingest": SOURCE_SNAPSHOT_INGEST,
     "page_naming": PAGE_NAMING,
     "cursor_advance": CURSOR_ADVANCE,
     "pointer_file_parse": POINTER_FILE_PARSE,
