@@ -71,11 +71,15 @@ def ingest_counts(validated: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_snapshot(table: str, validated: DataFrame, root: str) -> None:
-    """Accepted rows partitioned by UTC day (range pruning on time); rejects to quarantine."""
+    """Accepted rows partitioned by UTC day (range pruning on time); rejects to quarantine.
+
+    Rows are range-partitioned on (day, ts): a busy day is split over several tasks by time,
+    while each task still holds a contiguous time range and so writes files for few days.
+    """
     accepted = validated.where(F.col("failed_rule").isNull()).drop("failed_rule")
     writer_df = accepted
     if "ts" in accepted.columns:
-        writer_df = accepted.withColumn("day", utc_day("ts")).repartition("day")
+        writer_df = accepted.withColumn("day", utc_day("ts")).repartitionByRange("day", "ts")
         writer_df.write.mode("overwrite").partitionBy("day").parquet(f"{root}/snapshot/{table}")
     else:
         accepted.write.mode("overwrite").parquet(f"{root}/snapshot/{table}")

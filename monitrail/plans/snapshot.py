@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monitrail.operators.reports import REQUIRED_COLUMNS, ingest_counts, validate, write_snapshot
 from monitrail.sources.tables import Tables
@@ -14,14 +16,18 @@ def ingest_snapshots(tables: Tables, root: str) -> DataFrame:
     Counts are read back from the written tables, so they describe what was stored.
     """
     spark = tables.spark
+    schemas = {}
     for name in REQUIRED_COLUMNS:
-        write_snapshot(name, validate(name, getattr(tables, name)), root)
+        validated = validate(name, getattr(tables, name))
+        write_snapshot(name, validated, root)
+        schemas[name] = validated.schema
     stored = {}
-    for name in REQUIRED_COLUMNS:
-        ok = spark.read.parquet(f"{root}/snapshot/{name}")
-        bad = spark.read.parquet(f"{root}/quarantine/{name}")
-        from pyspark.sql import functions as F
-
+    for name, schema in schemas.items():
+        # Read back with the known schema: an empty view leaves a folder without data files.
+        ok = spark.read.schema(T.StructType([f for f in schema.fields if f.name != "failed_rule"])).parquet(
+            f"{root}/snapshot/{name}"
+        )
+        bad = spark.read.schema(schema).parquet(f"{root}/quarantine/{name}")
         stored[name] = ok.select(F.lit(None).cast("string").alias("failed_rule")).unionByName(
             bad.select("failed_rule")
         )
