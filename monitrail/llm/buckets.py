@@ -12,29 +12,28 @@ from pyspark.sql import functions as F
 from monitrail.session import materialize
 
 
-def split_large_buckets(members: DataFrame, bucket: str, member: str, limit: int) -> DataFrame:
+def split_large_buckets(members: DataFrame, bucket: list[str], member: str, limit: int) -> DataFrame:
     """Cut buckets of more than ``limit`` members into parts and pair the parts up.
 
     A large bucket is dealt into parts of about ``limit`` members by a hash of ``member``. Each
     part meets every other part, and itself, in a bucket of its own, so any two members still meet
-    while no task holds more than two parts. ``members`` gains ``_first`` and ``_second``, the
-    numbers of the parts; rows of the same (bucket, ``_first``, ``_second``) belong together.
+    while no task holds more than two parts. ``members`` gains ``_part``, the member's own part, and
+    ``_first`` and ``_second``, the parts that meet: rows alike in ``bucket`` and these two belong
+    together. Two members of one part meet in several places; the one to count is where
+    ``_first`` equals ``_second``.
     """
     large = materialize(
-        members.groupBy(bucket).count().where(F.col("count") > limit).select(
-            F.col(bucket).alias("_large"), F.ceil(F.col("count") / limit).cast("int").alias("_parts")
-        ),
+        members.groupBy(*bucket).count().where(F.col("count") > limit).withColumn("_parts", F.ceil(F.col("count") / limit).cast("int")).drop("count"),
         "large-buckets",
     )
-    joined = members.join(large, members[bucket] == large["_large"], "left").drop("_large")
-    part = F.pmod(F.xxhash64(member), F.coalesce("_parts", F.lit(1))).cast("int")
-    others = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+    parts = F.coalesce("_parts", F.lit(1))
     return (
-        joined.withColumn("_part", part)
-        .withColumn("_other", F.explode(others))
+        members.join(large, bucket, "left")
+        .withColumn("_part", F.pmod(F.xxhash64(member), parts).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumn("_first", F.least("_part", "_other"))
         .withColumn("_second", F.greatest("_part", "_other"))
-        .drop("_parts", "_part", "_other")
+        .drop("_parts", "_other")
     )
 
 

@@ -130,7 +130,7 @@ def near_fingerprints(prints: DataFrame, max_distance: int = 4, name: str = "fin
     """Links ``(a, b)`` between different values of ``prints`` that join all near ones, directly or by way of others."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    met = split_large_buckets(at_anchors(prints, name), "anchor", name, BUCKET_ROWS)
+    met = split_large_buckets(at_anchors(prints, name), ["anchor"], name, BUCKET_ROWS)
 
     def compare(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         a, b = near_links(table.column(name).to_numpy().view(np.uint64), starts, max_distance)
