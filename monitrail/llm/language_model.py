@@ -139,6 +139,12 @@ def _trigrams(docs: DataFrame, words: Words, text_col: str) -> DataFrame:
     return docs.select(F.col(text_col).alias("text")).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def _spread(units: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """A row for each row of ``units`` with its values, or ones, summed in the units' columns."""
+    places = (np.arange(len(units))[:, None] * UNITS + units).ravel()
+    return np.bincount(places, None if values is None else values.ravel(), len(units) * UNITS).reshape(len(units), UNITS)
+
+
 def _improved(start: Parameters, codes: np.ndarray, n: np.ndarray, share: np.ndarray, round_no: int) -> Parameters:
     """Parameters after one pass of noise-contrastive training over some trigram counts."""
     rng = np.random.default_rng([round_no, len(codes)])
@@ -151,17 +157,13 @@ def _improved(start: Parameters, codes: np.ndarray, n: np.ndarray, share: np.nda
         noise = np.minimum(np.searchsorted(noise_sum, rng.random((BATCH, NOISE)) * noise_sum[-1], side="right"), UNITS - 1)
         units = np.concatenate([code[:, None] % UNITS, noise], axis=1)
         context = p[0][one] + p[1][two]
-        score = np.einsum("bd,bkd->bk", context, p[2][units]) + p[3][units] - log_noise[units]
+        score = np.take_along_axis(context @ p[2].T + p[3] - log_noise, units, axis=1)
         error = -1 / (1 + np.exp(-np.clip(score, -30, 30)))
         error[:, 0] += 1
-        to_context = np.einsum("bk,bkd->bd", error, p[2][units])
-        steps = [np.zeros_like(a) for a in p]
-        np.add.at(steps[0], one, to_context)
-        np.add.at(steps[1], two, to_context)
-        np.add.at(steps[2], units, error[:, :, None] * context[:, None])
-        np.add.at(steps[3], units, error)
+        error = _spread(units, error)
+        to_context = error @ p[2] / BATCH
+        steps = [_spread(one[:, None]).T @ to_context, _spread(two[:, None]).T @ to_context, error.T @ context / BATCH, error.mean(axis=0)]
         for a, square, step in zip(p, squares, steps):
-            step /= BATCH
             square += step**2
             a += 0.1 * step / np.sqrt(square)
     return Parameters(*p)
