@@ -7,6 +7,7 @@ renders the same text whether the session runs in UTC or not.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -33,8 +34,11 @@ def ts_lit(value: datetime) -> Column:
 
 def wall_clock(col: Column | str, tz: str | Column = "UTC") -> Column:
     """Wall-clock time (``TIMESTAMP_NTZ``) of an instant in ``tz``."""
-    tz_col = F.lit(tz) if isinstance(tz, str) else tz
-    return F.convert_timezone(F.current_timezone(), tz_col, _c(col).cast("timestamp_ntz"))
+    micros = F.unix_micros(_c(col))
+    days = F.floor(micros / MICROS_PER_DAY).cast("int")
+    seconds = (F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds)
+    return utc if isinstance(tz, str) and tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz) if isinstance(tz, str) else tz, utc)
 
 
 def from_wall_clock(col: Column | str, tz: str | Column = "UTC") -> Column:
@@ -44,7 +48,9 @@ def from_wall_clock(col: Column | str, tz: str | Column = "UTC") -> Column:
     forward by the length of the gap.
     """
     tz_col = F.lit(tz) if isinstance(tz, str) else tz
-    return F.convert_timezone(tz_col, F.current_timezone(), _c(col)).cast("timestamp")
+    utc = F.convert_timezone(tz_col, F.lit("UTC"), _c(col))
+    parts = [F.extract(F.lit(p), utc) for p in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")]
+    return F.make_timestamp(*parts, F.lit("UTC"))
 
 
 def format_ts(col: Column | str) -> Column:
@@ -69,7 +75,8 @@ def shift_days(col: Column | str, days: Column | str) -> Column:
 
 def months_before(value: datetime, months: int) -> Column:
     """Calendar months before an instant; month ends clamp (31 March - 1 month = 28 February)."""
-    return ts_lit(value) - F.make_ym_interval(F.lit(0), F.lit(months))
+    year, month = divmod(value.year * 12 + value.month - 1 - months, 12)
+    return ts_lit(value.replace(year=year, month=month + 1, day=min(value.day, monthrange(year, month + 1)[1])))
 
 
 def grid_start(col: Column | str, hours: int) -> Column:

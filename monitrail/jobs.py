@@ -601,7 +601,8 @@ def _stream(spark: SparkSession, root: str, kind) -> DataFrame:
 
     ext = StreamExtraction(load_tables(spark, root), kind, scratch_dir(spark, f"{kind.extract}-stream"),
                            session_secret(spark, "pseudonyms"), DEFAULT)
-    out = run_until_caught_up(ext, root, glob=f"{kind.samples}.parquet")
+    # As a pattern, the path may name one file or a folder of files.
+    out = run_until_caught_up(ext, f"{root}/{kind.samples}.parque[t]")
     return out
 
 

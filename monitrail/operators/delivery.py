@@ -206,63 +206,27 @@ def leak_terms(registry: DataFrame, patient_list: DataFrame, min_length: int = 6
     )
 
 
-def _aho_corasick_matches(terms):
-    """A ``mapInPandas`` function that reports which terms occur in each file's path and text.
-
-    ``terms`` is a broadcast variable holding the term list, so it reaches each executor once.
-    """
-
-    def scan(batches):
-        import ahocorasick
-        import pandas as pd
-
-        automaton = ahocorasick.Automaton()
-        for t in terms.value:
-            automaton.add_word(t, t)
-        automaton.make_automaton()
-        for pdf in batches:
-            out = []
-            for path, lpath, text in zip(pdf["path"], pdf["_path"], pdf["_text"]):
-                for kind, hay in (("path", lpath), ("content", text)):
-                    if hay:
-                        found = {t for _, t in automaton.iter(hay)}
-                        if found:
-                            out.append((path, kind, len(found)))
-            yield pd.DataFrame(out, columns=["path", "kind", "terms"])
-
-    return scan
-
-
-def leak_scan(routed: DataFrame, terms: DataFrame, max_terms: int = 1_000_000) -> DataFrame:
+def leak_scan(routed: DataFrame, terms: DataFrame, size: int = 6) -> DataFrame:
     """Files whose path or content contains a real identifier, ignoring case.
 
-    With a term list of bounded size (checked, like any broadcast side) the list is broadcast
-    once and every task scans its files in one pass with an Aho-Corasick automaton, linear in the
-    bytes scanned. Beyond that size the exact fallback is an equi-join of every text position's
-    6-character prefix with the terms' prefixes, verified on the full term.
+    The distinct strings of ``size`` characters in a file are joined with the first ``size`` of every
+    identifier. Only the pairs found that way look up the text again and compare the whole
+    identifier. Identifiers shorter than ``size`` are not looked for.
     """
-    files = routed.select(
+    texts = routed.select(
         "path",
-        F.lower("path").alias("_path"),
-        F.lower(utf8_text("content")).alias("_text"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("path").alias("kind"), F.lower("path").alias("text")),
+                F.struct(F.lit("content").alias("kind"), F.lower(utf8_text("content")).alias("text")),
+            )
+        ).alias("part"),
+    ).select("path", "part.kind", "part.text")
+    long_enough = texts.where(F.length("text") >= size)
+    starts = F.transform(
+        F.sequence(F.lit(1), F.length("text") - F.lit(size - 1)), lambda i: F.substring(F.col("text"), i, F.lit(size))
     )
-    n = terms.limit(max_terms + 1).count()
-    if n <= max_terms:
-        term_list = [r["term"] for r in terms.collect()]
-        if not term_list:
-            return files.sparkSession.createDataFrame([], "path string, kind string, terms bigint")
-        shared = files.sparkSession.sparkContext.broadcast(term_list)
-        return files.mapInPandas(_aho_corasick_matches(shared), "path string, kind string, terms bigint")
-    return _prefix_join_scan(files, terms)
-
-
-def _prefix_join_scan(files: DataFrame, terms: DataFrame, k: int = 6) -> DataFrame:
-    hay = files.select("path", F.lit("path").alias("kind"), F.col("_path").alias("hay")).unionByName(
-        files.select("path", F.lit("content").alias("kind"), F.col("_text").alias("hay"))
-    ).where(F.length("hay") >= k)
-    grams = hay.select(
-        "path", "kind", "hay", F.explode(F.sequence(F.lit(1), F.length("hay") - F.lit(k - 1))).alias("pos")
-    ).withColumn("gram", F.substring("hay", F.col("pos"), F.lit(k)))
-    t = terms.select("term", F.substring("term", 1, k).alias("gram"))
-    hits = grams.join(t, "gram").where(F.col("hay").substr(F.col("pos"), F.length("term")) == F.col("term"))
+    found = long_enough.select("path", "kind", F.explode(F.array_distinct(starts)).alias("start"))
+    pairs = found.join(terms.select("term", F.substring("term", 1, size).alias("start")), "start").select("path", "kind", "term")
+    hits = pairs.join(texts, ["path", "kind"]).where(F.contains("text", "term"))
     return hits.groupBy("path", "kind").agg(F.countDistinct("term").alias("terms"))

@@ -14,7 +14,6 @@ from monitrail.config import DEFAULT, Params
 from monitrail.functions.text import fold
 from monitrail.functions.timefn import MICROS_PER_DAY, shift_days
 from monitrail.operators.numbering import number_rows
-from monitrail.operators.sizing import broadcast_if_small
 from monitrail.schemas import REGISTRY
 
 
@@ -111,7 +110,7 @@ def pseudonymize(samples: DataFrame, subjects: DataFrame, keep_offset: bool = Fa
     ``subjects`` maps ``patient_id`` to ``subject_no`` and ``day_offset``; it is broadcast when
     small, so the sample table is never shuffled for this join.
     """
-    joined = samples.join(broadcast_if_small(subjects), "patient_id", "inner")
+    joined = samples.join(subjects, "patient_id", "inner")
     cols = [c for c in samples.columns if c != "patient_id"]
     extra = ["day_offset"] if keep_offset else []
     return joined.select("subject_no", *cols, *extra)

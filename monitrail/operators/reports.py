@@ -18,7 +18,6 @@ from monitrail.config import DEFAULT
 from monitrail.functions.text import fold, squeeze_key
 from monitrail.functions.timefn import MICROS_PER_DAY, minutes_between, ts_lit, utc_day
 from monitrail.operators.signals import band_defs
-from monitrail.operators.sizing import broadcast_if_small
 
 FAR_FUTURE = datetime(9999, 1, 1)
 
@@ -110,7 +109,7 @@ def version_intervals(defs: DataFrame, value: Column, first_open: bool) -> DataF
 
 def as_of_label(samples: DataFrame, defs: DataFrame, signal_col: str, value: Column, first_open: bool) -> DataFrame:
     """Samples with ``v``: the value of the metadata version in force at the sample's time."""
-    iv = broadcast_if_small(version_intervals(defs, value, first_open))
+    iv = version_intervals(defs, value, first_open)
     cond = (
         (samples[signal_col] == iv["id"])
         & (samples["ts"] >= iv["valid_from"])
@@ -133,7 +132,7 @@ def signal_coverage(samples: DataFrame, defs: DataFrame, subjects: DataFrame) ->
 
     ``subjects`` maps ``patient_id`` to ``subject_no``.
     """
-    mine = samples.join(broadcast_if_small(subjects.select("patient_id", "subject_no")), "patient_id")
+    mine = samples.join(subjects.select("patient_id", "subject_no"), "patient_id")
     labelled = as_of_label(mine, defs, "numeric_id", F.col("label"), first_open=True)
     return labelled.groupBy("subject_no", F.col("v").alias("label")).agg(
         F.count(F.lit(1)).alias("samples"),
@@ -212,7 +211,7 @@ def limit_intervals(defs: DataFrame) -> DataFrame:
 
 def out_of_limit(samples: DataFrame, defs: DataFrame) -> DataFrame:
     """Per signal: readings matched to an agreed version in force, and those below or above."""
-    iv = broadcast_if_small(limit_intervals(defs))
+    iv = limit_intervals(defs)
     vals = samples.where(F.col("value").isNotNull())
     cond = (vals["numeric_id"] == iv["id"]) & (vals["ts"] >= iv["valid_from"]) & (vals["ts"] < iv["valid_to"])
     matched = vals.join(iv, cond, "inner").where(F.col("agreed"))
@@ -225,7 +224,7 @@ def out_of_limit(samples: DataFrame, defs: DataFrame) -> DataFrame:
 
 def wave_block_profile(blocks: DataFrame, defs: DataFrame, cell_limit: int = DEFAULT.text_cell_limit) -> DataFrame:
     """Per label: blocks, NULL and empty blocks, blocks a text cell would have cut, largest size."""
-    labels = broadcast_if_small(earliest_value(defs, F.col("label")))
+    labels = earliest_value(defs, F.col("label"))
     joined = blocks.join(labels, blocks["wave_id"] == labels["id"], "left")
     n = F.length("wave_samples")
     max_bytes = (cell_limit - 2) // 2
@@ -289,7 +288,6 @@ def ward_at_sample(samples: DataFrame, state: DataFrame) -> DataFrame:
         F.coalesce(F.lead("ts").over(w), ts_lit(FAR_FUTURE)).alias("valid_to"),
         "ward",
     )
-    iv = broadcast_if_small(iv)
     cond = (samples["patient_id"] == iv["_pid"]) & (samples["ts"] >= iv["valid_from"]) & (samples["ts"] < iv["valid_to"])
     return samples.join(iv, cond, "left").drop("_pid", "valid_from", "valid_to")
 
@@ -307,7 +305,7 @@ def distinct_patients_per_ward(samples: DataFrame, state: DataFrame, rsd: float
 
 def value_quantiles(samples: DataFrame, defs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of readings per label of the earliest version."""
-    labels = broadcast_if_small(earliest_value(defs, F.col("label")))
+    labels = earliest_value(defs, F.col("label"))
     vals = samples.where(F.col("value").isNotNull())
     joined = vals.join(labels, vals["numeric_id"] == labels["id"], "inner")
     q = F.percentile_approx("value", [0.01, 0.5, 0.99], accuracy)

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monitrail.functions.timefn import MICROS_PER_HOUR, grid_index, ts_lit
-from monitrail.operators.sizing import broadcast_if_small
 from monitrail.schemas import NUMERIC_DEF_FIELDS, NUMERIC_DEF_EXTENDED_FIELDS, WAVE_DEF_FIELDS
 
 
@@ -102,7 +101,7 @@ def label_window(
         F.col("id"), F.col("ts").alias("def_ts"), *fields
     )
     sliced = time_slice(samples, start, end)
-    return sliced.join(broadcast_if_small(band), sliced[kind.signal_col] == band["id"], "inner")
+    return sliced.join(band, sliced[kind.signal_col] == band["id"], "inner")
 
 
 def unmatched_samples(
@@ -112,7 +111,7 @@ def unmatched_samples(
     ids = band_defs(defs, start, end, slack_hours).select(F.col("id").alias(kind.signal_col)).distinct()
     sliced = time_slice(samples, start, end)
     flagged = sliced.join(
-        broadcast_if_small(ids.withColumn("_has_def", F.lit(True))), kind.signal_col, "left"
+        ids.withColumn("_has_def", F.lit(True)), kind.signal_col, "left"
     )
     return (
         flagged.groupBy("patient_id")
@@ -160,7 +159,7 @@ def label_grid(
     gdefs = grid_band_defs(defs, window_hours, slack_hours, fields)
     with_idx = samples.withColumn("window_idx", grid_index("ts", window_hours))
     joined = with_idx.join(
-        broadcast_if_small(gdefs),
+        gdefs,
         (with_idx[kind.signal_col] == gdefs["id"]) & (with_idx["window_idx"] == gdefs["window_idx"]),
         "inner",
     )

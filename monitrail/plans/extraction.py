@@ -31,7 +31,6 @@ from monitrail.operators.signals import (
     label_window,
     page_order,
 )
-from monitrail.operators.sizing import broadcast_if_small
 from monitrail.schemas import NUMERIC_VALUE, REGISTRY, WAVE_SAMPLE
 from monitrail.secrets import Secret
 from monitrail.session import materialize
@@ -153,9 +152,7 @@ class Extraction:
 
     def _subject_samples(self, kind: SignalKind, subjects: DataFrame) -> DataFrame:
         samples = getattr(self.tables, kind.samples)
-        subj = broadcast_if_small(
-            subjects.select("patient_id", "subject_no", "day_offset", "bed_label", "clinical_unit")
-        )
+        subj = subjects.select("patient_id", "subject_no", "day_offset", "bed_label", "clinical_unit")
         return samples.join(subj, "patient_id", "inner")
 
     def window_rows(
@@ -243,7 +240,7 @@ class Extraction:
         samples = getattr(self.tables, kind.samples).where(F.col("ts") < ts_lit(as_of))
         if lower is not None:
             samples = samples.where(F.col("ts") >= F.lit(lower))
-        joined = samples.join(broadcast_if_small(starts.drop("extract", "id_key")), "patient_id", "inner")
+        joined = samples.join(starts.drop("extract", "id_key"), "patient_id", "inner")
         key = [F.col("ts"), F.col("sequence_number"), F.col(kind.signal_col)]
         after = key_greater(key, [F.col("start_ts"), F.col("start_seq"), F.col("start_signal")])
         cond = F.when(F.col("from_cursor"), after).otherwise(F.col("ts") >= F.col("start_ts"))
@@ -258,7 +255,7 @@ class Extraction:
             .join(subjects.select("subject_no", "id_key", "patient_id"), ["subject_no", "id_key"])
         )
         samples = getattr(self.tables, kind.samples)
-        joined = samples.join(broadcast_if_small(starts.drop("extract", "id_key")), "patient_id", "inner")
+        joined = samples.join(starts.drop("extract", "id_key"), "patient_id", "inner")
         key = [F.col("ts"), F.col("sequence_number"), F.col(kind.signal_col)]
         not_after = key_not_greater(key, [F.col("start_ts"), F.col("start_seq"), F.col("start_signal")])
         return joined.where(not_after & (F.col("ts") >= F.col("first_ts")))
@@ -310,7 +307,7 @@ class Extraction:
             .distinct()
             .withColumn("_has_def", F.lit(True))
         )
-        flagged = pend.join(broadcast_if_small(keys), [kind.signal_col, "window_idx"], "left")
+        flagged = pend.join(keys, [kind.signal_col, "window_idx"], "left")
         return flagged.groupBy("subject_no").agg(
             F.count(F.when(F.col("_has_def").isNull(), F.lit(1))).alias("unmatched")
         )

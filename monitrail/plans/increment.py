@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from monitrail.functions.render import field_text, kb_per_sec
 from monitrail.operators.signals import NUMERIC, WAVE, SignalKind
-from monitrail.operators.sizing import broadcast_if_small
 from monitrail.plans.extraction import (
     Extraction,
     advance_cursors,
@@ -28,6 +27,7 @@ from monitrail.plans.extraction import (
     render_lines,
 )
 from monitrail.schemas import CURSORS, REGISTRY
+from monitrail.session import materialize
 from monitrail.sources.files import write_extract_pages
 from monitrail.sources.state import StateStore
 
@@ -66,7 +66,11 @@ class PassResult:
 
 @dataclass
 class IncrementRun:
-    """A pass writing under ``root``: ``root/state`` (job state) and ``root/delivery`` (files)."""
+    """A pass writing under ``root``: ``root/state`` (job state) and ``root/delivery`` (files).
+
+    A pass goes on from the registry and cursors that earlier passes saved under ``root``. The
+    tables of ``run`` only seed them, in the first pass.
+    """
 
     run: Extraction
     root: str
@@ -74,6 +78,16 @@ class IncrementRun:
     _registry: DataFrame | None = None
     _subjects: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        tables = self.run.tables
+        registry = self.run.old_registry().select(*REGISTRY.fieldNames())
+        if self.state.latest_version("registry", REGISTRY) is not None:
+            saved = self.state.appended("registry", REGISTRY).where(F.col("subject_no").isNotNull())
+            registry = materialize(registry.unionByName(saved).dropDuplicates(["subject_no"]), "saved-registry")
+        if self.state.latest_version("cursors", CURSORS) is not None:
+            tables = tables.with_(cursors=self.state.snapshot("cursors", CURSORS))
+        self.run = Extraction(tables, self.run.secret, self.run.params, registry)
+
     @property
     def spark(self):
         return self.run.tables.spark
@@ -120,13 +134,14 @@ class IncrementRun:
         size = kind.page_size(self.run.params)
         names = page_names(rows, kind, size)
         cols = export_columns(kind)
-        rendered = rows.join(broadcast_if_small(names), ["subject_no", "page_no"]).select(
+        header = ["timestamp" if c == "ts" else c for c in cols]
+        rendered = rows.join(names, ["subject_no", "page_no"]).select(
             F.concat(F.lit("subj"), F.col("subject_no").cast("string")).alias("subject"),
             F.regexp_replace(F.element_at(F.split("file_name", "/"), -1), r"\.csv$", "").alias("page"),
             "position",
-            *[field_text(c, rows.schema[c].dataType).alias(c) for c in cols],
+            *[field_text(c, rows.schema[c].dataType).alias(h) for c, h in zip(cols, header)],
         )
-        write_extract_pages(rendered, f"{self.delivery}/{kind.tag}", cols, order_by=("position",))
+        write_extract_pages(rendered, f"{self.delivery}/{kind.tag}", header, order_by=("position",))
 
     def write_cursors(self, reads: dict[str, DataFrame]) -> None:
         old = self.run.tables.cursors

@@ -167,7 +167,10 @@ class StreamExtraction:
         self.state.write_version("cursors", advance_cursors(prev, {self.kind.extract: written}), batch_id)
 
     def start(self, source: str, trigger: dict | None = None, max_files_per_trigger: int | None = None, glob: str | None = None):
-        """Start the stream over the sample files under ``source``; returns the query handle."""
+        """Start the stream over the sample files under ``source``; returns the query handle.
+
+        ``source`` may be a pattern, which then names files or folders of files.
+        """
         reader = self.spark.readStream.schema(sample_schema(self.kind))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -189,7 +192,7 @@ class StreamExtraction:
             return None
 
     def output(self) -> DataFrame | None:
-        """All delivered rows so far (without the batch id); None before the first rows."""
+        """All delivered rows so far (without the batch id); None before the first batch."""
         df = self._read_or_none(self.rows_path)
         return None if df is None else df.drop("batch_id")
 

@@ -109,9 +109,6 @@ def test_leak_scan_equals_substring_search(spark, root):
     want = brute_force_leaks(spark, t)
     got = {tuple(r) for r in jobs.identifier_leak_scan(spark, root).collect()}
     assert got == want
-    # The exact join used above the broadcast limit gives the same answer.
-    fallback = leak_scan(route_files(t.source_files), leak_terms(t.registry, t.patient_list), max_terms=0)
-    assert {tuple(r) for r in fallback.collect()} == want
 
 
 def test_leak_scan_ignores_case_short_terms_and_bad_bytes(spark):

@@ -115,13 +115,13 @@ def test_crash_replay_rewrites_the_same_pages(spark, data_dir, tmp_out):
     after = listing()
     assert before and set(before) == set(after)
     assert all(sorted(before[k].split(b"\r\n")) == sorted(after[k].split(b"\r\n")) for k in before)
-    assert all(body.startswith(b'"ts";"sequence_number";') for body in before.values())
+    assert all(body.startswith(b'"timestamp";"sequence_number";') for body in before.values())
     # Every page is one file whose rows run in time order.
     for body in before.values():
         lines = body.decode("utf-8").split("\r\n")[1:]
         keys = [(f[0], int(f[1].strip('"'))) for f in (line.split(";") for line in lines if line)]
         assert keys == sorted(keys)
-    assert any(body.startswith(b'"ts";"sequence_number";"value"') for body in before.values())
+    assert any(body.startswith(b'"timestamp";"sequence_number";"value"') for body in before.values())
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
