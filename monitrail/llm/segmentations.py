@@ -23,13 +23,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Stand-ins for the 256 byte pieces, in a private area that no piece uses.
 BYTE_0 = 0x10FF00
 # Characters of text handled at a time.
-BATCH_CHARS = 3_000_000
+BATCH_CHARS = 500_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -328,7 +329,7 @@ def sampled_segmentations(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model_file)
         for batch in batches:
-            lengths = np.cumsum([len(t) for t in batch.column("_text").to_pylist()])
+            lengths = np.cumsum(pc.utf8_length(batch.column("_text")).to_numpy(), dtype=np.int64)
             cuts = np.unique(np.searchsorted(lengths, np.arange(BATCH_CHARS, (lengths[-1] if len(lengths) else 0) + BATCH_CHARS, BATCH_CHARS)))
             at = 0
             for cut in [*cuts[cuts < batch.num_rows], batch.num_rows]:
