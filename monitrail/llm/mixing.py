@@ -113,5 +113,6 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
         fair_mix(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("_id")).agg(F.max("times").alias("_times")).where("_times > 0"),
         "taken",
     )
-    mixed = docs.join(times, docs[id_col].eqNullSafe(times["_id"]))
+    # Most documents take part, so the texts are shuffled by id at every size of corpus.
+    mixed = docs.join(times.hint("merge"), docs[id_col].eqNullSafe(times["_id"]))
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
