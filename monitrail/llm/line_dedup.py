@@ -2,8 +2,8 @@
 
 Each distinct line gets a MinHash signature of its character shingles. Lines with an equal band of the
 signature meet in a bucket. Inside a bucket every line is compared with one hub, and those that
-aren't near it go on to the next hub, so a bucket of many near copies gives one comparison for each
-line and not one for each pair. Lines whose exact Jaccard similarity with the hub is high enough are
+aren't near it go on to more hubs in the next round, so a bucket of many near copies gives one
+comparison for each line and not one for each pair. Lines whose exact Jaccard similarity with the hub is high enough are
 linked, and one line of every connected group stays.
 
 All of it runs as built-in DataFrame functions.
@@ -65,25 +65,25 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
         count = F.greatest(F.octet_length(line) - size + 1, F.lit(1))
         return F.array_distinct(F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.substring(data, i, F.lit(size)))))
 
+    hubs_per_bucket = 1
     while True:
-        hubs = materialize(
-            left.groupBy("bucket").agg(F.min("number").alias("hub"), F.count("*").alias("members")).where("members > 1").drop("members"), "line-hubs"
-        )
-        if hubs.isEmpty():
+        turn = F.pmod(F.xxhash64("number"), F.lit(hubs_per_bucket))
+        hubs = materialize(left.groupBy("bucket", turn.alias("turn")).agg(F.min("number").alias("hub")).drop("turn"), "line-hubs")
+        met = materialize(left.join(hubs, "bucket").where("number <> hub"), "line-pairs")
+        if met.isEmpty():
             return linked if linked is not None else left.select(F.col("number").alias("a"), F.col("number").alias("b")).limit(0)
-        rest = materialize(left.join(hubs, "bucket").where("number <> hub"), "line-pairs")
-        pairs = rest.select("hub", "number").distinct()
-        texts = pairs.join(lines, "number").join(lines.select(F.col("number").alias("hub"), F.col("line").alias("hub_line")), "hub")
-        both = texts.select("hub", "number", shingles("line").alias("x"), shingles("hub_line").alias("y"))
-        common = F.size(F.array_intersect("x", "y"))
-        near = materialize(
-            both.where(common >= F.lit(least_similarity) * (F.size("x") + F.size("y") - common)).select(F.col("hub").alias("a"), F.col("number").alias("b")),
-            "near-lines",
+        pairs = met.select(F.least("hub", "number").alias("a"), F.greatest("hub", "number").alias("b")).distinct()
+        texts = pairs.join(lines.select(F.col("number").alias("a"), F.col("line").alias("x")), "a").join(
+            lines.select(F.col("number").alias("b"), F.col("line").alias("y")), "b"
         )
+        both = texts.select("a", "b", shingles("x").alias("x"), shingles("y").alias("y"))
+        common = F.size(F.array_intersect("x", "y"))
+        near = materialize(both.where(common >= F.lit(least_similarity) * (F.size("x") + F.size("y") - common)).select("a", "b"), "near-lines")
         linked = near if linked is None else linked.unionByName(near)
-        left = materialize(
-            rest.join(near, (rest["hub"] == near["a"]) & (rest["number"] == near["b"]), "left_anti").select("number", "bucket"), "line-buckets"
-        )
+        done = met.join(near, (F.least("hub", "number") == near["a"]) & (F.greatest("hub", "number") == near["b"]), "left_semi").select("bucket", "number")
+        done = done.unionByName(hubs.withColumnRenamed("hub", "number"))
+        left = materialize(left.join(done, ["bucket", "number"], "left_anti"), "line-buckets")
+        hubs_per_bucket *= 8
 
 
 def repeated_lines(
