@@ -122,14 +122,15 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.max("kept").alias("_stays"), F.count("*").alias("_copies")),
         "decided",
     )
-    tested = with_possible_repeat(docs.withColumn("_sha", text_digest(text_col)), marks, blocks, "_sha")
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(id_col).alias("_key"), text_digest(text_col).alias("_sha"))
+    tested = with_possible_repeat(whole, marks, blocks, "_sha")
     possible = tested.where("_repeat")
 
     def same(side: DataFrame) -> Column:
-        return possible["_sha"].eqNullSafe(side["_sha"]) & possible[id_col].eqNullSafe(side["_id"])
+        return possible["_sha"].eqNullSafe(side["_sha"]) & possible["_key"].eqNullSafe(side["_id"])
 
     dropped_or_copied = rows.where("NOT _stays OR _copies > 1")
     copied = rows.where("_stays AND _copies > 1")
     stay = possible.join(dropped_or_copied, same(dropped_or_copied), "left_anti")
-    one_of_copies = possible.join(copied, same(copied), "left_semi").dropDuplicates([id_col, "_sha"])
-    return tested.where(~F.col("_repeat")).unionByName(stay).unionByName(one_of_copies).select(*docs.columns)
+    one_of_copies = possible.join(copied, same(copied), "left_semi").dropDuplicates(["_key", "_sha"])
+    return tested.where(~F.col("_repeat")).unionByName(stay).unionByName(one_of_copies).select("_doc.*")

@@ -124,4 +124,4 @@ def identified_documents(docs: DataFrame, min_score: float = 0.0, text_col: str
     """
     found = docs.withColumn("_found", predicted(F.col(text_col), learn_profiles(docs, text_col, lang_col)))
     known = found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= min_score))
-    return known.withColumn(lang_col, F.col("_found.lang")).select(*docs.columns)
+    return known.select(*(F.col("_found.lang").alias(c) if c == lang_col else c for c in docs.columns))

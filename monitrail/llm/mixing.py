@@ -114,5 +114,6 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
         "taken",
     )
     # Most documents take part, so the texts are shuffled by id at every size of corpus.
-    mixed = docs.join(times.hint("merge"), docs[id_col].eqNullSafe(times["_id"]))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(id_col).alias("_key"))
+    mixed = whole.join(times.hint("merge"), F.col("_key").eqNullSafe(F.col("_id")))
+    return mixed.select("_doc", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_doc.*")

@@ -167,10 +167,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     groups = simhash_groups(docs, id_col, text_col, **options)
     gone = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct(), "near-duplicates")
-    left = docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(id_col).alias("_key"))
+    left = whole.join(gone, F.col("_key") == F.col("_gone"), "left_anti")
     repeated = materialize(
         groups.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_again")).count().where("count > 1").select("_again"), "repeated-ids"
     )
-    once = left.join(repeated, left[id_col] == repeated["_again"], "left_anti")
-    again = left.join(repeated, left[id_col] == repeated["_again"], "left_semi").dropDuplicates([id_col])
-    return once.unionByName(again)
+    once = left.join(repeated, F.col("_key") == F.col("_again"), "left_anti")
+    again = left.join(repeated, F.col("_key") == F.col("_again"), "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(again).select("_doc.*")
