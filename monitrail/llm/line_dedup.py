@@ -39,7 +39,7 @@ def distinct_lines(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
 
 
 def signatures(lines: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """The MinHash signature of each line, as columns ``h0``, ``h1``, ... of 32 bits each.
+    """The MinHash signature of each line, as columns ``h0``, ``h1``, ...
 
     The i-th hash of a shingle is its 64-bit hash XORed with a fixed random number; the
     smallest over all shingles is kept.
@@ -49,7 +49,7 @@ def signatures(lines: DataFrame, size: int = SHINGLE) -> DataFrame:
     )
     masks = [((i + 1) * 0x9E3779B97F4A7C15 ^ (i + 7) * 0xC2B2AE3D27D4EB4F << 7) % 2**63 for i in range(BANDS * BAND_HASHES)]
     return shingles.groupBy("number").agg(
-        *(F.min(F.shiftright(F.col("hash").bitwiseXOR(F.lit(m)), 32).cast("int")).alias(f"h{i}") for i, m in enumerate(masks))
+        *(F.min(F.col("hash").bitwiseXOR(F.lit(m))).alias(f"h{i}") for i, m in enumerate(masks))
     )
 
 
@@ -58,6 +58,10 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
     bands = [F.xxhash64(F.lit(b), *(f"h{b * BAND_HASHES + i}" for i in range(BAND_HASHES))) for b in range(BANDS)]
     met = signatures(lines, size).select("number", F.explode(F.array(*bands)).alias("bucket"))
     left = materialize(met, "line-buckets")
+    # Most buckets hold one line; they and the lines that meet no other are left behind here.
+    shared = materialize(left.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
+    left = materialize(left.join(shared, "bucket"), "line-buckets")
+    lines = materialize(lines.join(left.select("number").distinct(), "number", "left_semi"), "met-lines")
     linked = None
 
     def shingles(line: str) -> Column:
@@ -78,7 +82,9 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
         )
         both = texts.select("a", "b", shingles("x").alias("x"), shingles("y").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
-        near = materialize(both.where(common >= F.lit(least_similarity) * (F.size("x") + F.size("y") - common)).select("a", "b"), "near-lines")
+        is_near = common >= F.lit(least_similarity) * (F.size("x") + F.size("y") - common)
+        # Written before it is filtered: as a filter, Spark would build the shingles anew for each use.
+        near = materialize(both.select("a", "b", is_near.alias("near")), "compared-lines").where("near").select("a", "b")
         linked = near if linked is None else linked.unionByName(near)
         done = met.join(near, (F.least("hub", "number") == near["a"]) & (F.greatest("hub", "number") == near["b"]), "left_semi").select("bucket", "number")
         done = done.unionByName(hubs.withColumnRenamed("hub", "number"))
