@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monitrail.config import DEFAULT
+from monitrail.config import DEFAULT, utc
 from monitrail.functions.render import hex_payload
 from monitrail.functions.text import fold, squeeze_key
 from monitrail.functions.timefn import grid_start, hours_between, local_window_end
 from monitrail.operators import cohort as coh
 from monitrail.operators import pseudonyms as ps
 from monitrail.operators import admissions as adm
+from monitrail.operators import research
 from monitrail.operators.signals import NUMERIC, WAVE, label_window, time_slice, unmatched_samples
 from monitrail.plans.extraction import (
     Extraction,
@@ -592,6 +593,51 @@ def numeric_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return value_quantiles(t.numeric_value, t.numeric_def)
 
 
+def patient_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital stays per patient with their length and wards."""
+    return research.patient_stays(load_tables(spark, root).patient_state)
+
+
+def approved_hourly_vitals(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly vital signs of all approved subjects, under pseudonyms and shifted dates."""
+    run = _run(spark, root)
+    subjects = research.approved_subjects(run.registered_subjects(), run.tables.allowlist)
+    return research.hourly_vitals(run.tables.numeric_value, run.tables.numeric_def, subjects)
+
+
+def wave_signal_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered subject and waveform label: blocks, samples and their time range."""
+    run = _run(spark, root)
+    return research.wave_coverage(run.tables.wave_sample, run.tables.wave_def, run.registered_subjects())
+
+
+def cursor_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each subject's saved cursors are behind its newest samples."""
+    run = _run(spark, root)
+    t = run.tables
+    return research.cursor_lag(t.registry, run.registered_subjects(), t.cursors, {"numeric": t.numeric_value, "wave": t.wave_sample})
+
+
+def registry_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of a restored registry with a wrong key or a lifetime id registered twice."""
+    return research.registry_faults(load_tables(spark, root).registry_restored)
+
+
+def delivery_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject, the extracted pages that the destination does not hold yet."""
+    t, routed = _routed(spark, root)
+    return research.open_pages(routed, t.manifest)
+
+
+def resumed_passes(spark: SparkSession, root: str) -> DataFrame:
+    """Three extraction passes in a row, each going on from the state that the one before saved."""
+    from monitrail.plans.increment import passes_in_a_row
+    from monitrail.session import scratch_dir
+
+    days = [utc(2026, 3, 1), utc(2026, 3, 15), utc(2026, 4, 1)]
+    return passes_in_a_row(_run(spark, root), days, scratch_dir(spark, "resumed-passes"))
+
+
 # ----- streaming ------------------------------------------------------------------------------
 
 

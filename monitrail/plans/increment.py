@@ -11,12 +11,14 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monitrail.functions.render import field_text, kb_per_sec
+from monitrail.functions.timefn import ts_lit
 from monitrail.operators.signals import NUMERIC, WAVE, SignalKind
 from monitrail.plans.extraction import (
     Extraction,
@@ -167,6 +169,24 @@ class IncrementRun:
         return self.extract((NUMERIC,))["numeric"]
 
 
+def passes_in_a_row(run: Extraction, days: list[datetime], root: str) -> DataFrame:
+    """One pass up to each of ``days``, all under ``root``: what each read per subject and extract.
+
+    A pass sees the patient history as it was on its day and resumes from the registry and cursors
+    that the pass before it saved.
+    """
+    read = None
+    for number, day in enumerate(days, 1):
+        history = {name: getattr(run.tables, name).where(F.col("ts") < ts_lit(day)) for name in ("patient_attribute", "patient_state")}
+        known = Extraction(run.tables.with_(**history), run.secret, run.params.with_(as_of=day), run.registry)
+        for extract, result in IncrementRun(known, root).extract().items():
+            rows = result.rows.groupBy("subject_no").agg(
+                F.count(F.lit(1)).alias("rows"), F.min("real_ts").alias("first_ts"), F.max("real_ts").alias("last_ts")
+            ).select(F.lit(number).alias("pass_no"), "subject_no", F.lit(extract).alias("extract"), "rows", "first_ts", "last_ts")
+            read = rows if read is None else read.unionByName(rows)
+    return read
+
+
 def audit_rows(run: Extraction, result: PassResult, kind: SignalKind, elapsed: float) -> DataFrame:
     """Per subject of the pass: Known or New, pages, rows, rendered bytes, unmatched, KiB/s."""
     lines = render_lines(result.rows, kind)

@@ -569,7 +569,98 @@ SOURCE_SNAPSHOT_INGEST = "\nUNION ALL\n".join(
     for table, rule in _ACCEPT_RULES.items()
 )
 
+# At an instant with both states the discharge counts; a stay runs from an admission that no other
+# admission directly precedes to the next discharge.
+PATIENT_STAYS = """
+WITH e AS (
+  SELECT patient_id, ts, max(admit_state) AS state FROM patient_state
+  WHERE admit_state IN (1, 2) AND ts IS NOT NULL GROUP BY patient_id, ts
+),
+s AS (
+  SELECT a.patient_id, a.ts FROM e a WHERE a.state = 1
+    AND coalesce((SELECT arg_max(b.state, b.ts) FROM e b WHERE b.patient_id = a.patient_id AND b.ts < a.ts), 2) = 2
+),
+t AS (
+  SELECT patient_id, ts, (SELECT min(e.ts) FROM e WHERE e.patient_id = s.patient_id AND e.ts > s.ts AND e.state = 2) AS end_ts
+  FROM s
+)
+SELECT t.patient_id, CAST(row_number() OVER (PARTITION BY t.patient_id ORDER BY t.ts) AS INTEGER) AS stay_no,
+       t.ts AS start_ts, t.end_ts, (epoch_us(t.end_ts) - epoch_us(t.ts)) / 3600000000.0 AS hours,
+       (SELECT count(DISTINCT lower(rtrim(p.clinical_unit))) FROM patient_state p
+        WHERE p.patient_id = t.patient_id AND p.admit_state = 1 AND p.ts >= t.ts AND (t.end_ts IS NULL OR p.ts <= t.end_ts)) AS wards
+FROM t"""
+
+APPROVED_HOURLY_VITALS = f"""
+WITH {_ADMITTED.strip()},
+subj AS (
+  SELECT r.subject_no, r.day_offset, p.patient_id FROM registry r JOIN pick p ON p.id_key = r.id_key
+  WHERE r.id_key IN (SELECT lower(rtrim(lifetime_id)) FROM allowlist WHERE lifetime_id IS NOT NULL)
+),
+ver AS (SELECT id, ts, min(label) AS label FROM numeric_def GROUP BY id, ts),
+lab AS (
+  SELECT s.subject_no, s.day_offset, n.ts, n.value, n.numeric_id,
+         coalesce((SELECT max(v.ts) FROM ver v WHERE v.id = n.numeric_id AND v.ts <= n.ts),
+                  (SELECT min(v.ts) FROM ver v WHERE v.id = n.numeric_id)) AS def_ts
+  FROM (SELECT DISTINCT * FROM numeric_value WHERE isfinite(value)) n JOIN subj s ON s.patient_id = n.patient_id
+)
+SELECT l.subject_no, date_trunc('hour', l.ts) + to_days(l.day_offset) AS hour, lower(rtrim(v.label)) AS label,
+       count(*) AS readings, avg(l.value) AS mean, min(l.value) AS least, max(l.value) AS greatest
+FROM lab l LEFT JOIN ver v ON v.id = l.numeric_id AND v.ts = l.def_ts GROUP BY 1, 2, 3"""
+
+WAVE_SIGNAL_COVERAGE = f"""
+WITH {_ADMITTED.strip()},
+subj AS (SELECT r.subject_no, p.patient_id FROM registry r JOIN pick p ON p.id_key = r.id_key),
+ver AS (SELECT id, ts, min(label) AS label FROM wave_def GROUP BY id, ts),
+lab AS (
+  SELECT s.subject_no, w.ts, w.wave_id, coalesce(octet_length(w.wave_samples), 0) // 2 AS samples,
+         coalesce((SELECT max(v.ts) FROM ver v WHERE v.id = w.wave_id AND v.ts <= w.ts),
+                  (SELECT min(v.ts) FROM ver v WHERE v.id = w.wave_id)) AS def_ts
+  FROM wave_sample w JOIN subj s ON s.patient_id = w.patient_id
+)
+SELECT l.subject_no, v.label, count(*) AS blocks, CAST(sum(l.samples) AS BIGINT) AS samples,
+       min(l.ts) AS first_ts, max(l.ts) AS last_ts
+FROM lab l LEFT JOIN ver v ON v.id = l.wave_id AND v.ts = l.def_ts GROUP BY l.subject_no, v.label"""
+
+CURSOR_LAG_REPORT = f"""
+WITH {_ADMITTED.strip()},
+newest AS (
+  SELECT 'numeric' AS extract, patient_id, max(ts) AS ts FROM numeric_value GROUP BY patient_id
+  UNION ALL SELECT 'wave', patient_id, max(ts) FROM wave_sample GROUP BY patient_id
+)
+SELECT r.subject_no, x.extract, c.ts AS cursor_ts, n.ts AS newest_ts,
+       CASE WHEN c.ts IS NOT NULL AND n.ts IS NOT NULL
+            THEN greatest(epoch_us(n.ts) - epoch_us(c.ts), 0) / 3600000000.0 END AS lag_hours
+FROM registry r CROSS JOIN (VALUES ('numeric'), ('wave')) x(extract)
+LEFT JOIN (SELECT DISTINCT * FROM cursors) c ON c.subject_no = r.subject_no AND c.extract = x.extract
+LEFT JOIN pick p ON p.id_key = r.id_key
+LEFT JOIN newest n ON n.patient_id = p.patient_id AND n.extract = x.extract"""
+
+REGISTRY_INTEGRITY_CHECK = """
+WITH k AS (SELECT *, lower(rtrim(lifetime_id)) AS expected_key FROM registry_restored),
+n AS (SELECT expected_key, count(*) AS key_rows FROM k GROUP BY expected_key)
+SELECT k.subject_no, k.id_key, k.lifetime_id, k.expected_key, k.id_key IS DISTINCT FROM k.expected_key AS wrong_key, n.key_rows
+FROM k JOIN n ON n.expected_key IS NOT DISTINCT FROM k.expected_key
+WHERE k.id_key IS DISTINCT FROM k.expected_key OR n.key_rows > 1"""
+
+DELIVERY_COMPLETENESS = f"""
+WITH {_ROUTED},
+pages AS (
+  SELECT CAST(regexp_extract(r.rel_path, '^subj([0-9]+)/', 1) AS BIGINT) AS subject_no, r.length,
+         NOT EXISTS (SELECT 1 FROM manifest m WHERE m.rel_path = r.rel_path) AS missing,
+         EXISTS (SELECT 1 FROM manifest m WHERE m.rel_path = r.rel_path AND m.sha256 <> r.sha256) AS outdated
+  FROM routed r WHERE r.is_data AND regexp_matches(r.rel_path, '^subj[0-9]+/')
+)
+SELECT subject_no, count(*) AS pages, count(*) FILTER (WHERE missing) AS missing, count(*) FILTER (WHERE outdated) AS outdated,
+       CAST(coalesce(sum(length) FILTER (WHERE missing OR outdated), 0) AS BIGINT) AS open_bytes
+FROM pages GROUP BY subject_no"""
+
 BY_QUERY = {
+    "patient_stays": PATIENT_STAYS,
+    "approved_hourly_vitals": APPROVED_HOURLY_VITALS,
+    "wave_signal_coverage": WAVE_SIGNAL_COVERAGE,
+    "cursor_lag_report": CURSOR_LAG_REPORT,
+    "registry_integrity_check": REGISTRY_INTEGRITY_CHECK,
+    "delivery_completeness": DELIVERY_COMPLETENESS,
     "source_snapshot_ingest": SOURCE_SNAPSHOT_INGEST,
     "page_naming": PAGE_NAMING,
     "cursor_advance": CURSOR_ADVANCE,

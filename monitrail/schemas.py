@@ -77,6 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "wave_sample": WAVE_SAMPLE,
     "allowlist": ALLOWLIST,
     "registry": REGISTRY,
+    "registry_restored": REGISTRY,
     "cursors": CURSORS,
     "source_files": SOURCE_FILES,
     "manifest": MANIFEST,
