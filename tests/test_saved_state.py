@@ -13,7 +13,7 @@ from monitrail.functions.render import plain_number
 from monitrail.functions.timefn import format_ts, from_wall_clock, months_before, wall_clock
 from monitrail.plans.delivery import sync_encrypted
 from monitrail.plans.extraction import Extraction
-from monitrail.plans.increment import IncrementRun
+from monitrail.plans.increment import IncrementRun, passes_in_a_row
 from monitrail.schemas import CURSORS, MANIFEST, REGISTRY
 from monitrail.secrets import Secret
 from monitrail.sources.state import StateStore
@@ -63,6 +63,19 @@ def test_second_pass_keeps_numbers_and_reads_only_new_rows(spark, data_dir, tmp_
     assert not again & set(numbers.values())
 
 
+def test_passes_in_a_row_read_no_sample_twice(spark, data_dir, tmp_out):
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    run = Extraction(t, Secret(spark, b"made-up test secret"), DEFAULT)
+    days = [datetime(2026, 3, 1, tzinfo=timezone.utc), datetime(2026, 4, 1, tzinfo=timezone.utc)]
+    read = passes_in_a_row(run, days, tmp_out).collect()
+    ended = {(r["subject_no"], r["extract"]): r["last_ts"] for r in read if r["pass_no"] == 1}
+    later = [r for r in read if r["pass_no"] == 2]
+    assert ended and later
+    assert all(r["first_ts"] >= ended.get((r["subject_no"], r["extract"]), r["first_ts"]) for r in later)
+    delivered = spark.read.parquet(f"{tmp_out}/state/pass_rows").where("extract = 'numeric'").select("subject_no", "real_ts", "sequence_number", "id", "run_id")
+    assert delivered.groupBy("subject_no", "real_ts", "sequence_number", "id").agg(F.countDistinct("run_id").alias("n")).where("n > 1").isEmpty()
+
+
 def test_numbers_print_in_full(spark):
     values = [1e-20, 1e21, 1.23456789e-12, -2.5e7, 12345678.5, 0.1, 3.0, -0.0, None, float("nan"), 1.7976931348623157e308]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
