@@ -13,7 +13,8 @@ from monitrail.sources.tables import Tables
 def ingest_snapshots(tables: Tables, root: str) -> DataFrame:
     """Validate every view, write accepted rows by day and rejects to quarantine, return counts.
 
-    Counts are read back from the written tables, so they describe what was stored.
+    Input rows are counted in the views, accepted and rejected ones in the written tables, so a
+    row that got lost on the way shows.
     """
     spark = tables.spark
     schemas = {}
@@ -31,4 +32,10 @@ def ingest_snapshots(tables: Tables, root: str) -> DataFrame:
         stored[name] = ok.select(F.lit(None).cast("string").alias("failed_rule")).unionByName(
             bad.select("failed_rule")
         )
-    return ingest_counts(stored)
+    read = None
+    for name in schemas:
+        rows = getattr(tables, name).agg(F.count(F.lit(1)).alias("input_rows")).withColumn("table_name", F.lit(name))
+        read = rows if read is None else read.unionByName(rows)
+    return read.join(ingest_counts(stored).drop("input_rows"), "table_name").select(
+        "table_name", "input_rows", "accepted_rows", "rejected_rows"
+    )
