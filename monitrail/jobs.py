@@ -19,7 +19,7 @@ from monitrail.operators import cohort as coh
 from monitrail.operators import pseudonyms as ps
 from monitrail.operators import admissions as adm
 from monitrail.operators import research
-from monitrail.operators.signals import NUMERIC, WAVE, label_window, time_slice, unmatched_samples
+from monitrail.operators.signals import APERIODIC, NUMERIC, SLOW_WAVE, WAVE, label_window, time_slice, unmatched_samples
 from monitrail.plans.extraction import (
     Extraction,
     advance_cursors,
@@ -638,6 +638,22 @@ def resumed_passes(spark: SparkSession, root: str) -> DataFrame:
     return passes_in_a_row(_run(spark, root), days, scratch_dir(spark, "resumed-passes"))
 
 
+def listed_extracts(spark: SparkSession, root: str, extracts=(NUMERIC, WAVE, APERIODIC, SLOW_WAVE)) -> DataFrame:
+    """One extraction pass over a site's own list of extracts, each with its cursors and page size."""
+    from monitrail.plans.increment import listed_extracts as listed
+    from monitrail.session import scratch_dir
+
+    return listed(_run(spark, root), extracts, scratch_dir(spark, "listed-extracts"))
+
+
+def delivered_pages_import(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all extracted data pages, typed, without those that overlapping pages repeat."""
+    from monitrail.session import scratch_dir
+    from monitrail.sources.pages import import_pages
+
+    return import_pages(_routed(spark, root)[1], scratch_dir(spark, "page-import"))
+
+
 # ----- streaming ------------------------------------------------------------------------------
 
 
@@ -668,3 +684,12 @@ def wave_extract_stream(spark: SparkSession, root: str) -> DataFrame:
         "subject_no", "ts", "sequence_number", "wave_samples", "wave_id", "label", "sample_period",
         "bed_label", "clinical_unit",
     )
+
+
+def enrolment_backfill_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Readings extracted while patients and metadata still arrive, read to the end."""
+    from monitrail.session import scratch_dir
+    from monitrail.streaming.backfill_stream import backfill
+
+    sources = {name: f"{root}/{name}.parque[t]" for name in ("numeric_value", "numeric_def", "registry")}
+    return backfill(_run(spark, root), sources, scratch_dir(spark, "backfill-stream"))

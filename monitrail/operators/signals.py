@@ -13,7 +13,7 @@ it. Two plans implement that rule:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -25,19 +25,34 @@ from monitrail.schemas import NUMERIC_DEF_FIELDS, NUMERIC_DEF_EXTENDED_FIELDS, W
 
 @dataclass(frozen=True)
 class SignalKind:
-    """What differs between the numeric and the waveform extract."""
+    """What one extract reads and how it is paged.
 
-    extract: str  # 'numeric' or 'wave'
-    tag: str  # file-name tag of the extract: LF or HF
+    ``NUMERIC`` and ``WAVE`` are built in. A site defines more by changing a copy of one, e.g.
+    ``replace(NUMERIC, extract="aperiodic", tag="LF_aperiodic", only="is_aperiodic", rows_per_page=1000)``.
+    """
+
+    extract: str  # name of the extract, under which its cursors are saved
+    tag: str  # file-name tag of the extract: LF or HF for the built-in ones
     samples: str  # sample table
     defs: str  # metadata table
     signal_col: str  # sample column holding the signal id
     payload: tuple[str, ...]  # sample columns copied to the output
     def_fields: tuple[str, ...]  # metadata columns after ts, in export order
     order_labels: tuple[str, ...]  # metadata text columns that break ties in page order
+    only: str | None = None  # SQL condition that metadata rows must meet
+    rows_per_page: int | None = None  # instead of the site's page size
+
+    @property
+    def is_numeric(self) -> bool:
+        return self.samples == "numeric_value"
 
     def page_size(self, p) -> int:
-        return p.numeric_page_size if self.extract == "numeric" else p.wave_page_size
+        return self.rows_per_page or (p.numeric_page_size if self.is_numeric else p.wave_page_size)
+
+    def definitions(self, tables) -> DataFrame:
+        """The metadata rows that label this extract."""
+        defs = getattr(tables, self.defs)
+        return defs.where(self.only) if self.only else defs
 
 
 NUMERIC = SignalKind(
@@ -60,6 +75,9 @@ WAVE = SignalKind(
     def_fields=WAVE_DEF_FIELDS,
     order_labels=("label", "unit_label"),
 )
+# Two extracts that a site added to the built-in ones.
+APERIODIC = replace(NUMERIC, extract="aperiodic", tag="LF_aperiodic", only="is_aperiodic", rows_per_page=1000)
+SLOW_WAVE = replace(WAVE, extract="slow_wave", tag="HF_slow_wave", only="is_slow_wave", rows_per_page=500)
 NUMERIC_EXTENDED_FIELDS = NUMERIC_DEF_FIELDS + NUMERIC_DEF_EXTENDED_FIELDS
 
 

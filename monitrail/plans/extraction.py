@@ -50,7 +50,7 @@ NUMERIC_EXPORT = (
 
 def export_columns(kind: SignalKind, extended: bool = False) -> list[str]:
     """Output columns of an export after ``subject_no``."""
-    if kind.extract == "numeric":
+    if kind.is_numeric:
         cols = list(NUMERIC_EXPORT)
         if extended:
             cols += [c for c in NUMERIC_EXTENDED_FIELDS if c not in cols]
@@ -172,9 +172,9 @@ class Extraction:
         start = p.start if start is None else start
         end = p.end if end is USE_PARAMS else end
         subjects = self.subjects() if subjects is None else subjects
-        fields = NUMERIC_EXTENDED_FIELDS if (extended and kind.extract == "numeric") else kind.def_fields
+        fields = NUMERIC_EXTENDED_FIELDS if (extended and kind.is_numeric) else kind.def_fields
         samples = self._subject_samples(kind, subjects)
-        labelled = label_window(samples, getattr(self.tables, kind.defs), kind, start, end, p.slack_hours, fields)
+        labelled = label_window(samples, kind.definitions(self.tables), kind, start, end, p.slack_hours, fields)
         return labelled.withColumn("real_ts", F.col("ts")).withColumn("ts", shift_days("ts", "day_offset"))
 
     def export(self, kind: SignalKind, extended: bool = False, **kw) -> DataFrame:
@@ -279,7 +279,7 @@ class Extraction:
         # Staged once: numbering reads the rows twice (bucket counts, then positions), and the
         # sample scan and band join should run only once per pass.
         labelled = materialize(
-            label_grid(pend, getattr(self.tables, kind.defs), kind, p.window_hours, p.slack_hours),
+            label_grid(pend, kind.definitions(self.tables), kind, p.window_hours, p.slack_hours),
             f"{kind.extract}-labelled",
         )
         size = kind.page_size(p)
@@ -302,7 +302,7 @@ class Extraction:
         p = self.params
         pend = self.pending(kind, subjects, as_of).withColumn("window_idx", grid_index("ts", p.window_hours))
         keys = (
-            grid_band_defs(getattr(self.tables, kind.defs), p.window_hours, p.slack_hours, ())
+            grid_band_defs(kind.definitions(self.tables), p.window_hours, p.slack_hours, ())
             .select(F.col("id").alias(kind.signal_col), "window_idx")
             .distinct()
             .withColumn("_has_def", F.lit(True))
@@ -428,7 +428,7 @@ def registered_only(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def sample_schema(kind: SignalKind):
-    return NUMERIC_VALUE if kind.extract == "numeric" else WAVE_SAMPLE
+    return NUMERIC_VALUE if kind.is_numeric else WAVE_SAMPLE
 
 
 __all__ = [

@@ -12,6 +12,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,7 +152,13 @@ class IncrementRun:
         self.state.write_version("cursors", new, self.state.next_version("cursors", CURSORS))
 
     def extract(self, kinds=(NUMERIC, WAVE)) -> dict[str, PassResult]:
-        """Run the pass for the given extracts; returns what each read and wrote."""
+        """Run the pass for the given extracts; returns what each read and wrote.
+
+        Each extract has cursors and pages of its own, so names and tags must differ.
+        """
+        for field_name in ("extract", "tag"):
+            if len({getattr(k, field_name) for k in kinds}) < len(kinds):
+                raise ValueError(f"two extracts have the same {field_name}")
         self.record_run()
         results: dict[str, PassResult] = {}
         for kind in kinds:
@@ -169,22 +176,38 @@ class IncrementRun:
         return self.extract((NUMERIC,))["numeric"]
 
 
+def rows_read(results: dict[str, PassResult]) -> DataFrame:
+    """Per subject and extract that read rows in a pass: how many, and their first and last real time."""
+    read = [
+        result.rows.groupBy("subject_no")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("real_ts").alias("first_ts"), F.max("real_ts").alias("last_ts"))
+        .select("subject_no", F.lit(extract).alias("extract"), "rows", "first_ts", "last_ts")
+        for extract, result in results.items()
+    ]
+    return reduce(DataFrame.unionByName, read)
+
+
+def listed_extracts(run: Extraction, kinds: tuple[SignalKind, ...], root: str) -> DataFrame:
+    """One pass over a list of extracts: what each read per subject, and on how many pages."""
+    size = F.create_map(*[F.lit(v) for k in kinds for v in (k.extract, k.page_size(run.params))])
+    pages = F.ceil(F.col("rows") / size[F.col("extract")])
+    read = rows_read(IncrementRun(run, root).extract(kinds))
+    return read.select("subject_no", "extract", "rows", pages.alias("pages"), "first_ts", "last_ts")
+
+
 def passes_in_a_row(run: Extraction, days: list[datetime], root: str) -> DataFrame:
     """One pass up to each of ``days``, all under ``root``: what each read per subject and extract.
 
     A pass sees the patient history as it was on its day and resumes from the registry and cursors
     that the pass before it saved.
     """
-    read = None
+    read = []
     for number, day in enumerate(days, 1):
         history = {name: getattr(run.tables, name).where(F.col("ts") < ts_lit(day)) for name in ("patient_attribute", "patient_state")}
         known = Extraction(run.tables.with_(**history), run.secret, run.params.with_(as_of=day), run.registry)
-        for extract, result in IncrementRun(known, root).extract().items():
-            rows = result.rows.groupBy("subject_no").agg(
-                F.count(F.lit(1)).alias("rows"), F.min("real_ts").alias("first_ts"), F.max("real_ts").alias("last_ts")
-            ).select(F.lit(number).alias("pass_no"), "subject_no", F.lit(extract).alias("extract"), "rows", "first_ts", "last_ts")
-            read = rows if read is None else read.unionByName(rows)
-    return read
+        rows = rows_read(IncrementRun(known, root).extract())
+        read.append(rows.select(F.lit(number).alias("pass_no"), *rows.columns))
+    return reduce(DataFrame.unionByName, read)
 
 
 def audit_rows(run: Extraction, result: PassResult, kind: SignalKind, elapsed: float) -> DataFrame:

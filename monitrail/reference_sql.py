@@ -654,7 +654,69 @@ SELECT subject_no, count(*) AS pages, count(*) FILTER (WHERE missing) AS missing
        CAST(coalesce(sum(length) FILTER (WHERE missing OR outdated), 0) AS BIGINT) AS open_bytes
 FROM pages GROUP BY subject_no"""
 
+# A pass over four extracts, two of them limited to some metadata rows: rows and pages per subject.
+_LISTED = {
+    "numeric": ("numeric_value", "numeric_def", "numeric_id", 50000),
+    "wave": ("wave_sample", "wave_def", "wave_id", 5000),
+    "aperiodic": ("numeric_value", "(SELECT * FROM numeric_def WHERE is_aperiodic)", "numeric_id", 1000),
+    "slow_wave": ("wave_sample", "(SELECT * FROM wave_def WHERE is_slow_wave)", "wave_id", 500),
+}
+LISTED_EXTRACTS = f"WITH {_COHORT}, {_ADMITTED.strip()},{_PASS_SUBJECTS}," + ",".join(
+    _PASS_LABELLED.format(extract=name, samples=samples, defs=defs, signal=signal, labels="d.label", as_of=_AS_OF)
+    for name, (samples, defs, signal, _) in _LISTED.items()
+) + " UNION ALL ".join(
+    f"""
+SELECT subject_no, '{name}' AS extract, count(*) AS rows, (count(*) + {size - 1}) // {size} AS pages,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM labelled_{name} GROUP BY subject_no"""
+    for name, (_, _, _, size) in _LISTED.items()
+)
+
+# Every different sample of a registered subject since its lifetime id was first seen, with all
+# metadata versions in the band of the sample's 4-hour grid window.
+ENROLMENT_BACKFILL = f"""
+WITH {_IDS}, {_ADMITTED.strip()},
+seen AS (SELECT lower(rtrim(value)) AS id_key, min(ts) AS first_ts FROM ids GROUP BY 1)
+SELECT r.subject_no, v.ts + to_days(r.day_offset) AS ts, v.sequence_number, v.value, d.id, d.label, d.sub_label, d.unit_label,
+       p.bed_label, p.clinical_unit
+FROM registry r JOIN pick p ON p.id_key = r.id_key JOIN seen f ON f.id_key = r.id_key
+JOIN (SELECT DISTINCT * FROM numeric_value) v ON v.patient_id = p.patient_id AND v.ts >= f.first_ts
+JOIN numeric_def d ON d.id = v.numeric_id
+ AND epoch_us(d.ts) >= (epoch_us(v.ts) // 14400000000) * 14400000000 - 7200000000
+ AND epoch_us(d.ts) < (epoch_us(v.ts) // 14400000000) * 14400000000 + 21600000000"""
+
+# Data lines of the extracted pages by header name, where all fields are there and readable.
+_PAGE_PATH = r"'^subj([0-9]+)/.*_export_(LF|HF)_.*\.csv$'"
+DELIVERED_PAGES = f"""
+WITH {_ROUTED},
+pages AS (
+  SELECT regexp_extract(rel_path, {_PAGE_PATH}, 1) AS n, regexp_extract(rel_path, {_PAGE_PATH}, 2) AS kind,
+         string_split(decode(content), chr(13) || chr(10)) AS lines
+  FROM routed WHERE regexp_matches(rel_path, {_PAGE_PATH})
+),
+cut AS (
+  SELECT n, kind, string_split(trim(lines[1], '"'), '";"') AS h, string_split(line[2:-2], '";"') AS f
+  FROM (SELECT n, kind, lines, unnest(lines[2:]) AS line FROM pages) WHERE line <> ''
+),
+named AS (
+  SELECT n, kind, {", ".join(f"nullif(f[list_position(h, '{c}')], '') AS {c}" for c in ("Timestamp", "SequenceNumber", "Value", "Id", "Label", "BedLabel", "ClinicalUnit"))}
+  FROM cut WHERE len(h) = len(f)
+),
+typed AS (
+  SELECT *, try_strptime(Timestamp, '%Y-%m-%d %H:%M:%S.%g %z') AS t, TRY_CAST(SequenceNumber AS BIGINT) AS s,
+         TRY_CAST(Value AS DOUBLE) AS v, TRY_CAST(Id AS BIGINT) AS i
+  FROM named
+)
+SELECT DISTINCT CAST(n AS BIGINT) AS subject_no, CASE WHEN kind = 'LF' THEN 'numeric' ELSE 'wave' END AS extract,
+       t AS ts, s AS sequence_number, v AS value, i AS id, Label AS label, BedLabel AS bed_label, ClinicalUnit AS clinical_unit
+FROM typed
+WHERE (t IS NULL) = (Timestamp IS NULL) AND (s IS NULL) = (SequenceNumber IS NULL)
+  AND (v IS NULL) = (Value IS NULL) AND (i IS NULL) = (Id IS NULL)"""
+
 BY_QUERY = {
+    "listed_extracts": LISTED_EXTRACTS,
+    "enrolment_backfill_stream": ENROLMENT_BACKFILL,
+    "delivered_pages_import": DELIVERED_PAGES,
     "patient_stays": PATIENT_STAYS,
     "approved_hourly_vitals": APPROVED_HOURLY_VITALS,
     "wave_signal_coverage": WAVE_SIGNAL_COVERAGE,

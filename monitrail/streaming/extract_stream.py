@@ -53,7 +53,7 @@ def distinct_samples(df: DataFrame, kind: SignalKind) -> DataFrame:
     """
     payload = kind.payload[0]
     key = "_payload_key"
-    pk = F.col(payload).cast("string") if kind.extract == "numeric" else F.col(payload)
+    pk = F.col(payload).cast("string") if kind.is_numeric else F.col(payload)
     others = [c for c in df.columns if c != payload]
     return df.withColumn(key, pk).dropDuplicates([*others, key]).drop(key)
 
@@ -61,7 +61,7 @@ def distinct_samples(df: DataFrame, kind: SignalKind) -> DataFrame:
 def sample_identity(df: DataFrame, kind: SignalKind) -> DataFrame:
     """Add ``_ident``: SHA-256 over every column of a sample row (NULLs distinguished)."""
     payload = kind.payload[0]
-    ptext = F.col(payload).cast("string") if kind.extract == "numeric" else F.sha2(F.col(payload), 256)
+    ptext = F.col(payload).cast("string") if kind.is_numeric else F.sha2(F.col(payload), 256)
     parts = [
         F.col("patient_id"),
         F.col(kind.signal_col).cast("string"),
