@@ -14,6 +14,8 @@ incremental pass on the new rows only (``foreachBatch``). Restart safety:
   of all sample columns) was seen in an earlier batch. The seen-identity table has one folder
   per batch with rows sorted by sample day, so a batch reads only row groups of the days it
   touches.
+* A patient who joins the cohort later gets the samples of earlier batches with the first batch
+  after joining: the rows of every batch are kept, and the subjects served so far are state.
 * After each batch a new cursor version (max of the previous one and the batch's rows) and the
   registry rows of newly enrolled subjects are written as state.
 """
@@ -34,9 +36,11 @@ from monitrail.operators.signals import SignalKind
 from monitrail.plans.extraction import Extraction, advance_cursors, sample_schema
 from monitrail.schemas import CURSORS, REGISTRY
 from monitrail.secrets import Secret
+from monitrail.session import materialize
 from monitrail.sources.state import StateStore
 from monitrail.sources.tables import Tables
 
+SERVED = T.StructType([T.StructField("subject_no", T.LongType()), T.StructField("patient_id", T.StringType())])
 SEEN_SCHEMA = T.StructType(
     [T.StructField("_ident", T.StringType()), T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
 )
@@ -142,7 +146,9 @@ class StreamExtraction:
             ["subject_no"]
         )
         subjects = run.subjects(registry)
-        samples = fresh.drop("_ident", "_day")
+        served = self.state.appended("served", SERVED, upto=batch_id - 1)
+        joined = materialize(subjects.select(*SERVED.fieldNames()).join(served, SERVED.fieldNames(), "left_anti"), "joined-subjects")
+        samples = fresh.drop("_ident", "_day").unionByName(self._earlier_samples(joined, ident.schema, batch_id))
         rows = run.increment_rows(self.kind, subjects, as_of=OPEN_END, samples=samples)
         out = rows.drop("page_no", "position", "window_idx").withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
@@ -161,11 +167,18 @@ class StreamExtraction:
             .partitionBy("batch_id")
             .parquet(self.seen_path)
         )
+        self.state.write_version("served", joined, batch_id)
         written = spark.read.schema(out.schema).parquet(self.rows_path)
         written = written.where(F.col("batch_id") == F.lit(batch_id))
         prev = self.state.snapshot("cursors", CURSORS) if self.state.latest_version("cursors", CURSORS) is not None else self.base_cursors()
         self.state.write_version("cursors", advance_cursors(prev, {self.kind.extract: written}), batch_id)
 
+    def _earlier_samples(self, joined: DataFrame, schema: T.StructType, batch_id: int) -> DataFrame:
+        """The different samples that earlier batches brought for patients who have now joined."""
+        kept = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(f"{self.root}/state/batches")
+        earlier = kept.where(F.col("batch_id") < F.lit(batch_id)).join(joined.select("patient_id").distinct(), "patient_id", "left_semi")
+        return earlier.dropDuplicates(["_ident"]).drop("_ident", "_day", "batch_id")
+
     def start(self, source: str, trigger: dict | None = None, max_files_per_trigger: int | None = None, glob: str | None = None):
         """Start the stream over the sample files under ``source``; returns the query handle.
 

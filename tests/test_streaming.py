@@ -86,3 +86,21 @@ def test_restart_from_saved_progress_loses_and_doubles_nothing(spark, data_dir,
     assert spark.read.parquet(restarted.rows_path).where(F.col("batch_id") == last).count() == last_rows
     assert after.count() == before_count
     assert same_rows(after, expected(spark, t, secret))
+
+
+def test_patients_who_join_later_get_their_earlier_samples(spark, data_dir, tmp_out):
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    secret = Secret(spark, b"made-up test secret")
+    landing, root = os.path.join(tmp_out, "landing"), os.path.join(tmp_out, "stream")
+    first, *rest = chunks(t.numeric_value)
+    land(first, landing)
+    # At first only patients whose id starts with a digit have an identifier.
+    few = t.with_(patient_attribute=t.patient_attribute.where("patient_id < 'A'"))
+    before = run_until_caught_up(StreamExtraction(few, NUMERIC, root, secret, DEFAULT), landing).count()
+    for c in rest:
+        land(c, landing)
+    got = run_until_caught_up(StreamExtraction(t, NUMERIC, root, secret, DEFAULT), landing, max_files_per_trigger=1)
+    want = expected(spark, t, secret)
+    assert 0 < before < want.count()
+    # Numbers depend on when a patient joined.
+    assert same_rows(got.select("sequence_number", "value", "id", "label"), want.select("sequence_number", "value", "id", "label"))
