@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 # Stand-ins for the 256 byte pieces, in a private area that no piece uses.
 BYTE_0 = 0x10FF00
 # Characters of text handled at a time.
-BATCH_CHARS = 500_000
+BATCH_CHARS = 1_500_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -129,6 +129,12 @@ class Vocabulary:
         """The text that a list of piece numbers stands for."""
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
+    def spelled(self, ids: pa.Array) -> tuple[bytes, np.ndarray]:
+        """The bytes of many pieces in a row, and where each begins, with the end of the last."""
+        pieces = pa.array(self.bytes, pa.binary()).take(ids)
+        _, begins, data = pieces.buffers()
+        return data.to_pybytes(), np.frombuffer(begins, np.int32, len(pieces) + 1)
+
 
 WORDS = re.compile(f" *[^ {chr(BYTE_0)}-{chr(BYTE_0 + 255)}]+| +|[{chr(BYTE_0)}-{chr(BYTE_0 + 255)}]")
 
@@ -287,7 +293,7 @@ def sample(texts: list[list[str]], seeds: np.ndarray, vocab: Vocabulary, k: int,
             tried = path["tried"].pop(i, [path["edges"][i]])
             path["aside"][i] = -np.inf
             state = lattices.state[tried[0]]
-            left = np.setdiff1d(np.arange(lattices.first[state], lattices.first[state + 1]), tried)
+            left = np.array([e for e in range(lattices.first[state], lattices.first[state + 1]) if e not in tried])
             key = _mixed(seeds[d : d + 1] + (np.uint64(drawn + 1) << np.uint64(48)) + np.uint64(1))
             mass = np.cumsum(lattices.p[left])
             chosen = left[min(int(np.searchsorted(mass, _uniform(key)[0] * mass[-1], side="right")), len(left) - 1)]
@@ -350,7 +356,10 @@ def _encoded(batch: pa.RecordBatch, vocab: Vocabulary, k: int, alpha: float) ->
     flat = [(i, n + 1, *path) for i, paths in enumerate(drawn) for n, path in enumerate(paths)]
     row, draw, pieces, log_p, inclusion = zip(*flat)
     lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)]).astype(np.int32), np.concatenate(pieces).astype(np.int32))
-    exact = [vocab.decode(p.tolist()) == texts[i] for i, p in zip(row, pieces)]
+    spelled, begins = vocab.spelled(lists.values)
+    cuts = begins[lists.offsets.to_numpy()].tolist()
+    wanted = [b" " + t.encode("utf-8", "surrogatepass") for t in texts]
+    exact = [spelled[a:b] == wanted[i] for i, a, b in zip(row, cuts, cuts[1:])]
     ids = batch.column(0).take(pa.array(row))
     names = [batch.schema.names[0], "draw", "pieces", "log_prob", "log_inclusion", "exact"]
     return pa.RecordBatch.from_arrays([ids, pa.array(draw, pa.int32()), lists, pa.array(log_p), pa.array(inclusion), pa.array(exact)], names)
