@@ -1,26 +1,19 @@
-"""Main text of web pages, found by deducing each host's page template.
-
-Pages of one host are filled from templates. The tokens of a template, here the opening tags of
-its containers with their place in the page, occur equally often on every page made from it: they
-share an occurrence vector. Tokens of a host with equal vectors form a class. A class is valid when
-its tokens occur once on each page that has them; valid classes nest, since a token's place names
-the containers around it. The text between the tokens of valid classes fills the template's slots,
-and the slot that holds the article is extracted. Menus, adverts, forms and other parts that are
-marked as such never count as text of a slot.
+"""Main text of web pages.
+
+The article is the text of all slots in containers marked as an article, in page order, if they hold
+most of the page's text, and that of all slots otherwise. Menus, adverts, forms and other parts that
+are marked as such never count as text of a slot.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monitrail.session import materialize
-
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "blockquote", "figure", "details"}
 # Elements that are never part of an article.
 LEFT_OUT = {
@@ -41,20 +34,21 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
     "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# The share of a page's text that marked containers must hold to stand for the article.
+ARTICLE_SHARE = 0.75
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
-class Page(HTMLParser):
-    """The containers of a page and the text blocks in them.
+def _is_marked(place: str, names: set[str], only_tag: bool) -> bool:
+    return any(not names.isdisjoint(part.split(".")[: 1 if only_tag else None]) for part in place.split("/"))
 
-    ``blocks`` lists the place and text of every block in page order; ``places`` counts how often
-    each container occurs.
-    """
+
+class Page(HTMLParser):
+    """The text blocks of a page: ``blocks`` lists the place and text of each in page order."""
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str]] = []
-        self.places: dict[str, int] = {}
         self._open: list[tuple[str, str, bool]] = [("", "", False)]
         self._text: list[str] = []
         self.feed(html or "")
@@ -80,8 +74,6 @@ class Page(HTMLParser):
             self._end_block()
             _, place, inside = self._open[-1]
             place = f"{place}/{'.'.join([tag, *names])}"
-            if not (inside or left_out):
-                self.places[place] = self.places.get(place, 0) + 1
             self._open.append((tag, place, inside or left_out))
 
     def handle_endtag(self, tag: str) -> None:
@@ -97,78 +89,25 @@ class Page(HTMLParser):
         if not self._open[-1][2]:
             self._text.append(data)
 
-    def text(self, place: str) -> list[str]:
-        """The blocks inside a container."""
-        return [t for at, t in self.blocks if at == place or at.startswith(f"{place}/") or not place]
+    def article(self) -> list[str]:
+        """The blocks of the article."""
+        total = sum(len(t) for _, t in self.blocks)
+        for names, only_tag in (({"article"}, True), ({"main"}, True), (ARTICLE_NAMES, False)):
+            marked = [t for at, t in self.blocks if _is_marked(at, names, only_tag)]
+            if marked and sum(map(len, marked)) >= ARTICLE_SHARE * total:
+                return marked
+        return [t for _, t in self.blocks]
 
 
-def _host(url_col: str):
-    return F.lower(F.coalesce(F.regexp_extract(url_col, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-
-
-def page_slots(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_share: float = 0.05) -> DataFrame:
-    """For every host the slots of its templates that may hold the article, best first.
-
-    A slot must occur once on each page that has it, and on at least ``least_share`` of the host's
-    pages, which bounds their number. Containers named as an article come first, then the deepest
-    that hold half of a page's text. Columns: ``host`` and ``slots``.
-    """
-
-    def tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for host, number, html in zip(frame["host"], frame["page"], frame["html"]):
-                page = Page(html)
-                sizes = {place: 0 for place in page.places}
-                for at, text in page.blocks:
-                    while at:
-                        if at in sizes:
-                            sizes[at] += len(text)
-                        at = at.rpartition("/")[0]
-                total = sum(len(t) for _, t in page.blocks)
-                rows += [(host, number, place, n, sizes[place], total) for place, n in page.places.items()]
-            yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "size", "total"])
-
-    read = pages.select(_host(url_col).alias("host"), F.xxhash64(id_col, url_col).alias("page"), F.col(html_col).alias("html"))
-    found = read.mapInPandas(tokens, "host string, page long, token string, n int, size long, total long")
-    # Equal vectors give equal sums of these hashes, so vectors are compared without being gathered.
-    vectors = found.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
-        F.count("*").alias("pages"),
-        F.max("n").alias("most"),
-        F.sum("size").alias("size"),
-        F.sum("total").alias("total"),
-    )
-    classes = vectors.withColumn("class_size", F.count("*").over(Window.partitionBy("host", "vector")))
-    last = F.regexp_extract("token", "[^/]*$", 0)
-    named = F.arrays_overlap(F.split(last, "\\."), F.array(*map(F.lit, sorted(ARTICLE_NAMES)))) & (F.col("size") > 0)
-    hosts = read.groupBy("host").agg(F.count("*").alias("host_pages"))
-    valid = classes.join(hosts, "host").where(
-        (F.col("most") == 1) & (F.col("pages") >= F.lit(least_share) * F.col("host_pages")) & (named | (F.col("size") * 2 >= F.col("total")))
-    )
-    exact = F.split(last, "\\.")[0].isin("article", "main")
-    order = F.struct((~named).alias("a"), (~exact).alias("b"), (-F.size(F.split("token", "/"))).alias("c"), (-F.col("class_size")).alias("d"), "token")
-    return valid.groupBy("host").agg(F.transform(F.sort_array(F.collect_list(order)), lambda s: s["token"]).alias("slots"))
-
-
-def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` without the html, with ``text``: the article of each page.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by line feeds in page order. A page without any of its host's slots gives all its text
-    outside menus, adverts and the like. Null and empty pages give an empty text; pages without a
-    host are taken as one host.
+    joined by line feeds in page order. Null and empty pages give an empty text.
     """
-    slots = materialize(page_slots(pages, id_col, url_col, html_col), "page-slots").withColumnRenamed("host", "_host")
-    joined = pages.withColumn("_on", _host(url_col)).join(slots, F.col("_on") == F.col("_host"), "left")
 
-    def text(htmls: pd.Series, slots: pd.Series) -> pd.Series:
-        out = []
-        for html, places in zip(htmls, slots):
-            page = Page(html)
-            place = next((p for p in (places if places is not None else []) if page.places.get(p) == 1 and page.text(p)), "")
-            out.append("\n".join(page.text(place)))
-        return pd.Series(out, dtype=object)
+    def text(htmls: pd.Series) -> pd.Series:
+        return pd.Series(["\n".join(Page(h).article()) for h in htmls], dtype=object)
 
     kept = [c for c in pages.columns if c not in (html_col, "text")]
-    return joined.select(*kept, F.pandas_udf(text, "string")(html_col, "slots").alias("text"))
+    return pages.select(*kept, F.pandas_udf(text, "string")(html_col).alias("text"))

@@ -22,6 +22,18 @@ def test_main_text(spark):
     }
 
 
+def test_main_text_takes_all_slots_of_an_article(spark):
+    # Made-up pages.
+    dated = "<body><div class=post><div class=post-date>May {0}</div><div class=text>A long story about the number {0}</div></div></body>"
+    split = "<body><div class=content>The first half of story {0}</div><div class=more>and the second half of story {0}</div></body>"
+    bare = "<body><div class=post-date>May {0}</div><div class=text>A long story about the number {0}</div></body>"
+    rows = [(f"https://{h}.example/{i}", html.format(i)) for h, html in (("a", dated), ("b", split), ("c", bare)) for i in range(4)]
+    got = {r["url"]: r["text"] for r in main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    for i in range(4):
+        assert got[f"https://a.example/{i}"] == got[f"https://c.example/{i}"] == f"May {i}\nA long story about the number {i}"
+        assert got[f"https://b.example/{i}"] == f"The first half of story {i}\nand the second half of story {i}"
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 20))
