@@ -1,19 +1,29 @@
-"""Main text of web pages.
+"""Main text of web pages, found by deducing each host's page template.
+
+Pages of one host are filled from templates. A page's tokens are its containers, each named by its
+place in the page, and the blocks of text in them. A container defines a class of pages, those that
+have it; the pages among them with the same set of containers form a class nested in it. A block of
+text that most pages of such a class repeat in that container belongs to the template. What is left
+are the slots that each page fills with text of its own.
 
 The article is the text of all slots in containers marked as an article, in page order, if they hold
-most of the page's text, and that of all slots otherwise. Menus, adverts, forms and other parts that
-are marked as such never count as text of a slot.
+most of the page's own text, and that of all slots otherwise. Menus, adverts, forms and other parts
+that are marked as such never count as text of a slot.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monitrail.session import materialize
+
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "blockquote", "figure", "details"}
 # Elements that are never part of an article.
 LEFT_OUT = {
@@ -34,21 +44,33 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
     "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-# The share of a page's text that marked containers must hold to stand for the article.
+# The share of a page's own text that marked containers must hold to stand for the article.
 ARTICLE_SHARE = 0.75
+# Text belongs to the template when this share of a class of pages repeats it, and so many different pages.
+TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 3
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
+def _number(*parts: str) -> int:
+    """A 64-bit hash."""
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
 def _is_marked(place: str, names: set[str], only_tag: bool) -> bool:
     return any(not names.isdisjoint(part.split(".")[: 1 if only_tag else None]) for part in place.split("/"))
 
 
 class Page(HTMLParser):
-    """The text blocks of a page: ``blocks`` lists the place and text of each in page order."""
+    """The containers of a page and the text blocks in them.
+
+    ``blocks`` lists the place and text of every block in page order; ``places`` has the place of
+    each container.
+    """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str]] = []
+        self.places: set[str] = {""}
         self._open: list[tuple[str, str, bool]] = [("", "", False)]
         self._text: list[str] = []
         self.feed(html or "")
@@ -74,6 +96,8 @@ class Page(HTMLParser):
             self._end_block()
             _, place, inside = self._open[-1]
             place = f"{place}/{'.'.join([tag, *names])}"
+            if not (inside or left_out):
+                self.places.add(place)
             self._open.append((tag, place, inside or left_out))
 
     def handle_endtag(self, tag: str) -> None:
@@ -89,25 +113,78 @@ class Page(HTMLParser):
         if not self._open[-1][2]:
             self._text.append(data)
 
-    def article(self) -> list[str]:
-        """The blocks of the article."""
-        total = sum(len(t) for _, t in self.blocks)
+    def layout(self) -> int:
+        """A number for the page's set of containers."""
+        return _number(*sorted(self.places))
+
+    def article(self, template: set[int]) -> list[str]:
+        """The blocks of the article; ``template`` has the tokens of text that isn't the page's own."""
+        own = self.blocks
+        if template:
+            layout = str(self.layout())
+            own = [(at, t) for at, t in own if _number(at, t) not in template and _number(layout, at, t) not in template]
+            # A page that only repeats others has no text of its own to prefer.
+            own = own or self.blocks
+        total = sum(len(t) for _, t in own)
         for names, only_tag in (({"article"}, True), ({"main"}, True), (ARTICLE_NAMES, False)):
-            marked = [t for at, t in self.blocks if _is_marked(at, names, only_tag)]
+            marked = [t for at, t in own if _is_marked(at, names, only_tag)]
             if marked and sum(map(len, marked)) >= ARTICLE_SHARE * total:
                 return marked
-        return [t for _, t in self.blocks]
+        return [t for _, t in own]
 
 
-def main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def _host(url_col: str):
+    return F.lower(F.coalesce(F.regexp_extract(url_col, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
+
+
+def template_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """For every host with such text, the tokens of text that belongs to its templates.
+
+    Each block is judged in two classes of pages: all that have its container, and those of them
+    with the same set of containers. Pages with equal html count once. Columns: ``host`` and
+    ``template``.
+    """
+
+    def tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            # Token 0 stands for the container itself.
+            for host, number, html in zip(frame["host"], frame["page"], frame["html"]):
+                page = Page(html)
+                layout = page.layout()
+                numbers = {place: _number(place) for place in page.places}
+                rows += [(host, number, layout, n, 0, 0) for n in numbers.values()]
+                rows += [(host, number, layout, numbers[at], _number(at, t), _number(str(layout), at, t)) for at, t in set(page.blocks)]
+            yield pd.DataFrame(rows, columns=["host", "page", "layout", "place", "token", "in_layout"])
+
+    read = pages.select(_host(url_col).alias("host"), F.xxhash64(html_col).alias("page"), F.col(html_col).alias("html"))
+    found = read.mapInPandas(tokens, "host string, page long, layout long, place long, token long, in_layout long").distinct()
+    counted = materialize(found.groupBy("host", "layout", "place", "token", "in_layout").agg(F.count("*").alias("n")), "page-tokens")
+
+    def repeated(class_of_pages: list[str], token: str) -> DataFrame:
+        texts = counted.where("token <> 0").groupBy(*class_of_pages, *dict.fromkeys(["token", token]))
+        held = counted.where("token = 0").groupBy(*class_of_pages).agg(F.sum("n").alias("pages"))
+        often = texts.agg(F.sum("n").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+        return often.join(held, class_of_pages).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+
+    anywhere = repeated(["host", "place"], "token").select("host", "token")
+    in_layout = repeated(["host", "layout", "place"], "in_layout").join(anywhere, ["host", "token"], "left_anti").select("host", "in_layout")
+    return anywhere.union(in_layout).groupBy("host").agg(F.collect_set("token").alias("template"))
+
+
+def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` without the html, with ``text``: the article of each page.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by line feeds in page order. Null and empty pages give an empty text.
+    joined by line feeds in page order. Null and empty pages give an empty text; pages without a
+    host are taken as one host.
     """
+    templates = materialize(template_texts(pages, url_col, html_col), "page-templates").withColumnRenamed("host", "_host")
+    joined = pages.withColumn("_on", _host(url_col)).join(templates, F.col("_on") == F.col("_host"), "left")
 
-    def text(htmls: pd.Series) -> pd.Series:
-        return pd.Series(["\n".join(Page(h).article()) for h in htmls], dtype=object)
+    def text(htmls: pd.Series, templates: pd.Series) -> pd.Series:
+        found = ("\n".join(Page(h).article(set(t) if t is not None else set())) for h, t in zip(htmls, templates))
+        return pd.Series(list(found), dtype=object)
 
     kept = [c for c in pages.columns if c not in (html_col, "text")]
-    return pages.select(*kept, F.pandas_udf(text, "string")(html_col).alias("text"))
+    return joined.select(*kept, F.pandas_udf(text, "string")(html_col, "template").alias("text"))

@@ -34,6 +34,17 @@ def test_main_text_takes_all_slots_of_an_article(spark):
         assert got[f"https://b.example/{i}"] == f"The first half of story {i}\nand the second half of story {i}"
 
 
+def test_main_text_leaves_out_what_a_template_repeats(spark):
+    # Made-up pages of two templates, an odd one and copies of one page.
+    one = "<body><div><p>Read us every day<p>Story {0}<p>All rights reserved</div></body>"
+    two = "<body><div><p>Our recipes<p>Dish {0}</div><section>Enjoy {0}</section></body>"
+    rows = [(i, "https://a.example", one.format(i)) for i in range(20)] + [(i, "https://a.example", two.format(i)) for i in range(20, 25)]
+    rows += [(30, "https://a.example", "<body><div>Odd</div><div>page</div></body>")] + [(i, "https://b.example", one.format(1)) for i in range(40, 45)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: f"Story {i}" for i in range(20)} | {i: f"Dish {i}\nEnjoy {i}" for i in range(20, 25)} | {30: "Odd\npage"}
+    assert got == want | {i: "Read us every day\nStory 1\nAll rights reserved" for i in range(40, 45)}
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 20))
