@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,7 @@ UNITS, WORD_UNITS = 256, 128
 # Words whose counts every task holds; those of all others are joined.
 HELD_WORDS = 50_000
 DIMENSIONS, NOISE, BATCH, ROUNDS = 24, 8, 2048, 4
+LEAST_BATCHES = 30
 BATCH_BYTES = 3_000_000
 
 
@@ -145,24 +147,43 @@ def _spread(units: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
     return np.bincount(places, None if values is None else values.ravel(), len(units) * UNITS).reshape(len(units), UNITS)
 
 
+def _weighted_batches(n: np.ndarray, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All rows of a table of counts in random order, some at a time, with the weights of their counts.
+
+    A row with a count above the mean is dealt over several places, so no batch is ruled by one
+    row. The weights of a row add up to its count over the mean.
+    """
+    times = np.ceil(n / n.mean()).astype(np.int64)
+    order = rng.permutation(np.repeat(np.arange(len(n)), times))
+    weight = n / n.mean() / times
+    for begin in range(0, len(order), BATCH):
+        rows = order[begin : begin + BATCH]
+        yield rows, weight[rows]
+
+
 def _improved(start: Parameters, codes: np.ndarray, n: np.ndarray, share: np.ndarray, round_no: int) -> Parameters:
-    """Parameters after one pass of noise-contrastive training over some trigram counts."""
+    """Parameters after noise-contrastive training on all of some trigram counts.
+
+    Small tables are gone through several times, for at least ``LEAST_BATCHES`` steps.
+    """
     rng = np.random.default_rng([round_no, len(codes)])
     p = [a.copy() for a in start.arrays()]
     squares = [np.full_like(a, 1e-4) for a in p]
-    cumulated, noise_sum, log_noise = np.cumsum(n), np.cumsum(share), np.log(NOISE * share)
-    for _ in range(max(30, len(codes) // BATCH)):
-        code = codes[np.searchsorted(cumulated, rng.random(BATCH) * cumulated[-1], side="right")]
+    noise_sum, log_noise = np.cumsum(share), np.log(NOISE * share)
+    passes = -(-LEAST_BATCHES * BATCH // int(np.ceil(n / n.mean()).sum()))
+    for rows, weight in chain.from_iterable(_weighted_batches(n, rng) for _ in range(passes)):
+        code = codes[rows]
         one, two = code // UNITS**2, code // UNITS % UNITS
-        noise = np.minimum(np.searchsorted(noise_sum, rng.random((BATCH, NOISE)) * noise_sum[-1], side="right"), UNITS - 1)
+        noise = np.minimum(np.searchsorted(noise_sum, rng.random((len(code), NOISE)) * noise_sum[-1], side="right"), UNITS - 1)
         units = np.concatenate([code[:, None] % UNITS, noise], axis=1)
         context = p[0][one] + p[1][two]
         score = np.take_along_axis(context @ p[2].T + p[3] - log_noise, units, axis=1)
         error = -1 / (1 + np.exp(-np.clip(score, -30, 30)))
         error[:, 0] += 1
+        error *= weight[:, None]
         error = _spread(units, error)
         to_context = error @ p[2] / BATCH
-        steps = [_spread(one[:, None]).T @ to_context, _spread(two[:, None]).T @ to_context, error.T @ context / BATCH, error.mean(axis=0)]
+        steps = [_spread(one[:, None]).T @ to_context, _spread(two[:, None]).T @ to_context, error.T @ context / BATCH, error.sum(axis=0) / BATCH]
         for a, square, step in zip(p, squares, steps):
             square += step**2
             a += 0.1 * step / np.sqrt(square)

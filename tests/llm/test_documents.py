@@ -145,6 +145,16 @@ def test_language_model_scores(docs, texts):
     assert np.allclose((10 ** model.log10_probabilities(np.arange(9))).sum(axis=1), 1)
 
 
+def test_training_sees_every_trigram():
+    shape = (language_model.UNITS, language_model.DIMENSIONS)
+    start = language_model.Parameters(*(np.random.default_rng(2).normal(size=s) for s in [shape] * 3 + [shape[:1]]))
+    contexts = np.arange(1, 200)
+    n = np.where(contexts == 1, 10**9, 1)
+    share = np.full(shape[0], 1 / shape[0])
+    better = language_model._improved(start, contexts * language_model.UNITS**2 + 5, n, share, 0)
+    assert (better.first[contexts] != start.first[contexts]).any(axis=1).all()
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
