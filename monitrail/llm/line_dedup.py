@@ -1,10 +1,12 @@
 """Fuzzy duplicates of lines: MinHash over character shingles, exact Jaccard check, union-find.
 
 Each distinct line gets a MinHash signature of its character shingles. Lines with an equal band of the
-signature meet in a bucket. Inside a bucket every line is compared with one hub, and those that
-aren't near it go on to more hubs in the next round, so a bucket of many near copies gives one
-comparison for each line and not one for each pair. Lines whose exact Jaccard similarity with the hub is high enough are
-linked, and one line of every connected group stays.
+signature meet in a bucket. Inside a bucket every line is compared with one hub, then with more hubs in
+each round, until all lines of the bucket are in one group or have been a hub. Linked lines become hubs
+too, so a line that is near any other one of its bucket is found. Lines that are already in one group
+aren't compared again, so a bucket of many near copies needs few comparisons for each line and not one
+for each pair. Lines whose exact Jaccard similarity is high enough are linked, and one line of every
+connected group stays.
 
 All of it runs as built-in DataFrame functions.
 """
@@ -54,7 +56,7 @@ def signatures(lines: DataFrame, size: int = SHINGLE) -> DataFrame:
 
 
 def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHINGLE) -> DataFrame:
-    """Links ``(a, b)`` between the numbers of different lines that are near duplicates."""
+    """Links ``(a, b)`` between the numbers of different lines, which join near duplicates into groups."""
     bands = [F.xxhash64(F.lit(b), *(f"h{b * BAND_HASHES + i}" for i in range(BAND_HASHES))) for b in range(BANDS)]
     met = signatures(lines, size).select("number", F.explode(F.array(*bands)).alias("bucket"))
     left = materialize(met, "line-buckets")
@@ -62,7 +64,11 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
     shared = materialize(left.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
     left = materialize(left.join(shared, "bucket"), "line-buckets")
     lines = materialize(lines.join(left.select("number").distinct(), "number", "left_semi"), "met-lines")
-    linked = None
+    # ``away`` is a line's distance from the bucket's first hub. Jaccard distances obey the triangle
+    # inequality, so lines whose distances from that hub differ by too much can't be near each other.
+    left = left.select("bucket", "number", F.col("number").alias("group"), F.lit(0.0).alias("away"))
+    reach = 1 - least_similarity + 1e-9
+    linked = left.select(F.col("number").alias("a"), F.col("number").alias("b")).limit(0)
 
     def shingles(line: str) -> Column:
         data = F.col(line).cast("binary")
@@ -70,26 +76,39 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
         return F.array_distinct(F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.substring(data, i, F.lit(size)))))
 
     hubs_per_bucket = 1
-    while True:
+    while not left.isEmpty():
         turn = F.pmod(F.xxhash64("number"), F.lit(hubs_per_bucket))
-        hubs = materialize(left.groupBy("bucket", turn.alias("turn")).agg(F.min("number").alias("hub")).drop("turn"), "line-hubs")
-        met = materialize(left.join(hubs, "bucket").where("number <> hub"), "line-pairs")
-        if met.isEmpty():
-            return linked if linked is not None else left.select(F.col("number").alias("a"), F.col("number").alias("b")).limit(0)
-        pairs = met.select(F.least("hub", "number").alias("a"), F.greatest("hub", "number").alias("b")).distinct()
+        first = F.min(F.struct("number", "group", "away")).alias("hub")
+        hubs = materialize(left.groupBy("bucket", turn.alias("turn")).agg(first).select("bucket", "hub"), "line-hubs")
+        apart = (F.col("group") != F.col("hub.group")) & (F.abs(F.col("away") - F.col("hub.away")) <= reach)
+        met = left.join(hubs, "bucket").where(apart if hubs_per_bucket > 1 else F.col("number") != F.col("hub.number"))
+        met = materialize(met.select("bucket", F.least("hub.number", "number").alias("a"), F.greatest("hub.number", "number").alias("b"), "number"), "line-pairs")
+        pairs = met.select("a", "b").distinct()
         texts = pairs.join(lines.select(F.col("number").alias("a"), F.col("line").alias("x")), "a").join(
             lines.select(F.col("number").alias("b"), F.col("line").alias("y")), "b"
         )
         both = texts.select("a", "b", shingles("x").alias("x"), shingles("y").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
         is_near = common >= F.lit(least_similarity) * (F.size("x") + F.size("y") - common)
+        away = 1 - common / (F.size("x") + F.size("y") - common)
         # Written before it is filtered: as a filter, Spark would build the shingles anew for each use.
-        near = materialize(both.select("a", "b", is_near.alias("near")), "compared-lines").where("near").select("a", "b")
-        linked = near if linked is None else linked.unionByName(near)
-        done = met.join(near, (F.least("hub", "number") == near["a"]) & (F.greatest("hub", "number") == near["b"]), "left_semi").select("bucket", "number")
-        done = done.unionByName(hubs.withColumnRenamed("hub", "number"))
-        left = materialize(left.join(done, ["bucket", "number"], "left_anti"), "line-buckets")
+        compared = materialize(both.select("a", "b", is_near.alias("near"), away.alias("away")), "compared-lines")
+        if hubs_per_bucket == 1:
+            measured = met.join(compared.drop("near"), ["a", "b"]).select("bucket", "number", "away")
+            left = left.drop("away").join(measured, ["bucket", "number"])
+        else:
+            left = left.join(hubs.select("bucket", F.col("hub.number").alias("number")), ["bucket", "number"], "left_anti")
+        # The groups so far stand for all links that made them.
+        groups = connected_components(linked.unionByName(compared.where("near").select("a", "b")))
+        linked = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        left = left.join(groups, F.col("number") == F.col("node"), "left").select(
+            "bucket", "number", F.coalesce("component", "group").alias("group"), "away"
+        )
+        left = materialize(left, "line-buckets")
+        open_buckets = left.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+        left = materialize(left.join(open_buckets.select("bucket"), "bucket"), "line-buckets")
         hubs_per_bucket *= 8
+    return linked
 
 
 def repeated_lines(

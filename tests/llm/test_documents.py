@@ -121,6 +121,27 @@ def test_fuzzy_lines(spark):
     }
 
 
+def test_fuzzy_lines_follow_chains_of_edits(spark):
+    # Made-up lines: each differs a little from an earlier one of its family.
+    rng = np.random.default_rng(5)
+    lines = ["".join(rng.choice(list("abcdefgh "), 150)) + "." for _ in range(4)]
+    while len(lines) < 400:
+        line = list(lines[rng.integers(len(lines))])
+        line[rng.integers(len(line) - 1)] = "XYZ"[rng.integers(3)]
+        lines.append("".join(line))
+    lines = sorted(set(lines))
+    shingles = [{x[i : i + 9] for i in range(len(x) - 8)} for x in lines]
+    signed = line_dedup.signatures(spark.createDataFrame(list(enumerate(lines)), "number long, line string")).collect()
+    size = line_dedup.BAND_HASHES
+    bands = {r["number"]: {(b, r[1 + b * size : 1 + (b + 1) * size]) for b in range(line_dedup.BANDS)} for r in signed}
+    near = {
+        (i, j) for i, x in enumerate(shingles) for j, y in enumerate(shingles) if len(x & y) >= 0.8 * len(x | y) and bands[i] & bands[j]
+    }
+    want = least_reachable(range(len(lines)), lambda i, j: (i, j) in near)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect() if r["kept"]} == set(want.values())
+
+
 def test_segmentations_decode_to_the_text(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = segmentations.sampled_segmentations(docs, model, k=3, alpha=0.3)
