@@ -30,6 +30,8 @@ DIGITS = (16, 34, WIDTH)
 BATCH_BYTES = 400_000
 BLOCK_BITS = 32768
 NO_ID = 2**63 - 1
+# The most suffixes that one row of a run can hold.
+LONGEST = 2**24 - 1
 
 
 def _contested(found: DataFrame, max_bits: int) -> np.ndarray:
@@ -74,8 +76,12 @@ def _runs(texts: list[bytes], ids: np.ndarray, digits: tuple[int, ...], marks: l
     first, size = windows.runs(anchors, wanted)
     text = np.searchsorted(windows.begins, first, side="right") - 1
     # Empty texts share their begin with the next one, which is the last of them.
-    place = (first - windows.begins[text]) << 24 | np.minimum(size, (1 << 24) - 1)
-    columns = [anchors[first].view(np.int64), windows.span_hashes(first, size).view(np.int64), ids[text], place]
+    # A longer run takes several rows, which share the hash of the whole run and so are decided alike.
+    rows = -(-size // LONGEST)
+    run = np.repeat(np.arange(len(first)), rows)
+    before = LONGEST * (np.arange(len(run)) - np.repeat(np.cumsum(rows) - rows, rows))
+    place = (first - windows.begins[text])[run] + before << 24 | np.minimum(size[run] - before, LONGEST)
+    columns = [anchors[first].view(np.int64)[run], windows.span_hashes(first, size).view(np.int64)[run], ids[text][run], place]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["digit", "span", "doc", "place"])
 
 

@@ -109,6 +109,17 @@ def test_repeated_passages(docs, texts):
         assert (got[i]["n_bytes"], got[i]["n_removed"]) == (len(data), len(gone))
 
 
+def test_very_long_runs_are_whole():
+    size = 2**24 + 5000
+    runs = repeated_text._runs([b"a" * size], np.array([7]), repeated_text.DIGITS[:1], [])
+    places = runs.column("place").to_numpy()
+    covered = 0
+    for place in np.sort(places):
+        assert place >> 24 == covered
+        covered += place & 2**24 - 1
+    assert covered == size - repeated_text.WIDTH + 1 and len(set(runs.column("span").to_pylist())) == 1
+
+
 def test_fuzzy_lines(spark):
     # Made-up lines.
     long = "the quick brown fox jumps over the lazy dog and runs far into the dark green forest"
