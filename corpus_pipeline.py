@@ -18,7 +18,7 @@ from monitrail.session import materialize
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without a letter; the others get their predicted language."""
+    """Drops documents in no learned language; the others get their predicted language."""
     return identified_documents(docs)
 
 

@@ -21,6 +21,8 @@ MAX_N = 3
 PROFILE_SIZE = 300
 # Texts that a profile is learned from, for each language.
 SAMPLE_TEXTS = 2000
+# Texts in a learned language score 0.4 or more, even short ones; those in an unlearned script score 0.
+LEAST_SCORE = 0.2
 
 
 @cache
@@ -116,11 +118,11 @@ def predicted(text: str | Column, profiles: dict[str, np.ndarray], size: int = P
     return F.pandas_udf(of, "lang string, score double")(text)
 
 
-def identified_documents(docs: DataFrame, min_score: float = 0.0, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def identified_documents(docs: DataFrame, min_score: float = LEAST_SCORE, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The documents whose text is in a learned language, with that language as ``lang``.
 
     Profiles are learned from the documents themselves. Texts without a letter are rejected, and
-    those that resemble no learned language by ``min_score``.
+    those that score less than ``min_score`` with every learned language.
     """
     found = docs.withColumn("_found", predicted(F.col(text_col), learn_profiles(docs, text_col, lang_col)))
     known = found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= min_score))

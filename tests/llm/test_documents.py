@@ -97,6 +97,14 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert [identify(t) for t in (None, "", "12 !")] == [("und", 0.0)] * 3
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    # Made-up texts in a script that no profile has.
+    odd = spark.createDataFrame([(-1, "Ένα μικρό κείμενο", None), (-2, "これは短い文章です", None)], docs.schema)
+    left = {r["doc_id"] for r in language_id.identified_documents(docs.unionByName(odd)).collect()}
+    assert left == {r["doc_id"] for r in docs.where("text rlike '[A-Za-z]'").collect()}
+
+
 def test_repeated_passages(docs, texts):
     got = {r["doc_id"]: r for r in repeated_text.without_repeats(docs).collect()}
     seen: set[bytes] = set()
