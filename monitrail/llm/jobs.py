@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monitrail.llm import language_id, language_model, mixing
+from monitrail.llm import language_id, language_model, mixing, phrases
 from monitrail.llm.exact_dedup import exact_duplicates
+from monitrail.llm.lexical_search import ranked_documents
 from monitrail.llm.line_dedup import repeated_lines
 from monitrail.llm.page_text import main_text
 from monitrail.llm.repeated_text import without_repeats
 from monitrail.llm.segmentations import sampled_segmentations
+from monitrail.llm.shards import write_shards
 from monitrail.llm.simhash import simhash_groups
 from monitrail.llm.vector_dedup import vector_groups
+from monitrail.session import scratch_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +88,23 @@ def near_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most four bits."""
     groups = simhash_groups(_table(spark, root, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document stands in eight shards of equal numbers of documents, written in random order."""
+    written = write_shards(_table(spark, root, "documents"), scratch_dir(spark, "shards"))
+    data = F.coalesce("doc.text", F.lit("")).cast("binary")
+    return written.select(
+        "doc.doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
