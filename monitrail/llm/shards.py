@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monitrail.llm.buckets import bucket_starts, whole_buckets
 from monitrail.llm.running import with_total_before
 from monitrail.session import materialize
 
 # Bytes of text in a bucket.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 64_000_000
 
 
 def write_shards(
@@ -43,19 +42,22 @@ def write_shards(
     before = materialize(with_total_before(counts, [F.col("bucket")], "count", "before").select("bucket", "before"), "bucket-starts")
 
     scattered = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row")).withColumn("bucket", F.pmod("row", F.lit(buckets)))
-    dealt = scattered.join(before, "bucket").repartition("bucket").sortWithinPartitions("bucket", "row")
+    dealt = scattered.join(before, "bucket").repartitionById(buckets, F.col("bucket").cast("int"))
 
     def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_buckets(batches, ["bucket"], rows=1):
-            starts = bucket_starts(table, ["bucket"])
-            for start, end in zip(starts, [*starts[1:], table.num_rows]):
-                bucket = table.slice(start, end - start)
-                order = np.random.default_rng([seed, bucket["bucket"][0].as_py()]).permutation(len(bucket))
-                place = np.arange(len(bucket)) + bucket["before"][0].as_py()
-                yield from pa.table({"doc": bucket["doc"].take(pa.array(order)), "place": place}).to_batches()
+        # A task has one bucket, which it puts in order itself: a sort in Spark before this step and
+        # one after it can block each other when memory is short.
+        held = list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held).combine_chunks()
+        held.clear()
+        order = np.random.default_rng([seed, table["bucket"][0].as_py()]).permutation(np.argsort(table["row"].to_numpy(), kind="stable"))
+        place = np.arange(len(order)) + table["before"][0].as_py()
+        yield from pa.table({"doc": table["doc"].take(pa.array(order)), "place": place}).to_batches()
 
     fields = [T.StructField("doc", docs.schema), T.StructField("place", T.LongType())]
-    placed = dealt.select("bucket", "before", "doc").mapInArrow(shuffle, T.StructType(fields))
+    placed = dealt.select("bucket", "before", "row", "doc").mapInArrow(shuffle, T.StructType(fields))
     shard = F.expr(f"place * {shards} div {max(rows, 1)}").cast("int")
     first = F.expr(f"(cast(shard as long) * {rows} + {shards - 1}) div {shards}")
     out = placed.withColumn("shard", shard).select("doc", (F.col("place") - first).alias("slot"), "shard")
