@@ -283,6 +283,19 @@ def rows_after_cursor(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stored_rows_after_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """The same rows, read from a store of samples that is laid out by patient and time."""
+    from monitrail.schemas import NUMERIC_VALUE
+    from monitrail.session import scratch_dir
+    from monitrail.sources.sample_store import add_samples, stored_samples
+
+    run = _run(spark, root)
+    store = scratch_dir(spark, "sample-store")
+    add_samples(run.tables.numeric_value, store)
+    run.tables = run.tables.with_(numeric_value=stored_samples(spark, store, NUMERIC_VALUE))
+    return run.pending(NUMERIC, run.registered_subjects()).select("subject_no", "ts", "sequence_number", "numeric_id", "value")
+
+
 def window_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Pending samples placed on the fixed 4-hour grid with their metadata band."""
     run = _run(spark, root)
@@ -646,6 +659,15 @@ def listed_extracts(spark: SparkSession, root: str, extracts=(NUMERIC, WAVE, APE
     return listed(_run(spark, root), extracts, scratch_dir(spark, "listed-extracts"))
 
 
+def query_text_extracts(spark: SparkSession, root: str, extracts=None) -> DataFrame:
+    """One extraction pass over extracts that a site wrote as query text; unusable texts are refused."""
+    from monitrail.plans.query_extracts import BED_LOG, MISSPELT, RAW_NUMERIC, UNORDERED, run_query_extracts
+    from monitrail.session import scratch_dir
+
+    listed = extracts or (RAW_NUMERIC, BED_LOG, UNORDERED, MISSPELT)
+    return run_query_extracts(_run(spark, root), listed, scratch_dir(spark, "query-extracts")).drop("reason")
+
+
 def delivered_pages_import(spark: SparkSession, root: str) -> DataFrame:
     """The rows of all extracted data pages, typed, without those that overlapping pages repeat."""
     from monitrail.session import scratch_dir

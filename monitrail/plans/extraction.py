@@ -34,6 +34,7 @@ from monitrail.operators.signals import (
 from monitrail.schemas import NUMERIC_VALUE, REGISTRY, WAVE_SAMPLE
 from monitrail.secrets import Secret
 from monitrail.session import materialize
+from monitrail.sources.sample_store import since
 from monitrail.sources.tables import Tables
 
 EXTRACTS = ("numeric", "wave")
@@ -230,18 +231,21 @@ class Extraction:
         one: ``ts >= first_seen``. A late row older than the cursor is never read. The least start
         time is also applied as a literal bound so that the scan skips older row groups.
         """
+        return self.after_cursor(getattr(self.tables, kind.samples), kind.signal_col, kind.extract, subjects, as_of)
+
+    def after_cursor(self, samples: DataFrame, signal_col: str, extract: str, subjects: DataFrame, as_of: datetime | None = None) -> DataFrame:
+        """Rows of ``samples`` that each subject has not had in ``extract`` yet (see ``pending``).
+
+        From a sample store, only the part that can hold such rows is read (``sources.sample_store``).
+        """
         as_of = self.params.as_of if as_of is None else as_of
-        starts = self.resolve_cursors(subjects, [kind.extract]).join(
+        starts = self.resolve_cursors(subjects, [extract]).join(
             subjects.select("subject_no", "id_key", "patient_id", "day_offset", "bed_label", "clinical_unit"),
             ["subject_no", "id_key"],
         )
         starts = materialize(starts.where(F.col("start_ts").isNotNull()), "starts")
-        lower = starts.agg(F.min("start_ts")).first()[0]
-        samples = getattr(self.tables, kind.samples).where(F.col("ts") < ts_lit(as_of))
-        if lower is not None:
-            samples = samples.where(F.col("ts") >= F.lit(lower))
-        joined = samples.join(starts.drop("extract", "id_key"), "patient_id", "inner")
-        key = [F.col("ts"), F.col("sequence_number"), F.col(kind.signal_col)]
+        joined = since(samples.where(F.col("ts") < ts_lit(as_of)), starts).join(starts.drop("extract", "id_key"), "patient_id", "inner")
+        key = [F.col("ts"), F.col("sequence_number"), F.col(signal_col)]
         after = key_greater(key, [F.col("start_ts"), F.col("start_seq"), F.col("start_signal")])
         cond = F.when(F.col("from_cursor"), after).otherwise(F.col("ts") >= F.col("start_ts"))
         return joined.where(cond).drop("start_ts", "start_seq", "start_signal", "from_cursor")

@@ -713,7 +713,29 @@ FROM typed
 WHERE (t IS NULL) = (Timestamp IS NULL) AND (s IS NULL) = (SequenceNumber IS NULL)
   AND (v IS NULL) = (Value IS NULL) AND (i IS NULL) = (Id IS NULL)"""
 
+# A pass over two extracts written as query text, and two texts that are refused.
+_QUERY_ROWS = """
+SELECT s.subject_no, '{name}' AS extract, {size} AS size FROM subj s JOIN ({text}) v ON v.patient_id = s.patient_id
+LEFT JOIN (SELECT DISTINCT * FROM cursors WHERE extract = '{name}') c ON c.subject_no = s.subject_no
+LEFT JOIN seen f ON f.id_key = s.id_key
+WHERE v.ts < {as_of} AND CASE WHEN c.ts IS NOT NULL THEN (v.ts, v.sequence_number, v.id) > (c.ts, c.sequence_number, c.signal_id) ELSE v.ts >= f.first_ts END"""
+QUERY_TEXT_EXTRACTS = f"""
+WITH {_COHORT}, {_ADMITTED.strip()},{_PASS_SUBJECTS},
+read AS (
+  {_QUERY_ROWS.format(name="raw_numeric", size=1000, as_of=_AS_OF, text="SELECT *, numeric_id AS id FROM numeric_value")}
+  UNION ALL
+  {_QUERY_ROWS.format(name="bed_log", size=10, as_of=_AS_OF, text="SELECT *, 0 AS sequence_number, admit_state AS id FROM patient_state WHERE bed_label IS NOT NULL")}
+),
+counted AS (SELECT extract, subject_no, count(*) AS n, (count(*) + min(size) - 1) // min(size) AS pages FROM read GROUP BY ALL)
+SELECT e.extract, e.accepted, CASE WHEN e.accepted THEN count(n) END AS subjects,
+       CASE WHEN e.accepted THEN CAST(coalesce(sum(n), 0) AS BIGINT) END AS rows,
+       CASE WHEN e.accepted THEN CAST(coalesce(sum(pages), 0) AS BIGINT) END AS pages
+FROM (VALUES ('raw_numeric', true), ('bed_log', true), ('unordered', false), ('misspelt', false)) e(extract, accepted)
+LEFT JOIN counted USING (extract) GROUP BY e.extract, e.accepted"""
+
 BY_QUERY = {
+    "query_text_extracts": QUERY_TEXT_EXTRACTS,
+    "stored_rows_after_cursor": ROWS_AFTER_CURSOR,
     "listed_extracts": LISTED_EXTRACTS,
     "enrolment_backfill_stream": ENROLMENT_BACKFILL,
     "delivered_pages_import": DELIVERED_PAGES,
