@@ -4,6 +4,9 @@ A snapshot folder holds one Parquet file per warehouse view and state table
 (``{root}/{table}.parquet``). Every job reads the whole tables it needs and runs with the
 default site parameters (``monitrail.config.DEFAULT``); secrets and keys are drawn once per
 Spark application unless a caller builds the operators with its own.
+
+Jobs that write take the folder ``out``, where a later call goes on from the state that an earlier one left.
+Without it they write into a new folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,30 +15,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monitrail.config import DEFAULT, utc
-from monitrail.functions.render import hex_payload
+from monitrail.functions.render import hex_payload, quote_field
 from monitrail.functions.text import fold, squeeze_key
-from monitrail.functions.timefn import grid_start, hours_between, local_window_end
+from monitrail.functions.timefn import grid_index, grid_start, hours_between, local_window_end
 from monitrail.operators import cohort as coh
 from monitrail.operators import pseudonyms as ps
 from monitrail.operators import admissions as adm
 from monitrail.operators import research
+from monitrail.operators.numbering import number_rows
 from monitrail.operators.signals import APERIODIC, NUMERIC, SLOW_WAVE, WAVE, label_window, time_slice, unmatched_samples
 from monitrail.plans.extraction import (
+    NUMERIC_EXPORT,
     Extraction,
-    advance_cursors,
     page_names,
     page_stats,
     registered_only,
     render_numeric_lines,
 )
+from monitrail.plans.increment import AUDIT, IncrementRun
+from monitrail.schemas import CURSORS, MANIFEST
 from monitrail.secrets import session_secret
+from monitrail.session import materialize, scratch_dir
+from monitrail.sources.files import write_line_pages
+from monitrail.sources.splits import even_splits
+from monitrail.sources.state import StateStore
 from monitrail.sources.tables import Tables, load_tables
+from monitrail.sources.textfiles import id_list_lines, write_id_list
 
 
 def _run(spark: SparkSession, root: str) -> Extraction:
     return Extraction(load_tables(spark, root), session_secret(spark, "pseudonyms"), DEFAULT)
 
 
+def _writing(spark: SparkSession, root: str, out: str | None) -> IncrementRun:
+    return IncrementRun(_run(spark, root), out or scratch_dir(spark, "job"))
+
+
 # ----- cohort ---------------------------------------------------------------------------------
 
 
@@ -81,16 +96,18 @@ def lifetime_id_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).first_seen()
 
 
-def cohort_build(spark: SparkSession, root: str) -> DataFrame:
-    """The research cohort: one collapsed identity row per selected patient."""
-    return _run(spark, root).cohort()
+def cohort_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The research cohort, one collapsed identity row per selected patient; writes the id list that lists it."""
+    cohort = _run(spark, root).cohort()
+    write_id_list(id_list_lines(cohort), f"{out or scratch_dir(spark, 'job')}/id_list")
+    return cohort
 
 
-def cohort_id_list(spark: SparkSession, root: str) -> DataFrame:
-    """The cohort as numbered id-list lines, newest first."""
-    from monitrail.sources.textfiles import id_list_lines
-
-    return id_list_lines(_run(spark, root).cohort())
+def cohort_id_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cohort as numbered id-list lines, newest first, which replace the id list file."""
+    lines = materialize(id_list_lines(_run(spark, root).cohort()), "id-list")
+    write_id_list(lines, f"{out or scratch_dir(spark, 'job')}/id_list")
+    return lines
 
 
 def consented_patients(spark: SparkSession, root: str) -> DataFrame:
@@ -128,9 +145,9 @@ def day_offset_assignment(spark: SparkSession, root: str) -> DataFrame:
     return new_rows.select("id_key", "day_offset")
 
 
-def pseudonym_registry_update(spark: SparkSession, root: str) -> DataFrame:
-    """The registry after adding this run's new identifiers."""
-    return _run(spark, root).registry_update()[1]
+def pseudonym_registry_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The registry after this run's new identifiers were written as a new version."""
+    return _writing(spark, root, out).commit_registry()
 
 
 def _registered_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -197,9 +214,9 @@ def wave_def_band_join(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def numeric_extract(spark: SparkSession, root: str) -> DataFrame:
-    """One window of labelled numeric readings for every cohort subject, pseudonymised."""
-    return _run(spark, root).export(NUMERIC)
+def numeric_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One window of labelled numeric readings for every cohort subject, pseudonymised and written by subject."""
+    return _writing(spark, root, out).export_window(NUMERIC)
 
 
 def numeric_extract_extended(spark: SparkSession, root: str) -> DataFrame:
@@ -212,9 +229,9 @@ def numeric_extract_extended(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def wave_extract(spark: SparkSession, root: str) -> DataFrame:
-    """One window of labelled waveform blocks for every cohort subject, pseudonymised."""
-    return _run(spark, root).export(WAVE)
+def wave_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One window of labelled waveform blocks for every cohort subject, pseudonymised and written by subject."""
+    return _writing(spark, root, out).export_window(WAVE)
 
 
 def numeric_first_page(spark: SparkSession, root: str) -> DataFrame:
@@ -241,11 +258,17 @@ def unmatched_numeric_samples(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_samples(t.numeric_value, t.numeric_def, NUMERIC, DEFAULT.start, DEFAULT.end, DEFAULT.slack_hours)
 
 
-def extract_csv_render(spark: SparkSession, root: str) -> DataFrame:
-    """Numeric export rows of registered subjects rendered as delivered text lines."""
+def extract_csv_render(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Numeric export rows of registered subjects as delivered text lines, written in pages with a header."""
     run = _run(spark, root)
-    rows = registered_only(run.export(NUMERIC), run.old_registry())
-    return render_numeric_lines(rows).select("subject_no", "sequence_number", "line")
+    rows = materialize(render_numeric_lines(registered_only(run.export(NUMERIC), run.old_registry())), "lines")
+    order = [F.col(c) for c in ("ts", "sequence_number", "id", "line")]
+    numbered = number_rows(rows, ["subject_no"], order, grid_index("ts", DEFAULT.window_hours))
+    page = F.floor((F.col("position") - 1) / DEFAULT.numeric_page_size)
+    lines = numbered.select(F.concat(F.lit("subj"), "subject_no").alias("subject"), page.alias("page"), "position", F.col("line").alias("value"))
+    header = F.concat_ws(";", *[quote_field(F.lit("timestamp" if c == "ts" else c)) for c in NUMERIC_EXPORT])
+    write_line_pages(lines, header, f"{out or scratch_dir(spark, 'job')}/pages")
+    return rows.select("subject_no", "sequence_number", "line")
 
 
 def wave_hex_render(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +309,6 @@ def rows_after_cursor(spark: SparkSession, root: str) -> DataFrame:
 def stored_rows_after_cursor(spark: SparkSession, root: str) -> DataFrame:
     """The same rows, read from a store of samples that is laid out by patient and time."""
     from monitrail.schemas import NUMERIC_VALUE
-    from monitrail.session import scratch_dir
     from monitrail.sources.sample_store import add_samples, stored_samples
 
     run = _run(spark, root)
@@ -320,18 +342,18 @@ def _numeric_pass(spark: SparkSession, root: str) -> tuple[Extraction, DataFrame
     return run, run.increment_rows(NUMERIC)
 
 
-def numeric_increment(spark: SparkSession, root: str) -> DataFrame:
-    """One numeric extraction pass: rows after each subject's cursor, labelled and paged."""
-    _, rows = _numeric_pass(spark, root)
+def numeric_increment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One numeric extraction pass with its writes: rows after each subject's cursor, labelled and paged."""
+    rows = _writing(spark, root, out).extract((NUMERIC,))["numeric"].rows
     return rows.select(
         "subject_no", "page_no", "ts", "sequence_number", "value", "id", "base_physio_id", "physio_id",
         "sub_physio_id", "label", "sub_label", "unit_label", "bed_label", "clinical_unit",
     )
 
 
-def wave_increment(spark: SparkSession, root: str) -> DataFrame:
-    """One waveform extraction pass: blocks after each subject's cursor, labelled and paged."""
-    rows = _run(spark, root).increment_rows(WAVE)
+def wave_increment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One waveform extraction pass with its writes: blocks after each subject's cursor, labelled and paged."""
+    rows = _writing(spark, root, out).extract((WAVE,))["wave"].rows
     return rows.select(
         "subject_no", "page_no", "ts", "sequence_number", "wave_samples", "wave_id", "label", "unit_label",
         "sample_period", "bed_label", "clinical_unit",
@@ -358,11 +380,11 @@ def page_naming(spark: SparkSession, root: str) -> DataFrame:
     return page_names(registered_only(rows, run.old_registry()), NUMERIC, DEFAULT.numeric_page_size)
 
 
-def cursor_advance(spark: SparkSession, root: str) -> DataFrame:
-    """The cursor table after one numeric and one waveform pass."""
-    run = _run(spark, root)
-    reads = {"numeric": run.increment_rows(NUMERIC), "wave": run.increment_rows(WAVE)}
-    return advance_cursors(run.tables.cursors, reads)
+def cursor_advance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cursor version that a pass over readings and waveforms saves after its pages."""
+    done = _writing(spark, root, out)
+    done.extract()
+    return done.state.snapshot("cursors", CURSORS)
 
 
 def completion_status(spark: SparkSession, root: str) -> DataFrame:
@@ -390,12 +412,9 @@ def completion_status(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_audit(spark: SparkSession, root: str) -> DataFrame:
+def run_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """What one numeric pass did per subject, with measured throughput."""
-    from monitrail.plans.increment import AUDIT, IncrementRun
-    from monitrail.session import scratch_dir
-
-    inc = IncrementRun(_run(spark, root), scratch_dir(spark, "numeric-pass"))
+    inc = _writing(spark, root, out)
     inc.numeric_pages()
     return inc.state.appended("audit", AUDIT).drop("run_id")
 
@@ -468,22 +487,20 @@ def payload_encryption(spark: SparkSession, root: str) -> DataFrame:
     return enc.select("rel_path", "plain_sha256", "round_trip")
 
 
-def manifest_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The destination manifest after one delivery pass."""
-    from monitrail.operators.delivery import refresh_manifest, sync_plan
-
-    t, routed = _routed(spark, root)
-    return refresh_manifest(sync_plan(routed, t.manifest), "run-next")
+def manifest_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The manifest version that a delivery pass saves once its files are in place."""
+    dest = out or scratch_dir(spark, "delivery")
+    encrypted_sync(spark, root, dest)
+    return StateStore(spark, dest).snapshot("manifest", MANIFEST)
 
 
-def encrypted_sync(spark: SparkSession, root: str) -> DataFrame:
+def encrypted_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One delivery pass: decisions per file, encrypted payloads and manifest written."""
     from monitrail.plans.delivery import sync_encrypted
     from monitrail.secrets import session_secret as key_for
-    from monitrail.session import scratch_dir
 
     t, _ = _routed(spark, root)
-    dest = scratch_dir(spark, "delivery")
+    dest = out or scratch_dir(spark, "delivery")
     plan = sync_encrypted(t.source_files, t.manifest, t.registry, dest, key_for(spark, "delivery-key"), "run-next")
     return plan
 
@@ -530,7 +547,6 @@ def identifier_value_variants(spark: SparkSession, root: str) -> DataFrame:
 def source_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Validated snapshot copies of the views with row counts per table."""
     from monitrail.plans.snapshot import ingest_snapshots
-    from monitrail.session import scratch_dir
 
     return ingest_snapshots(load_tables(spark, root), scratch_dir(spark, "snapshot"))
 
@@ -645,7 +661,6 @@ def delivery_completeness(spark: SparkSession, root: str) -> DataFrame:
 def resumed_passes(spark: SparkSession, root: str) -> DataFrame:
     """Three extraction passes in a row, each going on from the state that the one before saved."""
     from monitrail.plans.increment import passes_in_a_row
-    from monitrail.session import scratch_dir
 
     days = [utc(2026, 3, 1), utc(2026, 3, 15), utc(2026, 4, 1)]
     return passes_in_a_row(_run(spark, root), days, scratch_dir(spark, "resumed-passes"))
@@ -654,15 +669,18 @@ def resumed_passes(spark: SparkSession, root: str) -> DataFrame:
 def listed_extracts(spark: SparkSession, root: str, extracts=(NUMERIC, WAVE, APERIODIC, SLOW_WAVE)) -> DataFrame:
     """One extraction pass over a site's own list of extracts, each with its cursors and page size."""
     from monitrail.plans.increment import listed_extracts as listed
-    from monitrail.session import scratch_dir
 
     return listed(_run(spark, root), extracts, scratch_dir(spark, "listed-extracts"))
 
 
+def even_source_splits(spark: SparkSession, root: str, reads: int = 16) -> DataFrame:
+    """Time ranges that split the numeric samples evenly over parallel reads of a live warehouse."""
+    return even_splits(load_tables(spark, root).numeric_value, reads)
+
+
 def query_text_extracts(spark: SparkSession, root: str, extracts=None) -> DataFrame:
     """One extraction pass over extracts that a site wrote as query text; unusable texts are refused."""
     from monitrail.plans.query_extracts import BED_LOG, MISSPELT, RAW_NUMERIC, UNORDERED, run_query_extracts
-    from monitrail.session import scratch_dir
 
     listed = extracts or (RAW_NUMERIC, BED_LOG, UNORDERED, MISSPELT)
     return run_query_extracts(_run(spark, root), listed, scratch_dir(spark, "query-extracts")).drop("reason")
@@ -670,7 +688,6 @@ def query_text_extracts(spark: SparkSession, root: str, extracts=None) -> DataFr
 
 def delivered_pages_import(spark: SparkSession, root: str) -> DataFrame:
     """The rows of all extracted data pages, typed, without those that overlapping pages repeat."""
-    from monitrail.session import scratch_dir
     from monitrail.sources.pages import import_pages
 
     return import_pages(_routed(spark, root)[1], scratch_dir(spark, "page-import"))
@@ -680,7 +697,6 @@ def delivered_pages_import(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, root: str, kind) -> DataFrame:
-    from monitrail.session import scratch_dir
     from monitrail.streaming.extract_stream import StreamExtraction, run_until_caught_up
 
     ext = StreamExtraction(load_tables(spark, root), kind, scratch_dir(spark, f"{kind.extract}-stream"),
@@ -710,7 +726,6 @@ def wave_extract_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def enrolment_backfill_stream(spark: SparkSession, root: str) -> DataFrame:
     """Readings extracted while patients and metadata still arrive, read to the end."""
-    from monitrail.session import scratch_dir
     from monitrail.streaming.backfill_stream import backfill
 
     sources = {name: f"{root}/{name}.parque[t]" for name in ("numeric_value", "numeric_def", "registry")}

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monitrail.session import materialize
+
 _BUCKET = "_bucket"
 _OFFSET = "_offset"
 
@@ -45,3 +47,12 @@ def number_rows(
     if limit is not None:
         out = out.where(F.col(position) <= F.lit(limit))
     return out.drop(_BUCKET, _OFFSET)
+
+
+def number_all(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
+    """Number all rows of ``df`` from 1 in ``order``.
+
+    The rows are range-partitioned by ``order`` itself, so they spread over many tasks whatever the values are.
+    """
+    dealt = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "numbered")
+    return number_rows(dealt, [], order, F.col("_range"), position).drop("_range")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from monitrail.config import DEFAULT, Params
 from monitrail.functions.text import fold
-from monitrail.functions.timefn import MICROS_PER_DAY, shift_days
-from monitrail.operators.numbering import number_rows
+from monitrail.functions.timefn import shift_days
+from monitrail.operators.numbering import number_all
 from monitrail.schemas import REGISTRY
 
 
@@ -45,18 +45,12 @@ def lookup_pseudonyms(candidates: DataFrame, registry: DataFrame) -> DataFrame:
 def assign_subject_numbers(lookup: DataFrame, registry: DataFrame) -> DataFrame:
     """Number new identifiers after the registry's highest number, newest cohort time first.
 
-    Ties go by ``id_key``. Numbering is distributed (see ``number_rows``); the highest number is
-    a scalar subquery, so no driver round trip is needed.
+    Ties go by ``id_key``. Numbering is distributed (see ``number_all``), also when all new identifiers are
+    of one day; the highest number is a scalar subquery, so no driver round trip is needed.
     """
     top = registry.select(F.coalesce(F.max("subject_no"), F.lit(0)).cast("long")).scalar()
     new = lookup.where(F.col("is_new")).select("id_key", "lifetime_id", "latest_cohort_ts")
-    day_desc = -F.floor(F.unix_micros("latest_cohort_ts") / F.lit(MICROS_PER_DAY))
-    numbered = number_rows(
-        new,
-        by=[],
-        order=[F.col("latest_cohort_ts").desc(), F.col("id_key").asc()],
-        bucket=day_desc,
-    )
+    numbered = number_all(new, [F.col("latest_cohort_ts").desc(), F.col("id_key").asc()])
     return numbered.withColumn("subject_no", top + F.col("position")).drop("position")
 
 

@@ -171,15 +171,19 @@ def label_grid(
     window_hours: int,
     slack_hours: int,
     def_fields: tuple[str, ...] | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Samples paired with every metadata version in the band of the sample's own grid window."""
+    """Samples paired with every metadata version in the band of the sample's own grid window.
+
+    With ``how="left"`` a sample without any is kept once, with a null ``id``.
+    """
     fields = def_fields or kind.def_fields
     gdefs = grid_band_defs(defs, window_hours, slack_hours, fields)
     with_idx = samples.withColumn("window_idx", grid_index("ts", window_hours))
     joined = with_idx.join(
         gdefs,
         (with_idx[kind.signal_col] == gdefs["id"]) & (with_idx["window_idx"] == gdefs["window_idx"]),
-        "inner",
+        how,
     )
     return joined.drop(gdefs["window_idx"])
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monitrail.config import DEFAULT, Params
 from monitrail.functions.keys import key_greater, key_not_greater
 from monitrail.functions.render import delimited_line, page_stamp
-from monitrail.functions.timefn import grid_index, shift_days, ts_lit
+from monitrail.functions.timefn import MICROS_PER_HOUR, grid_index, shift_days, ts_lit
 from monitrail.operators import admissions as adm
 from monitrail.operators import cohort as coh
 from monitrail.operators import pseudonyms as ps
@@ -27,9 +27,11 @@ from monitrail.operators.signals import (
     NUMERIC_EXTENDED_FIELDS,
     WAVE,
     SignalKind,
+    band_defs,
     label_grid,
     label_window,
     page_order,
+    time_slice,
 )
 from monitrail.schemas import NUMERIC_VALUE, REGISTRY, WAVE_SAMPLE
 from monitrail.secrets import Secret
@@ -152,9 +154,13 @@ class Extraction:
     # ----- one-window exports -----------------------------------------------------------------
 
     def _subject_samples(self, kind: SignalKind, subjects: DataFrame) -> DataFrame:
+        """Samples with their subject; ``subjects`` may name the ``last_window`` that is wanted of each."""
         samples = getattr(self.tables, kind.samples)
-        subj = subjects.select("patient_id", "subject_no", "day_offset", "bed_label", "clinical_unit")
-        return samples.join(subj, "patient_id", "inner")
+        subj = subjects.select("patient_id", "subject_no", "day_offset", "bed_label", "clinical_unit", *[c for c in subjects.columns if c == "last_window"])
+        joined = samples.join(subj, "patient_id", "inner")
+        if "last_window" in subj.columns:
+            joined = joined.where(grid_index("ts", self.params.window_hours) <= F.col("last_window")).drop("last_window")
+        return joined
 
     def window_rows(
         self,
@@ -183,9 +189,19 @@ class Extraction:
         return rows.select("subject_no", *export_columns(kind, extended))
 
     def first_page(self, kind: SignalKind) -> DataFrame:
-        """Each subject's earliest ``page_size`` labelled rows from ``start`` (no upper bound)."""
+        """Each subject's earliest ``page_size`` labelled rows from ``start`` (no upper bound).
+
+        Only samples up to the window in which a subject's page fills are read with their payload and labelled.
+        """
         p = self.params
-        rows = self.window_rows(kind, end=None)
+        filled = materialize(self._windows_of_first_page(kind), "first-page-windows")
+        end = filled.agg(F.max("last_window")).first()[0]
+        if end is not None:
+            upper = F.timestamp_micros(F.lit((end + 1) * p.window_hours * MICROS_PER_HOUR))
+            near = getattr(self.tables, kind.samples).where(F.col("ts") < upper)
+            rows = self._with_samples(kind, near).window_rows(kind, end=None, subjects=self.subjects().join(filled, "subject_no"))
+        else:
+            rows = self.window_rows(kind, end=None)
         return number_rows(
             rows,
             by=["subject_no"],
@@ -194,6 +210,22 @@ class Extraction:
             limit=kind.page_size(p),
         )
 
+    def _windows_of_first_page(self, kind: SignalKind) -> DataFrame:
+        """Per subject the grid window in which its first page is full, or its last one: ``subject_no, last_window``.
+
+        A window's labelled rows are counted without the join that makes them: the samples of each
+        signal times the metadata versions in the band.
+        """
+        p = self.params
+        defs = band_defs(kind.definitions(self.tables), p.start, None, p.slack_hours)
+        versions = defs.groupBy(F.col("id").alias(kind.signal_col)).agg(F.count(F.lit(1)).alias("_versions"))
+        samples = time_slice(getattr(self.tables, kind.samples), p.start, None).join(self.subjects().select("patient_id", "subject_no"), "patient_id")
+        counted = samples.groupBy("subject_no", kind.signal_col, grid_index("ts", p.window_hours).alias("last_window")).agg(F.count(F.lit(1)).alias("_samples"))
+        rows = counted.join(versions, kind.signal_col).groupBy("subject_no", "last_window").agg(F.sum(F.col("_samples") * F.col("_versions")).alias("_rows"))
+        earlier = Window.partitionBy("subject_no").orderBy("last_window").rowsBetween(Window.unboundedPreceding, -1)
+        reached = rows.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).where(F.col("_before") < kind.page_size(p))
+        return reached.groupBy("subject_no").agg(F.max("last_window").alias("last_window"))
+
     # ----- incremental passes -----------------------------------------------------------------
 
     def resolve_cursors(self, subjects: DataFrame, extracts=EXTRACTS) -> DataFrame:
@@ -282,10 +314,12 @@ class Extraction:
         pend = ext.pending(kind, subjects, as_of)
         # Staged once: numbering reads the rows twice (bucket counts, then positions), and the
         # sample scan and band join should run only once per pass.
-        labelled = materialize(
-            label_grid(pend, kind.definitions(self.tables), kind, p.window_hours, p.slack_hours),
+        staged = materialize(
+            label_grid(pend, kind.definitions(self.tables), kind, p.window_hours, p.slack_hours, how="left"),
             f"{kind.extract}-labelled",
         )
+        self._memo[f"unmatched-{kind.extract}"] = staged.where("id IS NULL").groupBy("subject_no").agg(F.count(F.lit(1)).alias("unmatched"))
+        labelled = staged.where("id IS NOT NULL")
         size = kind.page_size(p)
         paged = number_rows(labelled, by=["subject_no"], order=page_order(kind), bucket=F.col("window_idx"))
         return (
@@ -299,22 +333,9 @@ class Extraction:
         other._memo.update(self._memo)
         return other
 
-    def unmatched_pending(self, kind: SignalKind, subjects: DataFrame, as_of: datetime | None = None) -> DataFrame:
-        """Per subject: pending samples with no metadata version in their grid window's band."""
-        from monitrail.operators.signals import grid_band_defs
-
-        p = self.params
-        pend = self.pending(kind, subjects, as_of).withColumn("window_idx", grid_index("ts", p.window_hours))
-        keys = (
-            grid_band_defs(kind.definitions(self.tables), p.window_hours, p.slack_hours, ())
-            .select(F.col("id").alias(kind.signal_col), "window_idx")
-            .distinct()
-            .withColumn("_has_def", F.lit(True))
-        )
-        flagged = pend.join(keys, [kind.signal_col, "window_idx"], "left")
-        return flagged.groupBy("subject_no").agg(
-            F.count(F.when(F.col("_has_def").isNull(), F.lit(1))).alias("unmatched")
-        )
+    def unmatched(self, kind: SignalKind) -> DataFrame:
+        """Per subject: samples of the pass just computed with no metadata version in their grid window's band."""
+        return self._memo[f"unmatched-{kind.extract}"]
 
 
 def _order_on_real(kind: SignalKind) -> list[Column]:

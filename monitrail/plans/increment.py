@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monitrail.functions.render import field_text, kb_per_sec
-from monitrail.functions.timefn import ts_lit
+from monitrail.functions.timefn import ts_lit, utc_day
 from monitrail.operators.signals import NUMERIC, WAVE, SignalKind
 from monitrail.plans.extraction import (
     Extraction,
@@ -125,6 +125,14 @@ class IncrementRun:
             self._subjects = self.run.subjects(self.commit_registry())
         return self._subjects
 
+    def export_window(self, kind: SignalKind) -> DataFrame:
+        """Write the rows of the site's export window by subject, after the registry, and read them back."""
+        rows = self.run.export(kind, subjects=self.subjects())
+        path = f"{self.delivery}/window/run_id={self.run_id}/extract={kind.extract}"
+        # Dealt by day too, so that a subject with a large share of the rows is written by several tasks.
+        rows.repartition("subject_no", utc_day("ts")).write.partitionBy("subject_no").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
     def stage_rows(self, kind: SignalKind) -> DataFrame:
         """Compute the pass rows once and keep them as a table; later steps read that table."""
         rows = self.run.increment_rows(kind, self.subjects())
@@ -221,7 +229,7 @@ def audit_rows(run: Extraction, result: PassResult, kind: SignalKind, elapsed: f
             F.sum(F.octet_length("line")).alias("bytes"),
         )
     )
-    unmatched = run.unmatched_pending(kind, result.subjects)
+    unmatched = run.unmatched(kind)
     subjects = result.subjects.select("subject_no", "is_new").dropDuplicates(["subject_no"])
     joined = subjects.join(per_subject, "subject_no", "left").join(unmatched, "subject_no", "left")
     zero = F.lit(0).cast("long")

@@ -26,6 +26,7 @@ from monitrail.operators.numbering import number_rows
 from monitrail.plans.extraction import Extraction, advance_cursors, page_names
 from monitrail.plans.increment import IncrementRun
 from monitrail.schemas import CURSORS, SCHEMAS
+from monitrail.sources.files import write_line_pages
 from monitrail.sources.state import StateStore
 from monitrail.sources.tables import Tables
 
@@ -114,13 +115,9 @@ def write_query_pages(rows: DataFrame, extract: QueryExtract, path: str, window_
     lines = paged.select("subject_no", "page_no", "position", delimited_line(written).alias("value"))
     names = page_names(paged, extract, extract.rows_per_page)
     header = F.concat_ws(";", *[quote_field(F.lit(f.name)) for f in fields])
-    heads = names.select("subject_no", "page_no", F.lit(0).cast("long").alias("position"), header.alias("value"))
     page = F.regexp_replace(F.element_at(F.split("file_name", "/"), -1), r"\.csv$", "")
-    named = lines.unionByName(heads).join(names, ["subject_no", "page_no"]).select(
-        F.concat(F.lit("subj"), "subject_no").alias("subject"), page.alias("page"), "position", "value"
-    )
-    whole = named.repartition("subject", "page").sortWithinPartitions("subject", "page", "position").select("subject", "page", "value")
-    whole.write.mode("overwrite").partitionBy("subject", "page").option("lineSep", "\r\n").text(path)
+    named = lines.join(names, ["subject_no", "page_no"]).select(F.concat(F.lit("subj"), "subject_no").alias("subject"), page.alias("page"), "position", "value")
+    write_line_pages(named, header, path)
 
 
 def run_query_extracts(run: Extraction, extracts: tuple[QueryExtract, ...], root: str) -> DataFrame:

@@ -733,6 +733,39 @@ SELECT e.extract, e.accepted, CASE WHEN e.accepted THEN count(n) END AS subjects
 FROM (VALUES ('raw_numeric', true), ('bed_log', true), ('unordered', false), ('misspelt', false)) e(extract, accepted)
 LEFT JOIN counted USING (extract) GROUP BY e.extract, e.accepted"""
 
+# The exports of one window for subjects whose day offset is registered; new ones get a secret offset.
+_WINDOW_EXPORT = """
+FROM candidates c JOIN registry r ON r.id_key = c.id_key JOIN pick p ON p.id_key = r.id_key
+JOIN {samples} v ON v.patient_id = p.patient_id AND v.ts >= {start} AND v.ts < {end}
+JOIN {defs} d ON d.id = v.{signal} AND d.ts >= {start} - INTERVAL 2 HOUR AND d.ts < {end} + INTERVAL 2 HOUR"""
+REGISTERED_NUMERIC_EXTRACT = f"""
+WITH {_COHORT}, {_ADMITTED.strip()}
+SELECT r.subject_no, v.ts + to_days(r.day_offset) AS ts, v.sequence_number, v.value, d.id, d.base_physio_id, d.physio_id, d.sub_physio_id,
+       d.label, d.sub_label, d.unit_label, p.bed_label, p.clinical_unit
+{_WINDOW_EXPORT.format(samples="numeric_value", defs="numeric_def", signal="numeric_id", start=_START, end=_END)}"""
+REGISTERED_WAVE_EXTRACT = f"""
+WITH {_COHORT}, {_ADMITTED.strip()}
+SELECT r.subject_no, v.ts + to_days(r.day_offset) AS ts, v.sequence_number, v.wave_samples, v.wave_id, d.* EXCLUDE (id, ts), p.bed_label, p.clinical_unit
+{_WINDOW_EXPORT.format(samples="wave_sample", defs="wave_def", signal="wave_id", start=_START, end=_END)}"""
+
+# What a numeric pass records per subject, without the size and speed of the written text.
+PASS_RECORD = f"""
+WITH {_COHORT}, {_ADMITTED.strip()},{_PASS_SUBJECTS},{_NUMERIC_PASS},
+pend AS (
+  SELECT st.subject_no, count(*) FILTER (NOT EXISTS (
+    SELECT 1 FROM numeric_def d WHERE d.id = v.numeric_id
+     AND epoch_us(d.ts) >= (epoch_us(v.ts) // 14400000000) * 14400000000 - 7200000000
+     AND epoch_us(d.ts) < (epoch_us(v.ts) // 14400000000) * 14400000000 + 21600000000)) AS unmatched
+  FROM starts_numeric st JOIN numeric_value v ON v.patient_id = st.patient_id
+  WHERE v.ts < {_AS_OF}
+    AND CASE WHEN st.from_cursor THEN (v.ts, v.sequence_number, v.numeric_id) > (st.start_ts, st.start_seq, st.start_signal) ELSE v.ts >= st.start_ts END
+  GROUP BY st.subject_no
+),
+done AS (SELECT subject_no, count(*) AS n FROM labelled_numeric GROUP BY subject_no)
+SELECT DISTINCT s.subject_no, CASE WHEN s.id_key IN (SELECT id_key FROM registry) THEN 'Known' ELSE 'New' END AS status,
+       (coalesce(d.n, 0) + 49999) // 50000 AS pages, coalesce(d.n, 0) AS rows, coalesce(p.unmatched, 0) AS unmatched
+FROM subj s LEFT JOIN done d USING (subject_no) LEFT JOIN pend p USING (subject_no)"""
+
 BY_QUERY = {
     "query_text_extracts": QUERY_TEXT_EXTRACTS,
     "stored_rows_after_cursor": ROWS_AFTER_CURSOR,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Marker that separates a listed path from the extraction root.
@@ -67,3 +67,14 @@ def write_extract_pages(
         .partitionBy(*partition_by)
         .csv(path)
     )
+
+
+def write_line_pages(lines: DataFrame, header: Column, path: str) -> None:
+    """Write text lines as one file per subject and page, ``header`` first.
+
+    ``lines`` has ``subject, page, position`` (from 1) and ``value``.
+    """
+    heads = lines.select("subject", "page").distinct().select("subject", "page", F.lit(0).cast("long").alias("position"), header.alias("value"))
+    whole = lines.select("subject", "page", F.col("position").cast("long"), "value").unionByName(heads)
+    whole = whole.repartition("subject", "page").sortWithinPartitions("subject", "page", "position").select("subject", "page", "value")
+    whole.write.mode("overwrite").partitionBy("subject", "page").option("lineSep", "\r\n").text(path)

@@ -32,13 +32,18 @@ def read_jdbc(
     lower_bound: int | str | None = None,
     upper_bound: int | str | None = None,
     num_partitions: int = 8,
+    predicates: list[str] | None = None,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """One warehouse view read over JDBC, split into ``num_partitions`` range queries.
 
-    ``num_partitions`` also caps the number of concurrent queries against the live source.
+    With ``predicates`` each condition is one query instead, such as the even time ranges of
+    ``sources.splits.split_predicates``. ``num_partitions`` also caps the number of concurrent queries against the live source.
     Credentials go in ``properties`` and never in the URL, so they stay out of plans.
     """
+    if predicates:
+        df = spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     if partition_column is not None:
         reader = (
