@@ -730,3 +730,14 @@ def enrolment_backfill_stream(spark: SparkSession, root: str) -> DataFrame:
 
     sources = {name: f"{root}/{name}.parque[t]" for name in ("numeric_value", "numeric_def", "registry")}
     return backfill(_run(spark, root), sources, scratch_dir(spark, "backfill-stream"))
+
+
+def late_metadata_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Readings extracted by a stream that waits for late metadata in state that expires, read to the end."""
+    from monitrail.streaming.late_labels import late_labels
+
+    sources = {name: f"{root}/{name}.parque[t]" for name in ("numeric_value", "numeric_def")}
+    rows = late_labels(_run(spark, root), NUMERIC, sources, scratch_dir(spark, "late-metadata-stream"))
+    return rows.select(
+        "subject_no", "ts", "sequence_number", "value", "id", "label", "sub_label", "unit_label", "bed_label", "clinical_unit"
+    )

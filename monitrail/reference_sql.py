@@ -771,6 +771,7 @@ BY_QUERY = {
     "stored_rows_after_cursor": ROWS_AFTER_CURSOR,
     "listed_extracts": LISTED_EXTRACTS,
     "enrolment_backfill_stream": ENROLMENT_BACKFILL,
+    "late_metadata_stream": ENROLMENT_BACKFILL,
     "delivered_pages_import": DELIVERED_PAGES,
     "patient_stays": PATIENT_STAYS,
     "approved_hourly_vitals": APPROVED_HOURLY_VITALS,

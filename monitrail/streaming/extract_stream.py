@@ -204,10 +204,14 @@ class StreamExtraction:
         except AnalysisException:
             return None
 
-    def output(self) -> DataFrame | None:
-        """All delivered rows so far (without the batch id); None before the first batch."""
+    def output(self) -> DataFrame:
+        """All delivered rows so far, without the batch id; an empty table before the first batch."""
         df = self._read_or_none(self.rows_path)
-        return None if df is None else df.drop("batch_id")
+        if df is None:
+            none = self.spark.createDataFrame([], sample_schema(self.kind))
+            rows = Extraction(self.tables, self.secret, self.params).increment_rows(self.kind, samples=none)
+            return rows.drop("page_no", "position", "window_idx")
+        return df.drop("batch_id")
 
 
 def run_until_caught_up(extraction: StreamExtraction, source: str, **kw) -> DataFrame:
