@@ -391,15 +391,8 @@ def completion_status(spark: SparkSession, root: str) -> DataFrame:
     """Per registry subject and extract: rows read in this pass and why the pass stopped."""
     run = _run(spark, root)
     resolved = run.resolve_cursors(run.old_registry().select("subject_no", "id_key"))
-    counts = None
-    for kind in (NUMERIC, WAVE):
-        c = (
-            run.increment_rows(kind)
-            .groupBy("subject_no")
-            .agg(F.count(F.lit(1)).alias("rows_read"))
-            .withColumn("extract", F.lit(kind.extract))
-        )
-        counts = c if counts is None else counts.unionByName(c)
+    read = [run.count_pending(kind).withColumn("extract", F.lit(kind.extract)) for kind in (NUMERIC, WAVE)]
+    counts = read[0].unionByName(read[1])
     joined = resolved.join(counts, ["subject_no", "extract"], "left")
     rows_read = F.coalesce(F.col("rows_read"), F.lit(0)).cast("long")
     reason = (
@@ -634,6 +627,18 @@ def approved_hourly_vitals(spark: SparkSession, root: str) -> DataFrame:
     return research.hourly_vitals(run.tables.numeric_value, run.tables.numeric_def, subjects)
 
 
+def limit_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes in which a registered subject's vital sign stayed outside its alarm limits."""
+    run = _run(spark, root)
+    return research.limit_episodes(run.tables.numeric_value, run.tables.numeric_def, run.registered_subjects())
+
+
+def withdrawn_approval_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Everything still held about registered subjects without ethical approval."""
+    t, routed = _routed(spark, root)
+    return research.holdings_without_approval(t.registry, t.allowlist, t.cursors, routed, t.manifest)
+
+
 def wave_signal_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per registered subject and waveform label: blocks, samples and their time range."""
     run = _run(spark, root)

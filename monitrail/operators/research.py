@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monitrail.functions.text import fold
 from monitrail.functions.timefn import grid_start, hours_between, shift_days
-from monitrail.operators.reports import as_of_label
+from monitrail.operators.reports import as_of_label, limit_intervals
 
 ADMITTED, DISCHARGED = 1, 2
 
@@ -122,3 +122,59 @@ def open_pages(routed: DataFrame, manifest: DataFrame) -> DataFrame:
         F.count_if(outdated).alias("outdated"),
         F.sum(F.when(missing | outdated, F.col("length")).otherwise(0)).alias("open_bytes"),
     )
+
+
+def limit_episodes(samples: DataFrame, defs: DataFrame, subjects: DataFrame, max_gap_hours: int = 4) -> DataFrame:
+    """Stretches of time in which a subject's signal stayed below or above its alarm limits.
+
+    An episode is a longest run of instants that are all ``low`` (or all ``high``), none more than
+    ``max_gap_hours`` after the one before. Columns: ``subject_no, numeric_id, kind, start_ts, end_ts`` (shifted),
+    ``instants`` and ``extreme``, the farthest reading. Readings without limits in force are left out, a null
+    or NaN limit is never passed, and repeated readings change nothing. ``subjects`` is as in ``hourly_vitals``.
+    """
+    limits = limit_intervals(defs).where("agreed")
+    mine = samples.where("value IS NOT NULL AND NOT isnan(value)").join(subjects.select("patient_id", "subject_no", "day_offset"), "patient_id")
+    in_force = (mine["numeric_id"] == limits["id"]) & (mine["ts"] >= limits["valid_from"]) & (mine["ts"] < limits["valid_to"])
+    passed = {
+        "low": (F.col("value") < F.col("lower_limit")) & ~F.isnan("lower_limit"),
+        "high": (F.col("value") > F.col("upper_limit")) & ~F.isnan("upper_limit"),
+    }
+    signal = ["subject_no", "numeric_id"]
+    instants = mine.join(limits, in_force).groupBy(*signal, "day_offset", "ts").agg(
+        *[F.max(F.coalesce(out, F.lit(False))).alias(kind) for kind, out in passed.items()], F.min("value").alias("low_value"), F.max("value").alias("high_value")
+    )
+    in_time = Window.partitionBy(*signal).orderBy("ts")
+    near = F.coalesce(hours_between("ts", F.lag("ts").over(in_time)) <= max_gap_hours, F.lit(False))
+    for kind in passed:
+        goes_on = near & F.coalesce(F.lag(kind).over(in_time), F.lit(False))
+        instants = instants.withColumn(f"_{kind}_starts", (F.col(kind) & ~goes_on).cast("int"))
+    for kind in passed:
+        instants = instants.withColumn(f"_{kind}_run", F.sum(f"_{kind}_starts").over(in_time))
+    both = [F.struct(F.lit(k).alias("kind"), F.col(k).alias("out"), F.col(f"_{k}_run").alias("run"), F.col(f"{k}_value").alias("value")) for k in passed]
+    out = instants.select(*signal, "day_offset", "ts", F.explode(F.array(*both)).alias("e")).where("e.out").select(*signal, "day_offset", "ts", "e.*")
+    extreme = F.when(F.first("kind") == "low", F.min("value")).otherwise(F.max("value"))
+    return out.groupBy(*signal, "kind", "run").agg(
+        shift_days(F.min("ts"), F.first("day_offset")).alias("start_ts"),
+        shift_days(F.max("ts"), F.first("day_offset")).alias("end_ts"),
+        F.count(F.lit(1)).alias("instants"),
+        extreme.alias("extreme"),
+    ).drop("run")
+
+
+def holdings_without_approval(registry: DataFrame, allowlist: DataFrame, cursors: DataFrame, routed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """What is still held about registered subjects who are not on the approval list: ``subject_no, kind, item, bytes``.
+
+    A ``registry`` row and ``cursor`` rows, and the files of the subject's folder at the ``source`` and as
+    ``delivered``. It is a list to erase by; nothing is erased here.
+    """
+    approved = allowlist.where("lifetime_id IS NOT NULL").select(fold("lifetime_id").alias("id_key"))
+    gone = registry.join(approved, "id_key", "left_anti").select("subject_no")
+    subject = F.regexp_extract("rel_path", "^subj(0|[1-9][0-9]*)/", 1).try_cast("long")
+    none = F.lit(None).cast("long")
+    held = (
+        gone.select("subject_no", F.lit("registry").alias("kind"), F.col("subject_no").cast("string").alias("item"), none.alias("bytes"))
+        .unionByName(cursors.select("subject_no", F.lit("cursor").alias("kind"), F.col("extract").alias("item"), none.alias("bytes")).distinct())
+        .unionByName(routed.select(subject.alias("subject_no"), F.lit("source").alias("kind"), F.col("rel_path").alias("item"), F.col("length").alias("bytes")))
+        .unionByName(manifest.select(subject.alias("subject_no"), F.lit("delivered").alias("kind"), F.col("rel_path").alias("item"), F.col("size").alias("bytes")))
+    )
+    return held.join(gone, "subject_no", "left_semi")

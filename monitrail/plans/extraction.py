@@ -328,6 +328,12 @@ class Extraction:
             .withColumn("ts", shift_days("ts", "day_offset"))
         )
 
+    def count_pending(self, kind: SignalKind) -> DataFrame:
+        """Rows that a pass would read, per subject: ``subject_no, rows_read``. Neither payload nor labels are touched."""
+        p = self.params
+        labelled = label_grid(self.pending(kind, self.subjects()), kind.definitions(self.tables), kind, p.window_hours, p.slack_hours)
+        return labelled.groupBy("subject_no").agg(F.count(F.lit(1)).alias("rows_read"))
+
     def _with_samples(self, kind: SignalKind, samples: DataFrame) -> "Extraction":
         other = Extraction(self.tables.with_(**{kind.samples: samples}), self.secret, self.params, self.registry)
         other._memo.update(self._memo)

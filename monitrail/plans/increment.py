@@ -14,7 +14,8 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +81,7 @@ class IncrementRun:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     _registry: DataFrame | None = None
     _subjects: DataFrame | None = None
+    _pass_no: int | None = None
 
     def __post_init__(self) -> None:
         tables = self.run.tables
@@ -140,8 +142,21 @@ class IncrementRun:
         rows.drop("window_idx").write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    @property
+    def pass_no(self) -> int:
+        """Number of the pass: the version under which it will save its cursors.
+
+        A pass that breaks off saves none, so the next one has the same number and rewrites the same pages.
+        """
+        if self._pass_no is None:
+            self._pass_no = self.state.next_version("cursors", CURSORS)
+        return self._pass_no
+
     def write_pages(self, kind: SignalKind, rows: DataFrame) -> None:
-        """Delivered CSV pages, one folder per subject and page, header first in each file."""
+        """Delivered CSV pages, one folder per subject and page, header first in each file.
+
+        Readers that use ``finished_pages`` see them once the pass has saved its cursors.
+        """
         size = kind.page_size(self.run.params)
         names = page_names(rows, kind, size)
         cols = export_columns(kind)
@@ -152,12 +167,12 @@ class IncrementRun:
             "position",
             *[field_text(c, rows.schema[c].dataType).alias(h) for c, h in zip(cols, header)],
         )
-        write_extract_pages(rendered, f"{self.delivery}/{kind.tag}", header, order_by=("position",))
+        write_extract_pages(rendered, f"{self.delivery}/{kind.tag}/pass_no={self.pass_no}", header, order_by=("position",))
 
     def write_cursors(self, reads: dict[str, DataFrame]) -> None:
         old = self.run.tables.cursors
         new = advance_cursors(old, reads)
-        self.state.write_version("cursors", new, self.state.next_version("cursors", CURSORS))
+        self.state.write_version("cursors", new, self.pass_no)
 
     def extract(self, kinds=(NUMERIC, WAVE)) -> dict[str, PassResult]:
         """Run the pass for the given extracts; returns what each read and wrote.
@@ -184,6 +199,21 @@ class IncrementRun:
         return self.extract((NUMERIC,))["numeric"]
 
 
+def finished_pages(spark: SparkSession, root: str, kind: SignalKind) -> DataFrame | None:
+    """The delivered rows of an extract as text, with ``pass_no, subject, page``; None if there are none.
+
+    Pages of a pass that is still running or broke off are left out, so a reader sees all pages of a pass or none.
+    """
+    last = StateStore(spark, f"{root.rstrip('/')}/state").latest_version("cursors", CURSORS)
+    if last is None:
+        return None
+    try:
+        pages = spark.read.option("header", True).option("sep", ";").option("escape", '"').csv(f"{root.rstrip('/')}/delivery/{kind.tag}")
+    except AnalysisException:
+        return None
+    return pages.where(F.col("pass_no") <= last)
+
+
 def rows_read(results: dict[str, PassResult]) -> DataFrame:
     """Per subject and extract that read rows in a pass: how many, and their first and last real time."""
     read = [

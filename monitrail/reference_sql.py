@@ -766,7 +766,42 @@ SELECT DISTINCT s.subject_no, CASE WHEN s.id_key IN (SELECT id_key FROM registry
        (coalesce(d.n, 0) + 49999) // 50000 AS pages, coalesce(d.n, 0) AS rows, coalesce(p.unmatched, 0) AS unmatched
 FROM subj s LEFT JOIN done d USING (subject_no) LEFT JOIN pend p USING (subject_no)"""
 
+# Runs of instants outside the limits in force: an instant belongs to the run that began last before it.
+LIMIT_EPISODES = f"""
+WITH {_ADMITTED.strip()},
+lim AS (
+  SELECT id, ts, min(lower_limit) AS lo, min(upper_limit) AS hi FROM numeric_def
+  GROUP BY id, ts HAVING count(DISTINCT (lower_limit, upper_limit)) = 1
+),
+read AS (
+  SELECT r.subject_no, r.day_offset, n.numeric_id, n.ts, n.value, l.lo, l.hi
+  FROM registry r JOIN pick p ON p.id_key = r.id_key JOIN numeric_value n ON n.patient_id = p.patient_id
+  JOIN lim l ON l.id = n.numeric_id AND l.ts = (SELECT max(d.ts) FROM numeric_def d WHERE d.id = n.numeric_id AND d.ts <= n.ts)
+  WHERE n.value IS NOT NULL AND NOT isnan(n.value)
+),
+inst AS (
+  SELECT subject_no, day_offset, numeric_id, ts, 'low' AS kind, coalesce(bool_or(value < lo AND NOT isnan(lo)), false) AS outside, min(value) AS extreme FROM read GROUP BY ALL
+  UNION ALL
+  SELECT subject_no, day_offset, numeric_id, ts, 'high', coalesce(bool_or(value > hi AND NOT isnan(hi)), false), max(value) FROM read GROUP BY ALL
+),
+prior AS (SELECT *, lag(ts) OVER w AS t, lag(outside) OVER w AS o FROM inst WINDOW w AS (PARTITION BY subject_no, numeric_id, kind ORDER BY ts)),
+begun AS (SELECT * FROM prior WHERE outside AND NOT coalesce(o AND ts <= t + INTERVAL 4 HOUR, false))
+SELECT i.subject_no, i.numeric_id, i.kind, b.ts + to_days(i.day_offset) AS start_ts, max(i.ts) + to_days(i.day_offset) AS end_ts,
+       count(*) AS instants, CASE WHEN i.kind = 'low' THEN min(i.extreme) ELSE max(i.extreme) END AS extreme
+FROM inst i ASOF JOIN begun b ON b.subject_no = i.subject_no AND b.numeric_id = i.numeric_id AND b.kind = i.kind AND i.ts >= b.ts
+WHERE i.outside GROUP BY i.subject_no, i.numeric_id, i.kind, b.ts, i.day_offset"""
+
+WITHDRAWN_APPROVAL_HOLDINGS = f"""
+WITH {_ROUTED},
+gone AS (SELECT subject_no FROM registry WHERE NOT EXISTS (SELECT 1 FROM allowlist a WHERE lower(rtrim(a.lifetime_id)) = id_key))
+SELECT subject_no, 'registry' AS kind, CAST(subject_no AS VARCHAR) AS item, NULL::BIGINT AS bytes FROM gone
+UNION ALL SELECT DISTINCT subject_no, 'cursor', extract, NULL::BIGINT FROM cursors JOIN gone USING (subject_no)
+UNION ALL SELECT subject_no, 'source', rel_path, length FROM routed JOIN gone ON starts_with(rel_path, 'subj' || subject_no || '/')
+UNION ALL SELECT subject_no, 'delivered', rel_path, size FROM manifest JOIN gone ON starts_with(rel_path, 'subj' || subject_no || '/')"""
+
 BY_QUERY = {
+    "limit_episodes": LIMIT_EPISODES,
+    "withdrawn_approval_holdings": WITHDRAWN_APPROVAL_HOLDINGS,
     "query_text_extracts": QUERY_TEXT_EXTRACTS,
     "stored_rows_after_cursor": ROWS_AFTER_CURSOR,
     "listed_extracts": LISTED_EXTRACTS,

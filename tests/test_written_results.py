@@ -17,6 +17,7 @@ from monitrail.config import DEFAULT
 from monitrail.operators.numbering import number_all
 from monitrail.operators.signals import NUMERIC, WAVE
 from monitrail.plans.extraction import Extraction, _order_on_real
+from monitrail.plans.increment import IncrementRun, finished_pages
 from monitrail.schemas import CURSORS, MANIFEST, REGISTRY
 from monitrail.secrets import Secret
 from monitrail.sources.splits import even_splits, split_predicates
@@ -48,7 +49,7 @@ def test_passes_leave_pages_cursors_and_records(spark, data_dir, tmp_out):
     record = jobs.run_audit(spark, root, tmp_out).select("subject_no", "status", "pages", "rows", "unmatched")
     ok, message = compare(record, root, reference_sql.PASS_RECORD)
     assert ok, message
-    assert glob.glob(f"{tmp_out}/delivery/LF/subject=*/page=*/*.csv")
+    assert glob.glob(f"{tmp_out}/delivery/LF/pass_no=0/subject=*/page=*/*.csv")
     # The next call in the same folder goes on from the saved cursors and finds nothing new.
     assert jobs.numeric_increment(spark, root, tmp_out).isEmpty()
     saved = StateStore(spark, f"{tmp_out}/state").snapshot("cursors", CURSORS)
@@ -56,6 +57,20 @@ def test_passes_leave_pages_cursors_and_records(spark, data_dir, tmp_out):
     assert ahead.isEmpty() and not saved.isEmpty()
 
 
+def test_readers_see_all_pages_of_a_pass_or_none(spark, data_dir, tmp_out, monkeypatch):
+    run = Extraction(load_tables(spark, os.path.join(data_dir, "sf0.001")), Secret(spark, b"made-up test secret"), DEFAULT)
+    with monkeypatch.context() as fault:
+        # A made-up fault between the pages and the cursors.
+        fault.setattr(IncrementRun, "write_cursors", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            IncrementRun(run, tmp_out).numeric_pages()
+    pages = set(glob.glob(f"{tmp_out}/delivery/LF/pass_no=0/subject=*/page=*"))
+    assert pages and finished_pages(spark, tmp_out, NUMERIC) is None
+    read = IncrementRun(run, tmp_out).numeric_pages().rows.count()
+    assert set(glob.glob(f"{tmp_out}/delivery/LF/pass_no=*/subject=*/page=*")) == pages
+    assert finished_pages(spark, tmp_out, NUMERIC).count() == read
+
+
 def test_id_list_registry_and_manifest_are_written(spark, data_dir, tmp_out):
     root = os.path.join(data_dir, "sf0.001")
     wanted = [r["value"] for r in jobs.cohort_build(spark, root, f"{tmp_out}/a").orderBy(F.desc("cohort_ts"), "patient_id").collect()]
