@@ -45,6 +45,29 @@ def test_main_text_leaves_out_what_a_template_repeats(spark):
     assert got == want | {i: "Read us every day\nStory 1\nAll rights reserved" for i in range(40, 45)}
 
 
+def test_main_text_keeps_whole_articles(spark):
+    # Made-up recipe pages. Their headings are the same on every page, and some class names contain the name of a side part.
+    recipe = "<h1>Dish {0}</h1><h2>Ingredients</h2><p>Item {0}</p><h2>Method</h2><p>Cook for {0} minutes</p>"
+    layouts = {
+        "a": f"<body><nav>Home</nav><article>{recipe}</article></body>",
+        "b": f"<body><div class='content no-sidebar'>{recipe}</div><div class='sidebar'>Links</div></body>",
+        "c": f"<body><article class='post comments-open'>{recipe}</article><div id=post-comments>Nice</div></body>",
+        "d": "<body><header>Site</header><article><header>" + recipe.replace("</h1>", "</h1></header>") + "<footer>Tags</footer></article></body>",
+        "e": f"<body><div>{recipe}<p>Read us every day</p></div><div class=siteFooter>Imprint</div></body>",
+        "f": "<body><div class=post><div class=post-header>" + recipe.replace("</h1>", "</h1></div>") + "</div><div class=ad-box>Buy</div></body>",
+    }
+    rows = [(f"https://{host}.example/{i}", html.format(i), "x", "y") for host, html in layouts.items() for i in range(10)]
+    got = main_text(spark.createDataFrame(rows, "url string, html string, template string, host string")).collect()
+    want = {f"https://{host}.example/{i}": f"Dish {i}\nIngredients\nItem {i}\nMethod\nCook for {i} minutes" for host in layouts for i in range(10)}
+    assert {r["url"]: r["text"] for r in got} == want
+    assert {(r["template"], r["host"]) for r in got} == {("x", "y")}
+
+
+def test_main_text_of_no_pages(spark):
+    got = main_text(spark.createDataFrame([], "page_id long, url string, html string"))
+    assert got.columns == ["page_id", "url", "text"] and got.isEmpty()
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 20))
