@@ -498,13 +498,14 @@ def encrypted_sync(spark: SparkSession, root: str, out: str | None = None) -> Da
     return plan
 
 
-def registry_encrypted_export(spark: SparkSession, root: str) -> DataFrame:
-    """The registry as encrypted UTF-8 text: row count and hash of the plain text."""
-    from monitrail.operators.delivery import encrypt_registry
+def registry_encrypted_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Deliver the registry as encrypted UTF-8 text: row count and hash of the text that the written copy decrypts to."""
+    from monitrail.operators.delivery import registry_digest
+    from monitrail.plans.delivery import export_registry
     from monitrail.secrets import session_secret as key_for
 
-    reg = load_tables(spark, root).registry
-    return encrypt_registry(reg, key_for(spark, "delivery-key").column()).select("rows", "plain_sha256")
+    dest = out or scratch_dir(spark, "delivery")
+    return registry_digest(export_registry(load_tables(spark, root).registry, dest, key_for(spark, "delivery-key")))
 
 
 def identifier_leak_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -10,12 +10,15 @@ built-in Spark functions, one file per row.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monitrail.functions.text import utf8_text
-
 from monitrail.config import DEFAULT
+from monitrail.functions.text import utf8_text
 from monitrail.sources.files import DEFAULT_ROOT_MARKER, with_rel_path
 
 DATA_MARK = ".csv"
@@ -160,36 +163,53 @@ def refresh_manifest(plan: DataFrame, run_id: str | Column) -> DataFrame:
     )
 
 
-# Header line of the delivered registry text.
+# Header line of the delivered registry text, and the subject numbers that one block of it covers.
 REGISTRY_HEADER = "subject_no;lifetime_id;day_offset"
+REGISTRY_BLOCK = 100_000
 
 
-def registry_text(registry: DataFrame) -> DataFrame:
-    """The registry as one UTF-8 text: header, then ``number;id;offset`` lines by number.
+def registry_text(registry: DataFrame, block_size: int = REGISTRY_BLOCK) -> DataFrame:
+    """The registry as UTF-8 text in blocks: ``block``, ``rows`` and ``plain``.
 
-    The registry has one row per enrolled subject, so the single text is bounded by the number of
-    subjects ever enrolled, not by the sample tables.
+    Block -1 is the header line. Each other one has the ``number;id;offset`` lines of ``block_size`` subject
+    numbers. Joined by ``block``, they are one text sorted by subject number, which no task holds as a whole.
     """
     line = F.concat_ws(";", F.col("subject_no").cast("string"), F.col("lifetime_id"), F.col("day_offset").cast("string"))
-    lines = registry.select(F.struct("subject_no", line.alias("line")).alias("r"))
-    body = lines.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.array_join(F.transform(F.sort_array(F.collect_list("r")), lambda r: r["line"]), "\n").alias("body"),
+    lines = registry.select(F.floor(F.col("subject_no") / block_size).alias("block"), F.struct("subject_no", line.alias("line")).alias("r"))
+    in_order = F.array_join(F.transform(F.sort_array(F.collect_list("r")), lambda r: r["line"]), "\n")
+    blocks = lines.groupBy("block").agg(F.count(F.lit(1)).alias("rows"), F.concat(in_order, F.lit("\n")).alias("text"))
+    header = registry.sparkSession.range(1).select(
+        F.lit(-1).cast("long").alias("block"), F.lit(0).cast("long").alias("rows"), F.lit(REGISTRY_HEADER + "\n").alias("text")
     )
-    text = F.when(F.col("rows") > 0, F.concat(F.lit(REGISTRY_HEADER + "\n"), F.col("body"), F.lit("\n"))).otherwise(
-        F.lit(REGISTRY_HEADER + "\n")
-    )
-    return body.select("rows", F.encode(text, "UTF-8").alias("plain"))
+    return header.unionByName(blocks).select("block", "rows", F.encode("text", "UTF-8").alias("plain"))
 
 
-def encrypt_registry(registry: DataFrame, key: Column) -> DataFrame:
-    """Encrypted registry text with its row count and the SHA-256 of the plain text."""
-    txt = registry_text(registry)
-    return txt.select(
-        "rows",
-        sha256_hex("plain").alias("plain_sha256"),
-        F.aes_encrypt("plain", key, F.lit("GCM")).alias("payload"),
-    )
+def encrypt_registry(registry: DataFrame, key: Column, block_size: int = REGISTRY_BLOCK) -> DataFrame:
+    """The blocks of the registry text encrypted on their own: ``block``, ``rows`` and ``payload``."""
+    return registry_text(registry, block_size).select("block", "rows", F.aes_encrypt("plain", key, F.lit("GCM")).alias("payload"))
+
+
+def decrypt_registry(encrypted: DataFrame, key: Column) -> DataFrame:
+    """The blocks that ``registry_text`` gave; a wrong key or an altered byte fails."""
+    return encrypted.select("block", "rows", F.aes_decrypt("payload", key, F.lit("GCM")).alias("plain"))
+
+
+def registry_digest(blocks: DataFrame) -> DataFrame:
+    """One row about the whole registry text: its ``rows`` and ``plain_sha256``.
+
+    A SHA-256 depends on all bytes before, so one task reads the blocks in order, one after another.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sha = 0, hashlib.sha256()
+        for batch in batches:
+            rows += sum(batch.column(0).to_pylist())
+            for plain in batch.column(1):
+                sha.update(plain.as_buffer())
+        yield pa.RecordBatch.from_pydict({"rows": [rows], "plain_sha256": [sha.hexdigest()]})
+
+    in_order = blocks.repartition(1).sortWithinPartitions("block").select("rows", "plain")
+    return in_order.mapInArrow(digest, "rows long, plain_sha256 string")
 
 
 def leak_terms(registry: DataFrame, patient_list: DataFrame, min_length: int = 6) -> DataFrame:
@@ -206,12 +226,13 @@ def leak_terms(registry: DataFrame, patient_list: DataFrame, min_length: int = 6
     )
 
 
-def leak_scan(routed: DataFrame, terms: DataFrame, size: int = 6) -> DataFrame:
+def leak_scan(routed: DataFrame, terms: DataFrame, size: int = 6, piece: int = 4096) -> DataFrame:
     """Files whose path or content contains a real identifier, ignoring case.
 
     The distinct strings of ``size`` characters in a file are joined with the first ``size`` of every
     identifier. Only the pairs found that way look up the text again and compare the whole
-    identifier. Identifiers shorter than ``size`` are not looked for.
+    identifier. Files are cut into pieces of ``piece`` characters for that, so the strings of a large file are
+    never held together. Identifiers shorter than ``size`` are not looked for.
     """
     texts = routed.select(
         "path",
@@ -222,11 +243,15 @@ def leak_scan(routed: DataFrame, terms: DataFrame, size: int = 6) -> DataFrame:
             )
         ).alias("part"),
     ).select("path", "part.kind", "part.text")
-    long_enough = texts.where(F.length("text") >= size)
+    # Pieces overlap by what a string can reach into the next one.
+    pieces = F.transform(
+        F.sequence(F.lit(1), F.length("text"), F.lit(piece)), lambda at: F.substring(F.col("text"), at, F.lit(piece + size - 1))
+    )
+    cut = texts.where(F.length("text") >= size).select("path", "kind", F.explode(pieces).alias("piece")).where(F.length("piece") >= size)
     starts = F.transform(
-        F.sequence(F.lit(1), F.length("text") - F.lit(size - 1)), lambda i: F.substring(F.col("text"), i, F.lit(size))
+        F.sequence(F.lit(1), F.length("piece") - F.lit(size - 1)), lambda i: F.substring(F.col("piece"), i, F.lit(size))
     )
-    found = long_enough.select("path", "kind", F.explode(F.array_distinct(starts)).alias("start"))
-    pairs = found.join(terms.select("term", F.substring("term", 1, size).alias("start")), "start").select("path", "kind", "term")
+    found = cut.select("path", "kind", F.explode(F.array_distinct(starts)).alias("start"))
+    pairs = found.join(terms.select("term", F.substring("term", 1, size).alias("start")), "start").select("path", "kind", "term").distinct()
     hits = pairs.join(texts, ["path", "kind"]).where(F.contains("text", "term"))
     return hits.groupBy("path", "kind").agg(F.countDistinct("term").alias("terms"))

@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monitrail.config import DEFAULT
 from monitrail.functions.text import fold, squeeze_key
@@ -72,6 +73,9 @@ def ingest_counts(validated: dict[str, DataFrame]) -> DataFrame:
 def write_snapshot(table: str, validated: DataFrame, root: str) -> None:
     """Accepted rows partitioned by UTC day (range pruning on time); rejects to quarantine.
 
+    Each snapshot has a folder of its own: a table that is there already is left alone and ends the run, so
+    days that have left the source can't stay among newer ones.
+
     Rows are range-partitioned on (day, ts): a busy day is split over several tasks by time,
     while each task still holds a contiguous time range and so writes files for few days.
     """
@@ -79,10 +83,10 @@ def write_snapshot(table: str, validated: DataFrame, root: str) -> None:
     writer_df = accepted
     if "ts" in accepted.columns:
         writer_df = accepted.withColumn("day", utc_day("ts")).repartitionByRange("day", "ts")
-        writer_df.write.mode("overwrite").partitionBy("day").parquet(f"{root}/snapshot/{table}")
+        writer_df.write.partitionBy("day").parquet(f"{root}/snapshot/{table}")
     else:
-        accepted.write.mode("overwrite").parquet(f"{root}/snapshot/{table}")
-    validated.where(F.col("failed_rule").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine/{table}")
+        accepted.write.parquet(f"{root}/snapshot/{table}")
+    validated.where(F.col("failed_rule").isNotNull()).write.parquet(f"{root}/quarantine/{table}")
 
 
 # ----- as-of lookups as validity intervals ---------------------------------------------------
@@ -163,7 +167,12 @@ def sample_gaps(samples: DataFrame, signal_col: str, threshold_minutes: int = DE
 
 
 def duplicate_keys(samples: DataFrame, signal_col: str, payload: str, source: str) -> DataFrame:
-    """Sample keys found in two or more rows, and whether those rows are identical."""
+    """Sample keys found in two or more rows, and whether those rows are identical.
+
+    Binary payloads are compared by their SHA-256, so blocks of samples aren't shuffled.
+    """
+    if samples.schema[payload].dataType == T.BinaryType():
+        samples = samples.withColumn(payload, F.unhex(F.sha2(payload, 256)))
     key = ["patient_id", signal_col, "ts", "sequence_number"]
     same_payload = F.when(
         F.count(payload) == 0, F.lit(True)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monitrail.operators.delivery import encrypt_registry, refresh_manifest, route_files, sha256_hex, sync_plan
+from monitrail.operators.delivery import decrypt_registry, encrypt_registry, refresh_manifest, route_files, sha256_hex, sync_plan
 from monitrail.schemas import MANIFEST
 from monitrail.secrets import Secret
 from monitrail.session import materialize
@@ -20,6 +20,14 @@ from monitrail.sources.files import DEFAULT_ROOT_MARKER
 from monitrail.sources.state import StateStore
 
 
+def export_registry(registry: DataFrame, dest: str, key: Secret) -> DataFrame:
+    """Replace the encrypted registry under ``dest``; returns its text, decrypted from what was written, in blocks."""
+    path = f"{dest}/registry"
+    encrypted = encrypt_registry(registry, key.column())
+    encrypted.write.mode("overwrite").parquet(path)
+    return decrypt_registry(registry.sparkSession.read.schema(encrypted.schema).parquet(path), key.column())
+
+
 def sync_encrypted(
     files: DataFrame,
     manifest: DataFrame,
@@ -54,7 +62,7 @@ def sync_encrypted(
     wrong = chosen.join(written, "rel_path", "left").where(~F.col("sha256").eqNullSafe(F.col("written"))).count()
     if wrong:
         raise ValueError(f"{wrong} delivered files do not decrypt to their content")
-    encrypt_registry(registry, k).write.mode("overwrite").parquet(f"{dest}/registry")
+    export_registry(registry, dest, key)
     store = StateStore(spark, dest)
     store.write_version("manifest", refresh_manifest(plan, run_id), store.next_version("manifest", MANIFEST))
     return plan.select("rel_path", "action", "encrypted", "size")

@@ -14,7 +14,7 @@ def ingest_snapshots(tables: Tables, root: str) -> DataFrame:
     """Validate every view, write accepted rows by day and rejects to quarantine, return counts.
 
     Input rows are counted in the views, accepted and rejected ones in the written tables, so a
-    row that got lost on the way shows.
+    row that got lost on the way shows. ``root`` is a new folder for each ingest.
     """
     spark = tables.spark
     schemas = {}

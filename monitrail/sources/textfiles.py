@@ -41,9 +41,10 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_registry_text(spark: SparkSession, path: str, encoding: str = "UTF-16LE") -> DataFrame:
-    """Import a legacy registry file into the registry table.
+    """Import a legacy registry text into the registry table.
 
-    Legacy files are little-endian UTF-16 (a leading byte-order mark only renames the first
+    ``path`` is one file or a folder of files that each begin with the header line; every file is read by
+    a task of its own. Legacy files are little-endian UTF-16 (a leading byte-order mark only renames the first
     header column, which is read by position). The file is ``;``-delimited with a header line and ``number;id;offset;hash;`` rows, so each
     data line ends with an empty extra field. The hash and that field are dropped and ``id_key``
     is recomputed from the identifier.
