@@ -124,6 +124,6 @@ def identified_documents(docs: DataFrame, min_score: float = LEAST_SCORE, text_c
     Profiles are learned from the documents themselves. Texts without a letter are rejected, and
     those that score less than ``min_score`` with every learned language.
     """
-    found = docs.withColumn("_found", predicted(F.col(text_col), learn_profiles(docs, text_col, lang_col)))
-    known = found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= min_score))
-    return known.select(*(F.col("_found.lang").alias(c) if c == lang_col else c for c in docs.columns))
+    found = docs.select(F.struct(*docs.columns).alias("doc"), predicted(text_col, learn_profiles(docs, text_col, lang_col)).alias("found"))
+    known = found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= min_score))
+    return known.select(*(F.col("found.lang").alias(c) if c == lang_col else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -137,7 +137,9 @@ def repeated_lines(
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with the lines that are not kept taken out of the text; blank lines stay."""
     gone = repeated_lines(docs, id_col=id_col, text_col=text_col, **options).where("NOT kept")
-    removed = gone.groupBy(F.col(id_col).alias("_id")).agg(F.collect_set("position").alias("_gone"))
-    left = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    joined = docs.join(removed, docs[id_col].eqNullSafe(removed["_id"]), "left")
-    return joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.concat_ws("\n", left))).select(*docs.columns)
+    removed = gone.groupBy(F.col(id_col).alias("id")).agg(F.collect_set("position").alias("gone"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("key"), F.split(text_col, "\n").alias("lines"))
+    joined = whole.join(removed, F.col("key").eqNullSafe(F.col("id")), "left")
+    left = F.concat_ws("\n", F.filter("lines", lambda _, i: ~F.array_contains("gone", i)))
+    text = F.when(F.col("gone").isNull(), F.col("doc")[text_col]).otherwise(left)
+    return joined.select(*(text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -195,6 +195,20 @@ def test_training_sees_every_trigram():
     assert (better.first[contexts] != start.first[contexts]).any(axis=1).all()
 
 
+def test_other_columns_may_have_any_name(spark):
+    # Made-up texts with a line in common.
+    text = "the quick brown fox jumps over the lazy dog"
+    names = ["_id", "_gone", "_found", "doc", "found", "gone", "id", "key", "lines"]
+    rows = [(1, f"{text}\nfirst", "en", *names), (2, f"{text}\nsecond", "en", *names), (3, None, "en", *names)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {', '.join(f'{n} string' for n in names)}")
+    cleaned = line_dedup.without_repeated_lines(docs)
+    assert cleaned.columns == docs.columns
+    assert {tuple(r) for r in cleaned.collect()} == {rows[0], (2, "second", *rows[1][2:]), rows[2]}
+    known = language_id.identified_documents(docs, min_score=0.0)
+    assert known.columns == docs.columns
+    assert {tuple(r) for r in known.collect()} == set(rows[:2])
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
