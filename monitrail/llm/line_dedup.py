@@ -1,14 +1,16 @@
 """Fuzzy duplicates of lines: MinHash over character shingles, exact Jaccard check, union-find.
 
-Each distinct line gets a MinHash signature of its character shingles. Lines with an equal band of the
-signature meet in a bucket. Inside a bucket every line is compared with one hub, then with more hubs in
-each round, until all lines of the bucket are in one group or have been a hub. Linked lines become hubs
-too, so a line that is near any other one of its bucket is found. Lines that are already in one group
-aren't compared again, so a bucket of many near copies needs few comparisons for each line and not one
-for each pair. Lines whose exact Jaccard similarity is high enough are linked, and one line of every
-connected group stays.
-
-All of it runs as built-in DataFrame functions.
+The hashes of a line's character shingles lie on a ring. From each of a few fixed starts, the next hashes
+upwards form a band of the line's MinHash signature: two lines have the same next hash with a probability
+equal to their Jaccard similarity. Lines with an equal band meet in a bucket. Inside a bucket every line
+is compared with one hub, then with more hubs in each round, until all lines of the bucket are in one
+group or have been a hub. Linked lines become hubs too, so a line that is near any other one of its bucket
+is found. Lines that are already in one group aren't compared again, so a bucket of many near copies needs
+few comparisons for each line and not one for each pair. Lines whose exact Jaccard similarity is high
+enough are linked, and one line of every connected group stays.
+
+All of it runs as built-in DataFrame functions. A task holds the shingle hashes of one line at a time, some
+30 bytes for each byte of the line.
 """
 
 from __future__ import annotations
@@ -19,17 +21,18 @@ from pyspark.sql import functions as F
 from monitrail.llm.components import connected_components
 from monitrail.session import materialize
 
-# With 10 bands of 3 hashes, lines at the threshold of 0.8 share a band with probability 0.999.
-BANDS, BAND_HASHES = 10, 3
+# With 12 bands of 3 hashes, lines at the threshold of 0.8 share a band with probability 0.999.
+BANDS, BAND_HASHES = 12, 3
 SHINGLE = 9
 
 
-def _shingle_count(size: int) -> Column:
-    return F.greatest(F.octet_length("line") - size + 1, F.lit(1))
-
-
-def _shingle(at: Column, size: int) -> Column:
-    return F.xxhash64(F.substring(F.col("line").cast("binary"), at, F.lit(size)))
+def _shingles(line: str, size: int) -> Column:
+    """The distinct hashes of a line's shingles."""
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length(line) - size + 1, F.lit(1)))
+    # The line is put into an array of one, so that its bytes are copied once and not for each shingle.
+    data = F.array(F.col(line).cast("binary"))
+    hashes = F.transform(data, lambda d: F.transform(starts, lambda i: F.xxhash64(F.substring(d, i, F.lit(size)))))
+    return F.array_distinct(F.flatten(hashes))
 
 
 def distinct_lines(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
@@ -40,59 +43,56 @@ def distinct_lines(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
     return places, materialize(distinct, "distinct-lines")
 
 
-def signatures(lines: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """The MinHash signature of each line, as columns ``h0``, ``h1``, ...
-
-    The i-th hash of a shingle is its 64-bit hash XORed with a fixed random number; the
-    smallest over all shingles is kept.
-    """
-    shingles = lines.select("number", "line", F.explode(F.sequence(F.lit(1), _shingle_count(size))).alias("at")).select(
-        "number", _shingle(F.col("at"), size).alias("hash")
+def banded(lines: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """``(number, size, bucket)``: a line's number of distinct shingles and the hash of each of its bands."""
+    starts = [-(2**63) + i * (2**64 // BANDS) for i in range(BANDS)]
+    hashes = lines.select("number", F.sort_array(_shingles("line", size)).alias("hashes"))
+    marked = hashes.select(
+        "number",
+        F.size("hashes").alias("size"),
+        F.concat("hashes", F.slice("hashes", 1, BAND_HASHES - 1)).alias("ring"),
+        F.sort_array(F.concat("hashes", F.array(*map(F.lit, starts)))).alias("marked"),
     )
-    masks = [((i + 1) * 0x9E3779B97F4A7C15 ^ (i + 7) * 0xC2B2AE3D27D4EB4F << 7) % 2**63 for i in range(BANDS * BAND_HASHES)]
-    return shingles.groupBy("number").agg(
-        *(F.min(F.col("hash").bitwiseXOR(F.lit(m))).alias(f"h{i}") for i, m in enumerate(masks))
+    # A start's place among the hashes, less the starts before it, is where its band begins.
+    begins = [(F.array_position("marked", F.lit(s)) - i - 1).cast("int").alias(f"b{i}") for i, s in enumerate(starts)]
+    bands = [F.xxhash64(*(F.get("ring", F.col(f"b{i}") + k) for k in range(BAND_HASHES))) for i in range(BANDS)]
+    return marked.select("number", "size", "ring", *begins).select(
+        "number", "size", F.explode(F.array_distinct(F.array(*bands))).alias("bucket")
     )
 
 
 def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHINGLE) -> DataFrame:
     """Links ``(a, b)`` between the numbers of different lines, which join near duplicates into groups."""
-    bands = [F.xxhash64(F.lit(b), *(f"h{b * BAND_HASHES + i}" for i in range(BAND_HASHES))) for b in range(BANDS)]
-    met = signatures(lines, size).select("number", F.explode(F.array(*bands)).alias("bucket"))
-    left = materialize(met, "line-buckets")
+    left = materialize(banded(lines, size), "line-buckets")
     # Most buckets hold one line; they and the lines that meet no other are left behind here.
     shared = materialize(left.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
     left = materialize(left.join(shared, "bucket"), "line-buckets")
     lines = materialize(lines.join(left.select("number").distinct(), "number", "left_semi"), "met-lines")
     # ``away`` is a line's distance from the bucket's first hub. Jaccard distances obey the triangle
     # inequality, so lines whose distances from that hub differ by too much can't be near each other.
-    left = left.select("bucket", "number", F.col("number").alias("group"), F.lit(0.0).alias("away"))
+    left = left.select("bucket", "number", "size", F.col("number").alias("group"), F.lit(0.0).alias("away"))
     reach = 1 - least_similarity + 1e-9
     linked = left.select(F.col("number").alias("a"), F.col("number").alias("b")).limit(0)
 
-    def shingles(line: str) -> Column:
-        data = F.col(line).cast("binary")
-        count = F.greatest(F.octet_length(line) - size + 1, F.lit(1))
-        return F.array_distinct(F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.substring(data, i, F.lit(size)))))
-
     hubs_per_bucket = 1
     while not left.isEmpty():
         turn = F.pmod(F.xxhash64("number"), F.lit(hubs_per_bucket))
-        first = F.min(F.struct("number", "group", "away")).alias("hub")
+        first = F.min(F.struct("number", "group", "away", "size")).alias("hub")
         hubs = materialize(left.groupBy("bucket", turn.alias("turn")).agg(first).select("bucket", "hub"), "line-hubs")
-        apart = (F.col("group") != F.col("hub.group")) & (F.abs(F.col("away") - F.col("hub.away")) <= reach)
+        alike = F.least("size", "hub.size") >= F.lit(least_similarity - 1e-9) * F.greatest("size", "hub.size")
+        apart = alike & (F.col("group") != F.col("hub.group")) & (F.abs(F.col("away") - F.col("hub.away")) <= reach)
         met = left.join(hubs, "bucket").where(apart if hubs_per_bucket > 1 else F.col("number") != F.col("hub.number"))
         met = materialize(met.select("bucket", F.least("hub.number", "number").alias("a"), F.greatest("hub.number", "number").alias("b"), "number"), "line-pairs")
         pairs = met.select("a", "b").distinct()
         texts = pairs.join(lines.select(F.col("number").alias("a"), F.col("line").alias("x")), "a").join(
             lines.select(F.col("number").alias("b"), F.col("line").alias("y")), "b"
         )
-        both = texts.select("a", "b", shingles("x").alias("x"), shingles("y").alias("y"))
-        common = F.size(F.array_intersect("x", "y"))
-        is_near = common >= F.lit(least_similarity) * (F.size("x") + F.size("y") - common)
-        away = 1 - common / (F.size("x") + F.size("y") - common)
+        both = texts.select("a", "b", _shingles("x", size).alias("x"), _shingles("y", size).alias("y"))
+        common = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
+        is_near = F.col("common") >= F.lit(least_similarity) * (F.col("sizes") - F.col("common"))
+        away = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
         # Written before it is filtered: as a filter, Spark would build the shingles anew for each use.
-        compared = materialize(both.select("a", "b", is_near.alias("near"), away.alias("away")), "compared-lines")
+        compared = materialize(common.select("a", "b", is_near.alias("near"), away.alias("away")), "compared-lines")
         if hubs_per_bucket == 1:
             measured = met.join(compared.drop("near"), ["a", "b"]).select("bucket", "number", "away")
             left = left.drop("away").join(measured, ["bucket", "number"])
@@ -102,7 +102,7 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
         groups = connected_components(linked.unionByName(compared.where("near").select("a", "b")))
         linked = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         left = left.join(groups, F.col("number") == F.col("node"), "left").select(
-            "bucket", "number", F.coalesce("component", "group").alias("group"), "away"
+            "bucket", "number", "size", F.coalesce("component", "group").alias("group"), "away"
         )
         left = materialize(left, "line-buckets")
         open_buckets = left.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")

@@ -150,17 +150,24 @@ def test_fuzzy_lines_follow_chains_of_edits(spark):
         lines.append("".join(line))
     lines = sorted(set(lines))
     shingles = [{x[i : i + 9] for i in range(len(x) - 8)} for x in lines]
-    signed = line_dedup.signatures(spark.createDataFrame(list(enumerate(lines)), "number long, line string")).collect()
-    size = line_dedup.BAND_HASHES
-    bands = {r["number"]: {(b, r[1 + b * size : 1 + (b + 1) * size]) for b in range(line_dedup.BANDS)} for r in signed}
-    near = {
-        (i, j) for i, x in enumerate(shingles) for j, y in enumerate(shingles) if len(x & y) >= 0.8 * len(x | y) and bands[i] & bands[j]
-    }
+    near = {(i, j) for i, x in enumerate(shingles) for j, y in enumerate(shingles) if len(x & y) >= 0.8 * len(x | y)}
     want = least_reachable(range(len(lines)), lambda i, j: (i, j) in near)
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect() if r["kept"]} == set(want.values())
 
 
+def test_near_lines_of_any_length_share_a_band(spark):
+    # Made-up lines: pairs with a similarity of 0.8 or little more.
+    rng = np.random.default_rng(8)
+    pairs = []
+    for length in [18, 30, 60, 120, 300] * 60:
+        line = "".join(rng.choice(list("abcdefghijklmnop "), length))
+        pairs.append((line, line + "".join(rng.choice(list("QRSTUV"), (length - 8) // 4))))
+    lines = spark.createDataFrame(list(enumerate(x for pair in pairs for x in pair)), "number long, line string")
+    bands = {r["number"]: set(r["all"]) for r in line_dedup.banded(lines).groupBy("number").agg(F.collect_list("bucket").alias("all")).collect()}
+    assert sum(bool(bands[2 * i] & bands[2 * i + 1]) for i in range(len(pairs))) >= 0.99 * len(pairs)
+
+
 def test_segmentations_decode_to_the_text(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = segmentations.sampled_segmentations(docs, model, k=3, alpha=0.3)
