@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from glob import glob
+
 import numpy as np
 
 from monitrail.llm.page_text import main_text
 from monitrail.llm.vector_dedup import vector_groups
+from monitrail.session import checkpoint_dir
 
 
 def test_main_text(spark):
@@ -85,3 +88,17 @@ def test_vector_groups(spark):
             reached |= new
             todo += new
         assert got[i]["component_id"] == min(reached) and got[i]["kept"] == (i == min(reached))
+
+
+def test_vectors_of_a_large_label_are_packed_once(spark):
+    # Made-up vectors, more than two chunks of one label.
+    rng = np.random.default_rng(4)
+    units = rng.normal(size=(900, 32))[rng.integers(0, 900, 4500)] + rng.normal(0, 0.2, (4500, 32))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    chunks = f"{checkpoint_dir(spark).removeprefix('file:')}/vector-chunks-*"
+    before = set(glob(chunks))
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vector_groups(df).collect()}
+    assert [got[i] for i in range(4500)] == ((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()
+    (written,) = set(glob(chunks)) - before
+    assert spark.read.parquet(written).selectExpr("sum(length(rows)) div 8").first()[0] == 4500
