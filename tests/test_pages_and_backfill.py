@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from glob import glob
 
 from monitrail.config import DEFAULT
 from monitrail.plans.extraction import Extraction
@@ -42,4 +43,8 @@ def test_samples_wait_for_their_subject_and_metadata(spark, data_dir, tmp_out):
         rows.write.mode("append").parquet(late[name])
         sizes.append(backfill(run, late, f"{tmp_out}/stream").count())
     assert sizes[:2] == [0, 0] and 0 < sizes[2] < sizes[3]
+    # A sample that arrives again is not delivered again.
+    t.numeric_value.limit(500).write.mode("append").parquet(late["numeric_value"])
     assert sorted(map(str, backfill(run, late, f"{tmp_out}/stream").collect())) == want
+    # What waits is kept as tables and not in a state store, which the executors would hold in memory.
+    assert not glob(f"{tmp_out}/stream/**/state", recursive=True)
