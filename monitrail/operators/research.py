@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monitrail.functions.text import fold
-from monitrail.functions.timefn import grid_start, hours_between, shift_days
+from monitrail.functions.timefn import grid_index, grid_start, hours_between, shift_days
 from monitrail.operators.reports import as_of_label, limit_intervals
+from monitrail.session import dealt
 
 ADMITTED, DISCHARGED = 1, 2
+# Hours of one signal that are looked at together for limit episodes.
+STRETCH_HOURS = 7 * 24
 
 
 def patient_stays(state: DataFrame) -> DataFrame:
@@ -140,25 +143,47 @@ def limit_episodes(samples: DataFrame, defs: DataFrame, subjects: DataFrame, max
         "high": (F.col("value") > F.col("upper_limit")) & ~F.isnan("upper_limit"),
     }
     signal = ["subject_no", "numeric_id"]
-    instants = mine.join(limits, in_force).groupBy(*signal, "day_offset", "ts").agg(
+    # A signal is cut into stretches of time, so that no task sorts or groups more than a bounded number of readings.
+    # A stretch is at least as long as a gap may be, so an episode goes on in the next stretch or not at all.
+    stretch = [*signal, "stretch"]
+    matched = mine.join(limits, in_force).withColumn("stretch", grid_index("ts", max(STRETCH_HOURS, max_gap_hours)))
+    instants = dealt(matched, samples.count(), *stretch).groupBy(*stretch, "day_offset", "ts").agg(
         *[F.max(F.coalesce(out, F.lit(False))).alias(kind) for kind, out in passed.items()], F.min("value").alias("low_value"), F.max("value").alias("high_value")
     )
-    in_time = Window.partitionBy(*signal).orderBy("ts")
+    in_time = Window.partitionBy(*stretch).orderBy("ts")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     near = F.coalesce(hours_between("ts", F.lag("ts").over(in_time)) <= max_gap_hours, F.lit(False))
+    instants = instants.withColumn("is_first", F.lag("ts").over(in_time).isNull()).withColumn("is_last", F.lead("ts").over(in_time).isNull())
     for kind in passed:
         goes_on = near & F.coalesce(F.lag(kind).over(in_time), F.lit(False))
         instants = instants.withColumn(f"_{kind}_starts", (F.col(kind) & ~goes_on).cast("int"))
     for kind in passed:
-        instants = instants.withColumn(f"_{kind}_run", F.sum(f"_{kind}_starts").over(in_time))
+        instants = instants.withColumn(f"_{kind}_run", F.sum(f"_{kind}_starts").over(so_far))
     both = [F.struct(F.lit(k).alias("kind"), F.col(k).alias("out"), F.col(f"_{k}_run").alias("run"), F.col(f"{k}_value").alias("value")) for k in passed]
-    out = instants.select(*signal, "day_offset", "ts", F.explode(F.array(*both)).alias("e")).where("e.out").select(*signal, "day_offset", "ts", "e.*")
-    extreme = F.when(F.first("kind") == "low", F.min("value")).otherwise(F.max("value"))
-    return out.groupBy(*signal, "kind", "run").agg(
-        shift_days(F.min("ts"), F.first("day_offset")).alias("start_ts"),
-        shift_days(F.max("ts"), F.first("day_offset")).alias("end_ts"),
+    out = instants.select(*stretch, "day_offset", "ts", "is_first", "is_last", F.explode(F.array(*both)).alias("e")).where("e.out")
+    runs = out.select(*stretch, "day_offset", "ts", "is_first", "is_last", "e.*").groupBy(*stretch, "kind", "run").agg(
+        F.first("day_offset").alias("day_offset"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("instants"),
-        extreme.alias("extreme"),
-    ).drop("run")
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.max("is_first").alias("opens"),
+        F.max("is_last").alias("closes"),
+    )
+    # Only runs at the edge of a stretch can go on in another; all others are put together with those of their own stretch.
+    episode = [*signal, "kind", "alone"]
+    runs = runs.withColumn("alone", F.when(~F.col("opens") & ~F.col("closes"), F.col("stretch")))
+    in_order = Window.partitionBy(*episode).orderBy("first_ts")
+    goes_on = F.col("opens") & F.lag("closes").over(in_order) & (hours_between("first_ts", F.lag("last_ts").over(in_order)) <= max_gap_hours)
+    runs = runs.withColumn("_starts", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    runs = runs.withColumn("episode", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*episode, "episode").agg(
+        shift_days(F.min("first_ts"), F.first("day_offset")).alias("start_ts"),
+        shift_days(F.max("last_ts"), F.first("day_offset")).alias("end_ts"),
+        F.sum("instants").alias("instants"),
+        F.when(F.col("kind") == "low", F.min("least")).otherwise(F.max("greatest")).alias("extreme"),
+    ).drop("alone", "episode")
 
 
 def holdings_without_approval(registry: DataFrame, allowlist: DataFrame, cursors: DataFrame, routed: DataFrame, manifest: DataFrame) -> DataFrame:
