@@ -3,7 +3,7 @@
 Order of commits: the run record (with ``as_of``), the registry's new rows, the pass rows (a
 staging table outside the delivered tree), the delivered pages, the cursors, the audit. A crash
 at any point leaves cursors at their old version, so the rerun reads the same rows, keeps the
-same pseudonyms and rewrites the same pages (dynamic partition overwrite by page name).
+same pseudonyms and rewrites the same pages (the folder of the pass is replaced).
 """
 
 from __future__ import annotations

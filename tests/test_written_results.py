@@ -20,6 +20,7 @@ from monitrail.plans.extraction import Extraction, _order_on_real
 from monitrail.plans.increment import IncrementRun, finished_pages
 from monitrail.schemas import CURSORS, MANIFEST, REGISTRY
 from monitrail.secrets import Secret
+from monitrail.sources.files import write_extract_pages
 from monitrail.sources.splits import even_splits, split_predicates
 from monitrail.sources.state import StateStore
 from monitrail.sources.tables import load_tables
@@ -138,3 +139,12 @@ def test_even_splits(spark):
         assert all(0 < r["rows"] <= 1.1 * len(seconds) / reads + 1501 for r in rows)
         assert [samples.where(p).count() for p in split_predicates(splits)[:20]] == [r["rows"] for r in rows[:20]]
     assert even_splits(samples.where("false")).isEmpty()
+
+
+def test_small_pages_are_written_by_many_tasks(spark, tmp_out):
+    # Made-up pages. The second write is another try, with fewer pages.
+    rows = spark.range(40).selectExpr("concat('subj', id) AS subject", "'p' AS page", "cast(id AS string) AS v")
+    write_extract_pages(rows, f"{tmp_out}/pages", ["v"])
+    write_extract_pages(rows.where("v < 30"), f"{tmp_out}/pages", ["v"])
+    files = glob.glob(f"{tmp_out}/pages/*/*/*.csv")
+    assert len(files) == 30 and len({os.path.basename(f).split("-")[1] for f in files}) > 3
