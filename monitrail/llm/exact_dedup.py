@@ -34,6 +34,11 @@ def _cells(digest: str, probes: int) -> list[Column]:
     return [F.pmod(F.xxhash64(digest, F.lit(i)), F.lit(BLOCK_BITS)) for i in range(probes)]
 
 
+def _hit_cells(digests: DataFrame, digest: str, bits_per_row: int, probes: int, max_bits: int) -> tuple[DataFrame, int]:
+    blocks = max(1, min(max_bits, digests.count() * bits_per_row) // BLOCK_BITS)
+    return digests.select(_block(digest, blocks).alias("_block"), F.explode(F.array(*_cells(digest, probes))).alias("_cell")), blocks
+
+
 def repeat_filter(
     digests: DataFrame, digest: str = "text_sha256", bits_per_row: int = 24, probes: int = 3, max_bits: int = 2**28
 ) -> tuple[DataFrame, int]:
@@ -43,16 +48,23 @@ def repeat_filter(
     broadcast. A table too large for that many bits only sends more single texts to the exact
     comparison.
     """
-    blocks = max(1, min(max_bits, digests.count() * bits_per_row) // BLOCK_BITS)
-    hit = digests.select(_block(digest, blocks).alias("_block"), F.explode(F.array(*_cells(digest, probes))).alias("_cell"))
+    hit, blocks = _hit_cells(digests, digest, bits_per_row, probes, max_bits)
     repeated = hit.groupBy("_block", "_cell").count().where("count > 1")
     return materialize(repeated.groupBy("_block").agg(F.bitmap_construct_agg("_cell").alias("_bits")), "filter"), blocks
 
 
+def member_filter(
+    values: DataFrame, value: str, bits_per_row: int = 24, probes: int = 3, max_bits: int = 2**28
+) -> tuple[DataFrame, int]:
+    """Like ``repeat_filter``, but with all cells that were hit: it proves that other values are not in ``values``."""
+    hit, blocks = _hit_cells(values, value, bits_per_row, probes, max_bits)
+    return materialize(hit.groupBy("_block").agg(F.bitmap_construct_agg("_cell").alias("_bits")), "filter"), blocks
+
+
 def with_possible_repeat(
     df: DataFrame, marks: DataFrame, blocks: int, digest: str = "text_sha256", probes: int = 3, name: str = "_repeat"
 ) -> DataFrame:
-    """``df`` with ``name``: false where the filter proves that a digest occurs once."""
+    """``df`` with ``name``: false where the filter proves that a digest occurs once, or is not in it at all."""
 
     def marked(cell: Column) -> Column:
         byte = F.substring("_bits", (F.floor(cell / 8) + 1).cast("int"), F.lit(1))

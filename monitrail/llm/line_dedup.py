@@ -1,78 +1,92 @@
 """Fuzzy duplicates of lines: MinHash over character shingles, exact Jaccard check, union-find.
 
-The hashes of a line's character shingles lie on a ring. From each of a few fixed starts, the next hashes
-upwards form a band of the line's MinHash signature: two lines have the same next hash with a probability
-equal to their Jaccard similarity. Lines with an equal band meet in a bucket. Inside a bucket every line
+A line's MinHash signature holds, for each of a few fixed masks, the smallest of its shingles' hashes under
+that mask: two lines agree there with a probability equal to their Jaccard similarity. Three places of the
+signature form a band. Lines with an equal band meet in a bucket. Inside a bucket every line
 is compared with one hub, then with more hubs in each round, until all lines of the bucket are in one
 group or have been a hub. Linked lines become hubs too, so a line that is near any other one of its bucket
 is found. Lines that are already in one group aren't compared again, so a bucket of many near copies needs
 few comparisons for each line and not one for each pair. Lines whose exact Jaccard similarity is high
 enough are linked, and one line of every connected group stays.
 
-All of it runs as built-in DataFrame functions. A task holds the shingle hashes of one line at a time, some
-30 bytes for each byte of the line.
+All of it runs as built-in DataFrame functions. Lines go by a 64-bit hash of their text, so most of them are never
+shuffled or stored: only the texts of lines that meet another one are. Two different lines out of a hundred
+million have the same hash with a probability of 0.0003. A task holds the shingle hashes of two lines at a
+time, some 30 bytes for each byte of the lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monitrail.llm.components import connected_components
+from monitrail.llm.exact_dedup import member_filter, with_possible_repeat
 from monitrail.session import materialize
 
-# With 12 bands of 3 hashes, lines at the threshold of 0.8 share a band with probability 0.999.
-BANDS, BAND_HASHES = 12, 3
+# A band begins at each place of the signature. Lines at the threshold of 0.8 share one with probability 0.999.
+# Neighbouring masks find the same shingles in short lines, so that these share bands as often as long ones.
+PLACES = 16
+BAND = (0, 1, 3)
 SHINGLE = 9
+# Shingles that are hashed in one row.
+STRIDE = 8
 
 
 def _shingles(line: str, size: int) -> Column:
-    """The distinct hashes of a line's shingles."""
+    """The hashes of a line's shingles, repeats included."""
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length(line) - size + 1, F.lit(1)))
     # The line is put into an array of one, so that its bytes are copied once and not for each shingle.
     data = F.array(F.col(line).cast("binary"))
-    hashes = F.transform(data, lambda d: F.transform(starts, lambda i: F.xxhash64(F.substring(d, i, F.lit(size)))))
-    return F.array_distinct(F.flatten(hashes))
+    return F.flatten(F.transform(data, lambda d: F.transform(starts, lambda i: F.xxhash64(F.substring(d, i, F.lit(size))))))
 
 
-def distinct_lines(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """All lines by document and position with a digest, and the distinct lines with a number."""
+def numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """All lines that aren't blank by document and position; equal lines have the same number."""
     lines = docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(text_col, "\n")).alias("position", "line")).where("trim(line) <> ''")
-    places = lines.select("_id", "position", F.md5("line").alias("digest"))
-    distinct = lines.select("line").distinct().select(F.monotonically_increasing_id().alias("number"), "line")
-    return places, materialize(distinct, "distinct-lines")
+    return lines.select("_id", "position", F.xxhash64("line").alias("number"), "line")
 
 
 def banded(lines: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """``(number, size, bucket)``: a line's number of distinct shingles and the hash of each of its bands."""
-    starts = [-(2**63) + i * (2**64 // BANDS) for i in range(BANDS)]
-    hashes = lines.select("number", F.sort_array(_shingles("line", size)).alias("hashes"))
-    marked = hashes.select(
-        "number",
-        F.size("hashes").alias("size"),
-        F.concat("hashes", F.slice("hashes", 1, BAND_HASHES - 1)).alias("ring"),
-        F.sort_array(F.concat("hashes", F.array(*map(F.lit, starts)))).alias("marked"),
-    )
-    # A start's place among the hashes, less the starts before it, is where its band begins.
-    begins = [(F.array_position("marked", F.lit(s)) - i - 1).cast("int").alias(f"b{i}") for i, s in enumerate(starts)]
-    bands = [F.xxhash64(*(F.get("ring", F.col(f"b{i}") + k) for k in range(BAND_HASHES))) for i in range(BANDS)]
-    return marked.select("number", "size", "ring", *begins).select(
-        "number", "size", F.explode(F.array_distinct(F.array(*bands))).alias("bucket")
-    )
+    """``(number, bucket)``: the hash of each band of a line. Rows that repeat a number count once."""
+    data = lines.select("number", F.col("line").cast("binary").alias("data"))
+    data = data.withColumn("last", F.greatest(F.length("data") - size + 1, F.lit(1)))
+    starts = data.select("number", "data", "last", F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(STRIDE))).alias("start"))
+    # Beyond the end of a line its last shingle is taken again, which changes no minimum.
+    shingles = [F.substring("data", F.least(F.col("start") + i, F.col("last")), F.lit(size)) for i in range(STRIDE)]
+    hashes = starts.select("number", *(F.xxhash64(x).alias(f"h{i}") for i, x in enumerate(shingles)))
+    masks = [F.lit(-(2**63) + i * (2**64 // PLACES)) for i in range(PLACES)]
+    least = [F.min(F.least(*(F.col(f"h{i}").bitwiseXOR(mask) for i in range(STRIDE)))).alias(f"m{k}") for k, mask in enumerate(masks)]
+    bands = [F.xxhash64(*(f"m{(k + i) % PLACES}" for i in BAND)) for k in range(PLACES)]
+    return hashes.groupBy("number").agg(*least).select("number", F.explode(F.array_distinct(F.array(*bands))).alias("bucket"))
+
+
+def _met_lines(lines: DataFrame, met: DataFrame, size: int) -> DataFrame:
+    """``(number, line, size)`` of the lines whose number is in ``met``; ``size`` is the number of distinct shingles."""
+    marks, blocks = member_filter(met, "number")
+    # The filter leaves most other lines behind before any text is shuffled.
+    likely = with_possible_repeat(lines.select("number", "line"), marks, blocks, "number", name="_met").where("_met")
+    found = likely.groupBy("number").agg(F.first("line").alias("line")).join(met, "number", "left_semi")
+    return materialize(found.select("number", "line", F.size(F.array_distinct(_shingles("line", size))).alias("size")), "met-lines")
 
 
 def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHINGLE) -> DataFrame:
-    """Links ``(a, b)`` between the numbers of different lines, which join near duplicates into groups."""
-    left = materialize(banded(lines, size), "line-buckets")
+    """``(number, group)`` of the lines that are near another one; ``group`` is the smallest number of their group.
+
+    ``lines`` has the columns ``number`` and ``line``; equal lines share a number and may be repeated.
+    """
     # Most buckets hold one line; they and the lines that meet no other are left behind here.
-    shared = materialize(left.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
-    left = materialize(left.join(shared, "bucket"), "line-buckets")
-    lines = materialize(lines.join(left.select("number").distinct(), "number", "left_semi"), "met-lines")
-    # ``away`` is a line's distance from the bucket's first hub. Jaccard distances obey the triangle
-    # inequality, so lines whose distances from that hub differ by too much can't be near each other.
-    left = left.select("bucket", "number", "size", F.col("number").alias("group"), F.lit(0.0).alias("away"))
+    met_here = F.count("*").over(Window.partitionBy("bucket"))
+    shared = materialize(banded(lines, size).withColumn("met", met_here).where("met > 1").drop("met"), "shared-buckets")
+    lines = _met_lines(lines, materialize(shared.select("number").distinct(), "met-numbers"), size)
+    # ``away`` is a line's distance from the bucket's first hub, if they were compared. Jaccard distances obey the
+    # triangle inequality, so lines whose distances from that hub differ by too much can't be near each other.
+    left = shared.join(lines.select("number", "size"), "number").select(
+        "bucket", "number", "size", F.col("number").alias("group"), F.lit(None).cast("double").alias("away")
+    )
     reach = 1 - least_similarity + 1e-9
-    linked = left.select(F.col("number").alias("a"), F.col("number").alias("b")).limit(0)
+    linked = left.select("number", "group").limit(0)
+    compared = left.select(F.col("number").alias("a"), F.col("number").alias("b")).limit(0)
 
     hubs_per_bucket = 1
     while not left.isEmpty():
@@ -80,29 +94,29 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
         first = F.min(F.struct("number", "group", "away", "size")).alias("hub")
         hubs = materialize(left.groupBy("bucket", turn.alias("turn")).agg(first).select("bucket", "hub"), "line-hubs")
         alike = F.least("size", "hub.size") >= F.lit(least_similarity - 1e-9) * F.greatest("size", "hub.size")
-        apart = alike & (F.col("group") != F.col("hub.group")) & (F.abs(F.col("away") - F.col("hub.away")) <= reach)
-        met = left.join(hubs, "bucket").where(apart if hubs_per_bucket > 1 else F.col("number") != F.col("hub.number"))
+        in_reach = F.coalesce(F.abs(F.col("away") - F.col("hub.away")) <= reach, F.lit(True))
+        met = left.join(hubs, "bucket").where(alike & in_reach & (F.col("group") != F.col("hub.group")))
         met = materialize(met.select("bucket", F.least("hub.number", "number").alias("a"), F.greatest("hub.number", "number").alias("b"), "number"), "line-pairs")
-        pairs = met.select("a", "b").distinct()
-        texts = pairs.join(lines.select(F.col("number").alias("a"), F.col("line").alias("x")), "a").join(
-            lines.select(F.col("number").alias("b"), F.col("line").alias("y")), "b"
+        # Lines that meet in several buckets are compared once.
+        pairs = met.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti")
+        texts = pairs.join(lines.select(F.col("number").alias("a"), F.col("line").alias("x"), F.col("size").alias("x_size")), "a").join(
+            lines.select(F.col("number").alias("b"), F.col("line").alias("y"), F.col("size").alias("y_size")), "b"
         )
-        both = texts.select("a", "b", _shingles("x", size).alias("x"), _shingles("y", size).alias("y"))
-        common = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
+        common = F.size(F.array_intersect(_shingles("x", size), _shingles("y", size))).alias("common")
+        # Written before it is used: else Spark would build the shingles anew for each use.
+        common = materialize(texts.select("a", "b", common, (F.col("x_size") + F.col("y_size")).alias("sizes")), "compared-lines")
+        compared = compared.unionByName(common.select("a", "b"))
         is_near = F.col("common") >= F.lit(least_similarity) * (F.col("sizes") - F.col("common"))
-        away = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
-        # Written before it is filtered: as a filter, Spark would build the shingles anew for each use.
-        compared = materialize(common.select("a", "b", is_near.alias("near"), away.alias("away")), "compared-lines")
         if hubs_per_bucket == 1:
-            measured = met.join(compared.drop("near"), ["a", "b"]).select("bucket", "number", "away")
-            left = left.drop("away").join(measured, ["bucket", "number"])
-        else:
-            left = left.join(hubs.select("bucket", F.col("hub.number").alias("number")), ["bucket", "number"], "left_anti")
+            away = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
+            measured = met.join(common, ["a", "b"]).select("bucket", "number", away.alias("away"))
+            left = left.drop("away").join(measured, ["bucket", "number"], "left")
+        left = left.join(hubs.select("bucket", F.col("hub.number").alias("number")), ["bucket", "number"], "left_anti")
         # The groups so far stand for all links that made them.
-        groups = connected_components(linked.unionByName(compared.where("near").select("a", "b")))
-        linked = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        left = left.join(groups, F.col("number") == F.col("node"), "left").select(
-            "bucket", "number", "size", F.coalesce("component", "group").alias("group"), "away"
+        links = linked.select(F.col("number").alias("a"), F.col("group").alias("b")).unionByName(common.where(is_near).select("a", "b"))
+        linked = connected_components(links).select(F.col("node").alias("number"), F.col("component").alias("group"))
+        left = left.join(linked.withColumnRenamed("group", "joined"), "number", "left").select(
+            "bucket", "number", "size", F.coalesce("joined", "group").alias("group"), "away"
         )
         left = materialize(left, "line-buckets")
         open_buckets = left.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
@@ -120,15 +134,12 @@ def repeated_lines(
     last. Lines shorter than a shingle are duplicates only when they are equal. Rows that repeat an
     id are documents of their own, and keep their line together. Null and empty texts have no rows.
     """
-    places, lines = distinct_lines(docs, id_col, text_col)
-    groups = connected_components(near_lines(lines, least_similarity))
-    numbered = materialize(
-        lines.select("number", F.md5("line").alias("digest")).join(groups, F.col("number") == F.col("node"), "left").select(
-            "digest", F.coalesce("component", "number").alias("group")
-        ),
+    lines = numbered_lines(docs, id_col, text_col)
+    near = near_lines(lines.select("number", "line"), least_similarity)
+    grouped = materialize(
+        lines.select("_id", "position", "number").join(near, "number", "left").select("_id", "position", F.coalesce("group", "number").alias("group")),
         "line-groups",
     )
-    grouped = places.join(numbered, "digest")
     place = F.struct(F.col("_id").isNull().alias("no_id"), "_id", "position")
     firsts = materialize(grouped.groupBy("group").agg(F.min(place).alias("first")), "first-lines")
     return grouped.join(firsts, "group").select(F.col("_id").alias(id_col), "position", (place == F.col("first")).alias("kept"))

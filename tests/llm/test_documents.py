@@ -168,6 +168,21 @@ def test_near_lines_of_any_length_share_a_band(spark):
     assert sum(bool(bands[2 * i] & bands[2 * i + 1]) for i in range(len(pairs))) >= 0.99 * len(pairs)
 
 
+def test_single_lines_are_not_stored(spark, tmp_path):
+    # Made-up lines: random ones, and two that are nearly equal.
+    rng = np.random.default_rng(3)
+    lines = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), 1000)) + "." for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate([*lines, lines[7] + "!"])), "doc_id long, text string")
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        gone = [r["doc_id"] for r in line_dedup.repeated_lines(docs).where("NOT kept").collect()]
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    assert gone == [3000]
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 0.2 * sum(map(len, lines))
+
+
 def test_segmentations_decode_to_the_text(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = segmentations.sampled_segmentations(docs, model, k=3, alpha=0.3)
