@@ -115,7 +115,9 @@ def predicted(text: str | Column, profiles: dict[str, np.ndarray], size: int = P
     def of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([identify(t) for t in texts], columns=["lang", "score"])
 
-    return F.pandas_udf(of, "lang string, score double")(text)
+    # Declared as not deterministic, so that Spark doesn't evaluate it again for each filter on its result. A second
+    # evaluation would also hold a second Python worker on every core.
+    return F.pandas_udf(of, "lang string, score double").asNondeterministic()(text)
 
 
 def identified_documents(docs: DataFrame, min_score: float = LEAST_SCORE, text_col: str = "text", lang_col: str = "lang") -> DataFrame:

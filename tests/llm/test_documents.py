@@ -231,6 +231,11 @@ def test_other_columns_may_have_any_name(spark):
     assert {tuple(r) for r in known.collect()} == set(rows[:2])
 
 
+def test_languages_are_identified_once(docs, capsys):
+    language_id.identified_documents(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
