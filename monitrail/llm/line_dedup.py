@@ -2,9 +2,9 @@
 
 A line's MinHash signature holds, for each of a few fixed masks, the smallest of its shingles' hashes under
 that mask: two lines agree there with a probability equal to their Jaccard similarity. Three places of the
-signature form a band. Lines with an equal band meet in a bucket. Inside a bucket every line
-is compared with one hub, then with more hubs in each round, until all lines of the bucket are in one
-group or have been a hub. Linked lines become hubs too, so a line that is near any other one of its bucket
+signature form a band. Lines with an equal band meet in a bucket; buckets of the same lines count as one.
+Inside a bucket every line is compared with one hub, the line that meets most others, then with more hubs in
+each round, until all lines of the bucket are in one group or have been a hub. Linked lines become hubs too, so a line that is near any other one of its bucket
 is found. Lines that are already in one group aren't compared again, so a bucket of many near copies needs
 few comparisons for each line and not one for each pair. Lines whose exact Jaccard similarity is high
 enough are linked, and one line of every connected group stays.
@@ -61,6 +61,14 @@ def banded(lines: DataFrame, size: int = SHINGLE) -> DataFrame:
     return hashes.groupBy("number").agg(*least).select("number", F.explode(F.array_distinct(F.array(*bands))).alias("bucket"))
 
 
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """``(bucket, number, met)`` of the buckets that hold ``met`` lines, two or more; those with the same lines are one bucket."""
+    here = Window.partitionBy("bucket")
+    members = [F.count("*").over(here), F.bit_xor("number").over(here), F.bit_xor(F.xxhash64("number")).over(here)]
+    found = bands.select("number", *(m.alias(n) for m, n in zip(members, ["met", "_all", "_hashed"]))).where("met > 1")
+    return found.select(F.xxhash64("met", "_all", "_hashed").alias("bucket"), "number", "met").distinct()
+
+
 def _met_lines(lines: DataFrame, met: DataFrame, size: int) -> DataFrame:
     """``(number, line, size)`` of the lines whose number is in ``met``; ``size`` is the number of distinct shingles."""
     marks, blocks = member_filter(met, "number")
@@ -76,13 +84,13 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
     ``lines`` has the columns ``number`` and ``line``; equal lines share a number and may be repeated.
     """
     # Most buckets hold one line; they and the lines that meet no other are left behind here.
-    met_here = F.count("*").over(Window.partitionBy("bucket"))
-    shared = materialize(banded(lines, size).withColumn("met", met_here).where("met > 1").drop("met"), "shared-buckets")
-    lines = _met_lines(lines, materialize(shared.select("number").distinct(), "met-numbers"), size)
+    shared = materialize(shared_buckets(banded(lines, size)), "shared-buckets")
+    met_numbers = materialize(shared.groupBy("number").agg(F.sum("met").alias("meets")), "met-numbers")
+    lines = _met_lines(lines, met_numbers.select("number"), size)
     # ``away`` is a line's distance from the bucket's first hub, if they were compared. Jaccard distances obey the
     # triangle inequality, so lines whose distances from that hub differ by too much can't be near each other.
-    left = shared.join(lines.select("number", "size"), "number").select(
-        "bucket", "number", "size", F.col("number").alias("group"), F.lit(None).cast("double").alias("away")
+    left = shared.join(lines.select("number", "size").join(met_numbers, "number"), "number").select(
+        "bucket", "number", "size", "meets", F.col("number").alias("group"), F.lit(None).cast("double").alias("away")
     )
     reach = 1 - least_similarity + 1e-9
     linked = left.select("number", "group").limit(0)
@@ -91,7 +99,7 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
     hubs_per_bucket = 1
     while not left.isEmpty():
         turn = F.pmod(F.xxhash64("number"), F.lit(hubs_per_bucket))
-        first = F.min(F.struct("number", "group", "away", "size")).alias("hub")
+        first = F.max(F.struct("meets", "number", "group", "away", "size")).alias("hub")
         hubs = materialize(left.groupBy("bucket", turn.alias("turn")).agg(first).select("bucket", "hub"), "line-hubs")
         alike = F.least("size", "hub.size") >= F.lit(least_similarity - 1e-9) * F.greatest("size", "hub.size")
         in_reach = F.coalesce(F.abs(F.col("away") - F.col("hub.away")) <= reach, F.lit(True))
@@ -116,7 +124,7 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
         links = linked.select(F.col("number").alias("a"), F.col("group").alias("b")).unionByName(common.where(is_near).select("a", "b"))
         linked = connected_components(links).select(F.col("node").alias("number"), F.col("component").alias("group"))
         left = left.join(linked.withColumnRenamed("group", "joined"), "number", "left").select(
-            "bucket", "number", "size", F.coalesce("joined", "group").alias("group"), "away"
+            "bucket", "number", "size", "meets", F.coalesce("joined", "group").alias("group"), "away"
         )
         left = materialize(left, "line-buckets")
         open_buckets = left.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")

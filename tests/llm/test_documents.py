@@ -168,6 +168,14 @@ def test_near_lines_of_any_length_share_a_band(spark):
     assert sum(bool(bands[2 * i] & bands[2 * i + 1]) for i in range(len(pairs))) >= 0.99 * len(pairs)
 
 
+def test_lines_that_share_many_bands_meet_once(spark):
+    # Made-up lines: two nearly equal ones and one of its own.
+    line = "the quick brown fox jumps over the lazy dog and runs far into the dark green forest"
+    lines = spark.createDataFrame([(1, line), (2, f"{line}!"), (3, line[::-1])], "number long, line string")
+    found = line_dedup.shared_buckets(line_dedup.banded(lines)).collect()
+    assert sorted((r["number"], r["met"]) for r in found) == [(1, 2), (2, 2)] and len({r["bucket"] for r in found}) == 1
+
+
 def test_single_lines_are_not_stored(spark, tmp_path):
     # Made-up lines: random ones, and two that are nearly equal.
     rng = np.random.default_rng(3)
