@@ -3,11 +3,14 @@
 A line's MinHash signature holds, for each of a few fixed masks, the smallest of its shingles' hashes under
 that mask: two lines agree there with a probability equal to their Jaccard similarity. Three places of the
 signature form a band. Lines with an equal band meet in a bucket; buckets of the same lines count as one.
-Inside a bucket every line is compared with one hub, the line that meets most others, then with more hubs in
-each round, until all lines of the bucket are in one group or have been a hub. Linked lines become hubs too, so a line that is near any other one of its bucket
-is found. Lines that are already in one group aren't compared again, so a bucket of many near copies needs
-few comparisons for each line and not one for each pair. Lines whose exact Jaccard similarity is high
-enough are linked, and one line of every connected group stays.
+Every line is first compared with one central line, the one it meets in most buckets. Lines that are still in
+different groups are then compared with the hubs of their buckets, and at last with all other lines there, so a
+line that is near any other one of its bucket is found. These comparisons use small sketches, which prove most
+pairs too far apart; only the texts of the others are compared, those of the closest lines of two groups first.
+Lines whose exact Jaccard similarity is high enough are linked, and one line of every connected group stays.
+
+Sketches are compared in every pair of lines of a bucket that are in different groups, in parts of a bounded size.
+This takes time in proportion to the square of a bucket, but only likely pairs are stored.
 
 All of it runs as built-in DataFrame functions. Lines go by a 64-bit hash of their text, so most of them are never
 shuffled or stored: only the texts of lines that meet another one are. Two different lines out of a hundred
@@ -20,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monitrail.llm.buckets import split_large_buckets
 from monitrail.llm.components import connected_components
 from monitrail.llm.exact_dedup import member_filter, with_possible_repeat
 from monitrail.session import materialize
@@ -31,6 +35,12 @@ BAND = (0, 1, 3)
 SHINGLE = 9
 # Shingles that are hashed in one row.
 STRIDE = 8
+# 64-bit words of a line's sketch: one for each value of a hash's first four bits.
+WORDS = 16
+# Hubs of a large bucket: lines that meet most others.
+HUBS = 64
+# Lines of a bucket that are compared with each other in one place.
+LINES_PER_PART = 2000
 
 
 def _shingles(line: str, size: int) -> Column:
@@ -64,18 +74,90 @@ def banded(lines: DataFrame, size: int = SHINGLE) -> DataFrame:
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """``(bucket, number, met)`` of the buckets that hold ``met`` lines, two or more; those with the same lines are one bucket."""
     here = Window.partitionBy("bucket")
-    members = [F.count("*").over(here), F.bit_xor("number").over(here), F.bit_xor(F.xxhash64("number")).over(here)]
-    found = bands.select("number", *(m.alias(n) for m, n in zip(members, ["met", "_all", "_hashed"]))).where("met > 1")
-    return found.select(F.xxhash64("met", "_all", "_hashed").alias("bucket"), "number", "met").distinct()
+    # Taken from the numbers as they are: a column computed for the window would be shuffled with every band.
+    members = {"met": F.count("*"), "_all": F.bit_xor("number"), "_least": F.min("number"), "_most": F.max("number")}
+    found = bands.select("number", *(m.over(here).alias(n) for n, m in members.items())).where("met > 1")
+    return found.select(F.xxhash64(*members).alias("bucket"), "number", "met").distinct()
+
+
+def _members(lines: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The ``lines`` whose number is in ``numbers``. Most others are left behind before any text is shuffled."""
+    marks, blocks = member_filter(numbers, "number")
+    return with_possible_repeat(lines.select("number", "line"), marks, blocks, "number", name="_met").where("_met").drop("_met")
+
+
+def sketched(lines: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """``(number, size, w0, w1, ...)``: how many distinct shingles a line has, and which bits an odd number of them hit.
+
+    A shingle that only one of two lines has changes one bit, so their sketches differ in no more bits than the
+    lines do in shingles.
+    """
+    hashes = lines.select("number", F.explode(F.array_distinct(_shingles("line", size))).alias("h"))
+    word = F.shiftrightunsigned("h", 60)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(F.lit(63)).cast("int"))
+    words = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(WORDS)]
+    return hashes.groupBy("number").agg(F.count("*").alias("size"), *words)
+
+
+def _near_pairs(pairs: DataFrame, lines: DataFrame, least_similarity: float, size: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of lines whose exact similarity is high enough."""
+    pairs = materialize(pairs.select("a", "b"), "pairs-to-compare")
+    x = _members(lines, pairs.select(F.col("a").alias("number")).distinct()).select(F.col("number").alias("a"), F.col("line").alias("x"))
+    y = _members(lines, pairs.select(F.col("b").alias("number")).distinct()).select(F.col("number").alias("b"), F.col("line").alias("y"))
+    shingles = [_shingles(line, size).alias(line) for line in ("x", "y")]
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", *shingles)
+    counted = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), F.size(F.array_union("x", "y")).alias("all"))
+    # Written before it is used: else Spark would build the shingles anew for each use.
+    counted = materialize(counted, "compared-lines")
+    return counted.where(F.col("common") >= F.lit(least_similarity) * F.col("all")).select("a", "b")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``number``, ``group``) after more ``links``. The groups so far stand for all links that made them."""
+    links = links.unionByName(groups.select(F.col("number").alias("a"), F.col("group").alias("b")))
+    return connected_components(links).select(F.col("node").alias("number"), F.col("component").alias("group"))
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` whose lines are in different groups."""
+    ends = {end: groups.select(F.col("number").alias(end), F.col("group").alias(f"{end}_group")) for end in ("a", "b")}
+    found = pairs.select("a", "b").join(ends["a"], "a", "left").join(ends["b"], "b", "left")
+    return found.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
+
+
+def _open_buckets(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose bucket holds lines of several groups, with their ``group``."""
+    here = Window.partitionBy("bucket")
+    grouped = shared.join(groups, "number", "left").withColumn("group", F.coalesce("group", "number"))
+    spread = grouped.withColumn("_least", F.min("group").over(here)).withColumn("_most", F.max("group").over(here))
+    return materialize(spread.where("_least < _most").drop("_least", "_most"), "open-buckets")
 
 
-def _met_lines(lines: DataFrame, met: DataFrame, size: int) -> DataFrame:
-    """``(number, line, size)`` of the lines whose number is in ``met``; ``size`` is the number of distinct shingles."""
-    marks, blocks = member_filter(met, "number")
-    # The filter leaves most other lines behind before any text is shuffled.
-    likely = with_possible_repeat(lines.select("number", "line"), marks, blocks, "number", name="_met").where("_met")
-    found = likely.groupBy("number").agg(F.first("line").alias("line")).join(met, "number", "left_semi")
-    return materialize(found.select("number", "line", F.size(F.array_distinct(_shingles("line", size))).alias("size")), "met-lines")
+def _likely_pairs(left: DataFrame, sketches: DataFrame, least_similarity: float, hubs_only: bool) -> DataFrame:
+    """Pairs of lines that share a bucket but no group, without those whose sketches prove that they aren't near.
+
+    With ``hubs_only`` one line of each pair is a hub of the bucket. ``distance`` tells which pairs are likely to be closest.
+    """
+    # Columns that can't be null keep the code of the comparison short enough to be compiled.
+    whole = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("number", "group", "size", *(f"w{i}" for i in range(WORDS)))]
+    parts = left.join(sketches, "number").select("bucket", "hub", *whole)
+    keys = ["bucket"]
+    apart = F.col("one.group") != F.col("other.group")
+    if not hubs_only:
+        parts = split_large_buckets(parts, ["bucket"], "number", LINES_PER_PART)
+        keys += ["_first", "_second"]
+        once = (F.col("one._part") != F.col("other._part")) | (F.col("one._first") == F.col("one._second"))
+        apart = apart & once & (F.col("one.number") < F.col("other.number"))
+    one, other = parts.alias("one"), (parts.where("hub") if hubs_only else parts).alias("other")
+    differing = sum((F.bit_count(F.col(f"one.w{i}").bitwiseXOR(F.col(f"other.w{i}"))) for i in range(WORDS)), F.lit(0))
+    sizes = F.col("one.size") + F.col("other.size")
+    most = sizes * F.lit((1 - least_similarity) / (1 + least_similarity) + 1e-9)
+    near = apart & (F.abs(F.col("one.size") - F.col("other.size")) <= most) & (differing <= most)
+    for key in keys:
+        near = (F.col(f"one.{key}") == F.col(f"other.{key}")) & near
+    ends = [f(F.col("one.number"), F.col("other.number")).alias(n) for f, n in ((F.least, "a"), (F.greatest, "b"))]
+    groups = [f(F.col("one.group"), F.col("other.group")).alias(n) for f, n in ((F.least, "g"), (F.greatest, "h"))]
+    return materialize(one.join(other, near).select(*ends, *groups, (differing / sizes).alias("distance")).distinct(), "line-pairs")
 
 
 def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHINGLE) -> DataFrame:
@@ -85,52 +167,34 @@ def near_lines(lines: DataFrame, least_similarity: float = 0.8, size: int = SHIN
     """
     # Most buckets hold one line; they and the lines that meet no other are left behind here.
     shared = materialize(shared_buckets(banded(lines, size)), "shared-buckets")
-    met_numbers = materialize(shared.groupBy("number").agg(F.sum("met").alias("meets")), "met-numbers")
-    lines = _met_lines(lines, met_numbers.select("number"), size)
-    # ``away`` is a line's distance from the bucket's first hub, if they were compared. Jaccard distances obey the
-    # triangle inequality, so lines whose distances from that hub differ by too much can't be near each other.
-    left = shared.join(lines.select("number", "size").join(met_numbers, "number"), "number").select(
-        "bucket", "number", "size", "meets", F.col("number").alias("group"), F.lit(None).cast("double").alias("away")
+    meets = materialize(shared.groupBy("number").agg(F.sum("met").alias("meets")), "met-numbers")
+    texts = materialize(_members(lines, meets).groupBy("number").agg(F.first("line").alias("line")), "met-lines")
+
+    # Each line is compared with one central line: the one it meets in most buckets.
+    central = F.struct("meets", "number")
+    turn = F.pmod(F.xxhash64("number"), F.lit(HUBS))
+    shared = shared.join(meets, "number").select(
+        "bucket", "number", F.max(central).over(Window.partitionBy("bucket"))["number"].alias("first"),
+        (F.max(central).over(Window.partitionBy("bucket", turn))["number"] == F.col("number")).alias("hub"),
     )
-    reach = 1 - least_similarity + 1e-9
-    linked = left.select("number", "group").limit(0)
-    compared = left.select(F.col("number").alias("a"), F.col("number").alias("b")).limit(0)
-
-    hubs_per_bucket = 1
-    while not left.isEmpty():
-        turn = F.pmod(F.xxhash64("number"), F.lit(hubs_per_bucket))
-        first = F.max(F.struct("meets", "number", "group", "away", "size")).alias("hub")
-        hubs = materialize(left.groupBy("bucket", turn.alias("turn")).agg(first).select("bucket", "hub"), "line-hubs")
-        alike = F.least("size", "hub.size") >= F.lit(least_similarity - 1e-9) * F.greatest("size", "hub.size")
-        in_reach = F.coalesce(F.abs(F.col("away") - F.col("hub.away")) <= reach, F.lit(True))
-        met = left.join(hubs, "bucket").where(alike & in_reach & (F.col("group") != F.col("hub.group")))
-        met = materialize(met.select("bucket", F.least("hub.number", "number").alias("a"), F.greatest("hub.number", "number").alias("b"), "number"), "line-pairs")
-        # Lines that meet in several buckets are compared once.
-        pairs = met.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti")
-        texts = pairs.join(lines.select(F.col("number").alias("a"), F.col("line").alias("x"), F.col("size").alias("x_size")), "a").join(
-            lines.select(F.col("number").alias("b"), F.col("line").alias("y"), F.col("size").alias("y_size")), "b"
-        )
-        common = F.size(F.array_intersect(_shingles("x", size), _shingles("y", size))).alias("common")
-        # Written before it is used: else Spark would build the shingles anew for each use.
-        common = materialize(texts.select("a", "b", common, (F.col("x_size") + F.col("y_size")).alias("sizes")), "compared-lines")
-        compared = compared.unionByName(common.select("a", "b"))
-        is_near = F.col("common") >= F.lit(least_similarity) * (F.col("sizes") - F.col("common"))
-        if hubs_per_bucket == 1:
-            away = 1 - F.col("common") / (F.col("sizes") - F.col("common"))
-            measured = met.join(common, ["a", "b"]).select("bucket", "number", away.alias("away"))
-            left = left.drop("away").join(measured, ["bucket", "number"], "left")
-        left = left.join(hubs.select("bucket", F.col("hub.number").alias("number")), ["bucket", "number"], "left_anti")
-        # The groups so far stand for all links that made them.
-        links = linked.select(F.col("number").alias("a"), F.col("group").alias("b")).unionByName(common.where(is_near).select("a", "b"))
-        linked = connected_components(links).select(F.col("node").alias("number"), F.col("component").alias("group"))
-        left = left.join(linked.withColumnRenamed("group", "joined"), "number", "left").select(
-            "bucket", "number", "size", "meets", F.coalesce("joined", "group").alias("group"), "away"
-        )
-        left = materialize(left, "line-buckets")
-        open_buckets = left.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-        left = materialize(left.join(open_buckets.select("bucket"), "bucket"), "line-buckets")
-        hubs_per_bucket *= 8
-    return linked
+    shared = materialize(shared, "line-hubs")
+    met = shared.where("number <> first").groupBy("number", "first").count()
+    nearest = met.groupBy(F.col("number").alias("a")).agg(F.max(F.struct("count", "first"))["first"].alias("b"))
+    near = _near_pairs(nearest, texts, least_similarity, size)
+    groups = _joined(near.select(F.col("a").alias("number"), F.col("a").alias("group")).limit(0), near)
+
+    # Then lines of different groups are compared, first with the hubs of their buckets and at last with all others.
+    left = _open_buckets(shared.select("bucket", "number", "hub"), groups)
+    sketches = materialize(sketched(texts.join(left, "number", "left_semi"), size), "line-sketches")
+    for hubs_only in (True, False):
+        pairs = _likely_pairs(left, sketches, least_similarity, hubs_only)
+        # The closest lines of two groups come first: once they are linked, the others needn't be compared.
+        closest = pairs.groupBy("g", "h").agg(F.min(F.struct("distance", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+        groups = _joined(groups, _near_pairs(closest, texts, least_similarity, size))
+        if hubs_only:
+            left = _open_buckets(left.drop("group"), groups)
+    rest = _apart(pairs, groups).join(closest, ["a", "b"], "left_anti")
+    return _joined(groups, _near_pairs(rest, texts, least_similarity, size))
 
 
 def repeated_lines(

@@ -176,6 +176,43 @@ def test_lines_that_share_many_bands_meet_once(spark):
     assert sorted((r["number"], r["met"]) for r in found) == [(1, 2), (2, 2)] and len({r["bucket"] for r in found}) == 1
 
 
+def test_texts_of_lines_far_apart_are_not_compared(spark, tmp_path):
+    # Made-up lines: one family whose members are alike, but not near each other.
+    rng = np.random.default_rng(4)
+    first = list(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), 400))
+    lines = []
+    for _ in range(150):
+        line = first.copy()
+        for place in rng.choice(40, 9, replace=False) * 10:
+            line[place] = chr(rng.integers(0x41, 0x5B))
+        lines.append("".join(line) + ".")
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        gone = {r["doc_id"] for r in line_dedup.repeated_lines(docs).where("NOT kept").collect()}
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    shingles = [{x[i : i + 9] for i in range(len(x) - 8)} for x in lines]
+    want = least_reachable(range(len(lines)), lambda i, j: len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j]))
+    assert gone == {i for i, group in want.items() if group != i}
+    compared = sum(spark.read.parquet(str(f)).count() for f in tmp_path.rglob("compared-lines-*"))
+    assert compared < 5 * len(lines)
+
+
+def test_sketches_differ_no_more_than_lines(spark):
+    # Made-up lines with repeated shingles.
+    rng = np.random.default_rng(6)
+    lines = ["".join(rng.choice(["the green forest ", "a lazy dog ", "runs far "], 20)) for _ in range(12)]
+    found = line_dedup.sketched(spark.createDataFrame(list(enumerate(lines)), "number long, line string")).collect()
+    shingles = {i: {x[j : j + 9] for j in range(len(x) - 8)} for i, x in enumerate(lines)}
+    assert {r["number"]: r["size"] for r in found} == {i: len(x) for i, x in shingles.items()}
+    for x in found:
+        for y in found:
+            bits = sum(((x[f"w{k}"] ^ y[f"w{k}"]) & (2**64 - 1)).bit_count() for k in range(line_dedup.WORDS))
+            assert bits <= len(shingles[x["number"]] ^ shingles[y["number"]])
+
+
 def test_single_lines_are_not_stored(spark, tmp_path):
     # Made-up lines: random ones, and two that are nearly equal.
     rng = np.random.default_rng(3)
